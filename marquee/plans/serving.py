@@ -7,9 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.answers import with_titles
+from marquee.operators.answers import MAX_LIMIT, serving_counts, with_titles
 from marquee.operators.joins import lookup
-from marquee.operators.lists import ENTRY_COLUMNS, ordered_movie_ids, rank_entries
+from marquee.operators.lists import ENTRY_COLUMNS, best_entries, ordered_movie_ids, rank_entries
 from marquee.session import concurrently
 from marquee.sources.published import Publication
 from marquee.sources.tables import SCHEMAS
@@ -52,6 +52,16 @@ class ServingTables:
         ]
         concurrently(self._spark, loads)
 
+    def counts(self) -> DataFrame:
+        """One row: how many users have lists and how many movies are loaded."""
+        return serving_counts(self.recommendations.read(), self.movies.read())
+
+    def list_of(self, user_id: int, limit: int) -> DataFrame:
+        """One user's first entries in order, with title and genres. The limit is held to 1..50."""
+        entries = self.recommendations.read().where(F.col("user_id") == user_id)
+        first = best_entries(entries, max(1, min(limit, MAX_LIMIT)))
+        return with_titles(first, self.movies.read()).orderBy("rank")
+
     def lists(self) -> DataFrame:
         """One row per user: all their movies in order, their top score, and how many are known."""
         catalogued = self.movies.read().select("movie_id", F.lit(True).alias("catalogued"))

@@ -1,68 +1,56 @@
 """The streaming jobs, each run until it has caught up with its input."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.sources.storage import fresh_folder
 from marquee.sources.tables import Tables
-from marquee.streaming.conversions import RatingConversions
-from marquee.streaming.features import UserFeatures
-from marquee.streaming.fine_tuning import ModelFineTuner
-from marquee.streaming.ingest import RatingIngest
-from marquee.streaming.monitors import ModelErrorMonitor, RequestMonitor
-from marquee.streaming.refresh import ListRefresher
-from marquee.streaming.trending import TrendingMovies
+from marquee.streaming import wiring
+
+
+def _catch_up(
+    spark: SparkSession, data_dir: str, wire: Callable[[Tables, str], wiring.Wired]
+) -> DataFrame:
+    job, streams = wire(Tables(spark, data_dir), fresh_folder(spark))
+    return job.catch_up(*streams)
 
 
 def stream_ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event of the feed once, with the verdict that stored it or set it aside."""
-    job = RatingIngest(spark, fresh_folder(spark))
-    return job.catch_up(Tables(spark, data_dir).stream("rating_events"))
+    return _catch_up(spark, data_dir, wiring.ingest)
 
 
 def stream_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's live rating count, mean, cold flag and genre profile."""
-    tables = Tables(spark, data_dir)
-    job = UserFeatures(spark, fresh_folder(spark), tables.ratings(), tables.movies())
-    return job.catch_up(tables.stream("rating_events"))
+    return _catch_up(spark, data_dir, wiring.user_features)
 
 
 def stream_refresh_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served lists, with a user's rebuilt whenever they rate something."""
-    tables = Tables(spark, data_dir)
-    inputs = tables.ratings(), tables.served(), tables.movies(), tables.model()
-    job = ListRefresher(spark, fresh_folder(spark), *inputs)
-    return job.catch_up(tables.stream("rating_events"))
+    return _catch_up(spark, data_dir, wiring.refresh_lists)
 
 
 def stream_trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most rated movies of each sliding day."""
-    job = TrendingMovies(spark, fresh_folder(spark))
-    return job.catch_up(Tables(spark, data_dir).stream("rating_events"))
+    return _catch_up(spark, data_dir, wiring.trending)
 
 
 def stream_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's daily RMSE and unscorable share on the feed."""
-    tables = Tables(spark, data_dir)
-    job = ModelErrorMonitor(spark, fresh_folder(spark), tables.model())
-    return job.catch_up(tables.stream("rating_events"))
+    return _catch_up(spark, data_dir, wiring.model_error)
 
 
 def stream_request_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly volume, not-found answers and time taken for each route."""
-    tables = Tables(spark, data_dir)
-    job = RequestMonitor(spark, fresh_folder(spark), tables.served(), tables.movies())
-    return job.catch_up(tables.stream("api_requests"))
+    return _catch_up(spark, data_dir, wiring.request_monitor)
 
 
 def stream_rating_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings of listed movies that were given within a day of asking for a list."""
-    tables = Tables(spark, data_dir)
-    job = RatingConversions(spark, fresh_folder(spark), tables.served())
-    return job.catch_up(tables.stream("rating_events"), tables.stream("api_requests"))
+    return _catch_up(spark, data_dir, wiring.conversions)
 
 
 def stream_fine_tune_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's vectors, fine-tuned batch by batch on the feed."""
-    tables = Tables(spark, data_dir)
-    job = ModelFineTuner(spark, fresh_folder(spark), tables.ratings(), tables.model())
-    return job.catch_up(tables.stream("rating_events"))
+    return _catch_up(spark, data_dir, wiring.fine_tune)

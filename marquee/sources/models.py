@@ -11,11 +11,17 @@ MODEL_SCHEMA = "side string, id bigint, features array<float>"
 def save_model(model: FactorModel, path: str) -> FactorModel:
     """Write a model over any earlier one and return the stored copy.
 
-    The model must not itself be read from `path`.
+    Refuses a folder that holds anything but a model, or that the model is being read from.
     """
-    writer = model.bare().rows().write.option("partitionOverwriteMode", "static")
+    spark, rows = model.users.sparkSession, model.bare().rows()
+    if storage.exists(spark, path):
+        if storage.find(spark, path, "[^_.]*") != storage.find(spark, path, "side=*"):
+            raise FileExistsError(f"{path} holds something other than a saved model")
+        if set(rows.inputFiles()) & set(load_model(spark, path).rows().inputFiles()):
+            raise ValueError(f"The model is read from {path}, so it must be saved elsewhere")
+    writer = rows.write.option("partitionOverwriteMode", "static")
     writer.partitionBy("side").parquet(path, mode="overwrite")
-    return load_model(model.users.sparkSession, path)
+    return load_model(spark, path)
 
 
 def load_model(spark: SparkSession, path: str) -> FactorModel:
