@@ -1,12 +1,18 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
+from collections import defaultdict
+from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from marquee.sources.tables import SCHEMAS
 
@@ -47,3 +53,25 @@ def assert_same_rows(
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     for got, wanted in zip(rows_of(actual), rows_of(expected)):
         assert _same(got, wanted, tolerance), f"got {got}, expected {wanted}"
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of known size from tuples."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+    return spark.createDataFrame(table, schema)
+
+
+def movies_by_user(lists: DataFrame) -> dict[int, list[int]]:
+    """Ranked entries as {user: [movie, ...]}."""
+    by_user = defaultdict(list)
+    for user, rank, movie in rows_of(lists.select("user_id", "rank", "movie_id")):
+        by_user[user].append(movie)
+        assert rank == len(by_user[user])
+    return dict(by_user)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
