@@ -1,10 +1,11 @@
-"""The command line: `python -m marquee COMMAND --help`. Any failure exits with a non-zero status."""
+"""The command line: `python -m marquee COMMAND --help`. A failure gives a non-zero exit status."""
 
 import argparse
 import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,7 +51,11 @@ MODEL_UPDATES = {
 
 
 def _als_settings(args: argparse.Namespace) -> AlsSettings:
-    return AlsSettings(args.rank, args.reg_param, args.max_iter)
+    return AlsSettings(args.rank, args.reg_param, args.max_iter, args.seed)
+
+
+def _grid(args: argparse.Namespace) -> list[AlsSettings]:
+    return [replace(settings, seed=args.seed) for settings in TUNING_GRID] if args.tune else []
 
 
 def _list_settings(args: argparse.Namespace) -> ListSettings:
@@ -64,7 +69,7 @@ def _print(rows: DataFrame) -> None:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit or tune a model, evaluate it, and publish it with everyone's list."""
-    settings = _als_settings(args), _list_settings(args), TUNING_GRID if args.tune else ()
+    settings = _als_settings(args), _list_settings(args), _grid(args), args.portable_split
     run = train_and_publish(*load_dataset(spark, args.data), args.output, *settings)
     _print(run.report())
 
@@ -83,7 +88,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         args.workspace,
         _als_settings(args),
         _list_settings(args),
-        TUNING_GRID if args.tune else (),
+        _grid(args),
         args.skip_staging,
         args.skip_training,
     )
@@ -160,6 +165,7 @@ def _add_als_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--max-iter", type=int, default=AlsSettings.max_iter, help="iterations")
     parser.add_argument("--reg-param", type=float, default=AlsSettings.reg_param)
     parser.add_argument("--tune", action="store_true", help="pick those three by cross-validation")
+    parser.add_argument("--seed", type=int, default=AlsSettings.seed, help="for split and fit")
 
 
 def _add_list_options(parser: argparse.ArgumentParser) -> None:
@@ -191,6 +197,7 @@ def _parser() -> argparse.ArgumentParser:
     saved_model = "a saved model; by default the factor tables in --data"
 
     options = command("train", _train, data=dataset, output=published)
+    options.add_argument("--portable-split", action="store_true", help="split without the seed")
     _add_als_options(options)
     _add_list_options(options)
 
@@ -221,10 +228,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("vectors", choices=MODEL_UPDATES)
     options.add_argument("--model", metavar="FOLDER", help=saved_model)
 
-    command("merge-ratings", _merge_ratings, data=tables, table="the table to merge into")
-    command(
-        "merge-catalog", _merge_catalog, data=tables, deliveries=deliveries, table="the catalog table"
-    )
+    target = "the table to merge into"
+    command("merge-ratings", _merge_ratings, data=tables, table=target)
+    command("merge-catalog", _merge_catalog, data=tables, deliveries=deliveries, table=target)
 
     options = command("stream", _stream, data=tables, folder="the job's checkpoint and tables")
     options.add_argument("job", choices=LIVE_JOBS)

@@ -14,12 +14,18 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def dot(left: Column | str, right: Column | str) -> Column:
-    """The dot product of two vectors, in double precision; null if either is null."""
-    products = F.zip_with(left, right, lambda x, y: x.cast("double") * y)
-    return F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
+def dot(left: str, right: str, length: int, start: int = 0) -> Column:
+    """The dot product of two vector columns over `length` factors; null if either is null.
 
+    The terms are written out because Spark interprets higher-order functions, at a third of the
+    speed. One such function still leads the sum: it keeps the expression out of whole-stage code
+    generation, where a long sum becomes a single method too large for the JVM to compile.
+    """
+    zero = "aggregate(array(0d), 0d, (a, b) -> a)"
+    terms = [f"double(`{left}`[{at}]) * `{right}`[{at}]" for at in range(start, start + length)]
+    return F.expr(" + ".join([zero, *terms]))
 
-def norm(vector: Column | str) -> Column:
-    """The Euclidean length of a vector."""
-    return F.sqrt(dot(vector, vector))
+
+def norm(vector: str, length: int) -> Column:
+    """The Euclidean length of a vector column."""
+    return F.sqrt(dot(vector, vector, length))

@@ -1,4 +1,6 @@
-"""Conversions between Arrow list columns and NumPy arrays."""
+"""Small operations on Arrow batches, and conversions between their lists and NumPy arrays."""
+
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,3 +24,9 @@ def locate(lists: pa.Array | pa.ChunkedArray, known: pa.Array) -> tuple[np.ndarr
     lengths = np.asarray(pc.list_value_length(lists).fill_null(0))
     rows = np.repeat(np.arange(len(lists)), lengths)
     return rows[positions >= 0], positions[positions >= 0]
+
+
+def one_row_per_key(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Each batch with only the first row for each value of a column."""
+    for batch in batches:
+        yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))

@@ -11,22 +11,32 @@ import pyarrow.compute as pc
 
 from marquee.kernels.arrays import locate, to_matrix
 
-# How many scores a task holds at a time.
-_TILE_CELLS = 1 << 19
+# How many scores a task works on at a time; few enough to stay in the processor's cache.
+_TILE_CELLS = 1 << 17
 # How many movie vectors are scored before users are checked again for an early stop.
 _SCAN_STEP = 512
+# After this many steps the shortlist is cut back, which bounds it and raises the bar.
+_STEPS_PER_CUT = 16
 
 
 def best_columns(scores: np.ndarray, k: int) -> np.ndarray:
     """The columns of each row's k highest scores, best first; the lower column wins a tie."""
-    k = min(k, scores.shape[1])
-    cut = np.partition(scores, -k, axis=1)[:, [-k]]
-    above, level = scores > cut, scores == cut
-    room = k - above.sum(axis=1, keepdims=True)
-    chosen = above | (level & (level.cumsum(axis=1, dtype=np.int32) <= room))
-    columns = (np.flatnonzero(chosen) % scores.shape[1]).reshape(-1, k)
-    order = np.argsort(-np.take_along_axis(scores, columns, 1), axis=1, kind="stable")
-    return np.take_along_axis(columns, order, 1)
+    k, width = min(k, scores.shape[1]), scores.shape[1]
+    # Any k columns bound the k-th best from below, and the maxima of strips do so closely.
+    strips = np.arange(0, width, max(1, width // (8 * k)))
+    bar = np.sort(np.maximum.reduceat(scores, strips, axis=1), axis=1)[:, [-k]]
+    level = np.flatnonzero(scores == bar)
+    row_starts = np.searchsorted(level, np.arange(len(scores)) * width)
+    first_level = level[np.minimum(row_starts[:, None] + np.arange(k), len(level) - 1)]
+    rows, columns = np.divmod(np.union1d(np.flatnonzero(scores > bar), first_level), width)
+    return columns[_first_per_row(rows, columns, scores[rows, columns], k)]
+
+
+def _first_per_row(rows: np.ndarray, columns: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """A matrix of indexes to each row's k best entries. Every row must have at least k."""
+    counts = np.bincount(rows)
+    starts = np.cumsum(counts) - counts
+    return np.lexsort((columns, -scores, rows))[starts[:, None] + np.arange(k)]
 
 
 class VectorIndex:
@@ -35,53 +45,54 @@ class VectorIndex:
     Movies are scanned from the longest vector down. By the Cauchy-Schwarz inequality a user is done
     once |user| * |movie| falls below their k-th best score. A `quality` under 1 stops that much
     sooner; each returned score is then at least that fraction of the true score of its rank.
+
+    The scan is in single precision and only draws up a shortlist, with a margin for its error.
     """
 
     def __init__(self, catalog: pa.Table, quality: float = 1.0):
-        self.vectors = to_matrix(catalog["features"])
-        self.norms = np.linalg.norm(self.vectors, axis=1)
-        self.by_norm = np.argsort(-self.norms, kind="stable")
-        self.quality = quality
-
-    def tile_rows(self, k: int) -> int:
-        return max(1, _TILE_CELLS // max(k, _SCAN_STEP))
+        vectors = to_matrix(catalog["features"])
+        norms = np.linalg.norm(vectors, axis=1)
+        self.factors = np.ascontiguousarray(vectors.T)
+        self.by_norm = np.argsort(-norms, kind="stable")
+        self.scale = norms.max() or 1.0
+        self.scaled = (vectors[self.by_norm] / self.scale).astype(np.float32)
+        self.reach = quality * norms[self.by_norm] / self.scale
+        self.margin = (len(self.factors) + 4) * np.finfo(np.float32).eps
 
     def best(self, queries: pa.RecordBatch, k: int) -> tuple[np.ndarray, np.ndarray]:
-        users = to_matrix(queries["features"])
+        users, step = to_matrix(queries["features"]), max(k, _SCAN_STEP)
+        found = [self._scan(users[rows], k, step) for rows in _slices(len(users), step)]
+        return tuple(map(np.vstack, zip(*found)))
+
+    def _scan(self, users: np.ndarray, k: int, step: int) -> tuple[np.ndarray, np.ndarray]:
         lengths = np.linalg.norm(users, axis=1)
-        margin = 1e-12 * lengths * self.norms.max()
-        # A zero vector ties with every movie, so it keeps the lowest ids and is never scanned.
-        positions = np.tile(np.arange(k), (len(users), 1))
-        scores = np.repeat(np.where(lengths > 0, -np.inf, 0.0)[:, None], k, axis=1)
-        active = np.flatnonzero(lengths > 0)
-        step = max(k, _SCAN_STEP)
-        for start in range(0, len(self.by_norm), step):
-            movies = self.by_norm[start : start + step]
-            reach = self.quality * lengths[active] * self.norms[movies[0]]
-            active = active[reach + margin[active] >= scores[active, -1]]
+        active, idle = np.flatnonzero(lengths > 0), np.flatnonzero(lengths == 0)
+        directions = (users[active] / lengths[active, None]).astype(np.float32)
+        # A zero vector ties with every movie, so it gets the lowest ids without a scan.
+        shortlist = [(np.repeat(idle, k), np.tile(np.arange(k), len(idle)))]
+        bar = np.sort(directions @ self.scaled[:step].T, axis=1)[:, -k] - self.margin
+        for start in range(0, len(self.scaled), step):
+            unsure = (self.reach[start] >= bar) | (start == 0)
+            active, directions, bar = active[unsure], directions[unsure], bar[unsure]
             if not len(active):
                 break
-            rough = users[active] @ self.vectors[movies].T
-            bar = scores[active, -1] if start else np.partition(rough, -k, axis=1)[:, -k]
-            rows, columns = np.divmod(
-                np.flatnonzero(rough >= (bar - margin[active])[:, None]), len(movies)
-            )
-            self._admit(users, active[rows], movies[columns], positions, scores)
-        return positions, scores
-
-    def _admit(self, users, rows, movies, positions, scores) -> None:
-        """Merge (row, movie) candidates into the running `positions` and `scores`."""
+            rough = directions @ self.scaled[start : start + step].T
+            rows, columns = np.divmod(np.flatnonzero(rough >= bar[:, None]), rough.shape[1])
+            shortlist.append((active[rows], self.by_norm[start + columns]))
+            if len(shortlist) > _STEPS_PER_CUT:
+                positions, scores = self._cut(users, shortlist, k)
+                shortlist = [(np.repeat(np.arange(len(users)), k), positions.ravel())]
+                bar = np.float32(scores[active, -1] / lengths[active] / self.scale) - self.margin
+        return self._cut(users, shortlist, k)
+
+    def _cut(self, users: np.ndarray, shortlist: list, k: int) -> tuple[np.ndarray, np.ndarray]:
+        rows, movies = map(np.concatenate, zip(*shortlist))
         # BLAS may add terms in any order. A fixed order makes equal vectors tie exactly.
-        exact = np.zeros(len(rows))
-        for user_values, movie_values in zip(users.T, self.vectors.T):
-            exact += user_values[rows] * movie_values[movies]
-        touched, k = np.unique(rows), scores.shape[1]
-        rows = np.concatenate([np.repeat(touched, k), rows])
-        movies = np.concatenate([positions[touched].ravel(), movies])
-        exact = np.concatenate([scores[touched].ravel(), exact])
-        order = np.lexsort((movies, -exact, rows))
-        kept = order[np.searchsorted(rows[order], touched)[:, None] + np.arange(k)]
-        positions[touched], scores[touched] = movies[kept], exact[kept]
+        scores = np.zeros(len(rows))
+        for user_values, movie_values in zip(users.T, self.factors):
+            scores += user_values[rows] * movie_values[movies]
+        kept = _first_per_row(rows, movies, scores, k)
+        return movies[kept], scores[kept]
 
 
 class SetIndex:
@@ -94,33 +105,38 @@ class SetIndex:
     def __init__(self, catalog: pa.Table):
         self.vocabulary = pc.unique(pc.list_flatten(catalog["tokens"]))
         movies, tokens = locate(catalog["tokens"], self.vocabulary)
-        self.sizes = np.bincount(movies, minlength=len(catalog))
-        self.postings = movies[np.argsort(tokens, kind="stable")]
-        self.frequency = np.bincount(tokens, minlength=len(self.vocabulary))
-        self.ends = np.cumsum(self.frequency)
-
-    def tile_rows(self, k: int) -> int:
-        return max(1, _TILE_CELLS // len(self.sizes))
+        self.sizes = np.bincount(movies, minlength=len(catalog)).astype(np.float64)
+        ends = np.cumsum(np.bincount(tokens))
+        self.postings = np.split(movies[np.argsort(tokens, kind="stable")], ends[:-1])
 
-    def similarities(self, queries: pa.RecordBatch) -> np.ndarray:
+    def similarities(self, queries: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray]]:
+        """Successive slices of the queries, each with its scores against every movie."""
         rows, tokens = locate(queries["tokens"], self.vocabulary)
-        counts, width = self.frequency[tokens], len(self.sizes)
-        hits = np.arange(counts.sum()) + np.repeat(self.ends[tokens] - np.cumsum(counts), counts)
-        cells = np.repeat(rows * width, counts) + self.postings[hits]
-        shared = np.bincount(cells, minlength=len(queries) * width).reshape(-1, width)
-        own_sizes = np.maximum(np.asarray(queries["n_tokens"]), 1)
-        return shared / (own_sizes[:, None] + self.sizes - shared)
+        own_sizes = np.maximum(np.asarray(queries["n_tokens"]), 1.0)
+        for tile in _slices(len(queries), len(self.sizes)):
+            shared = np.zeros((len(own_sizes[tile]), len(self.sizes)), dtype=np.int32)
+            first, last = np.searchsorted(rows, [tile.start, tile.stop])
+            for row, token in zip(rows[first:last] - tile.start, tokens[first:last]):
+                shared[row][self.postings[token]] += 1
+            either = own_sizes[tile, None] + self.sizes
+            either -= shared
+            yield tile, np.divide(shared, either, out=either)
 
     def best(self, queries: pa.RecordBatch, k: int) -> tuple[np.ndarray, np.ndarray]:
         codes = np.asarray(queries["signature"].dictionary_encode().indices)
         _, distinct, copies = np.unique(codes, return_index=True, return_inverse=True)
-        scores = self.similarities(queries.take(distinct))
-        positions = best_columns(scores, k)
-        return positions[copies], np.take_along_axis(scores, positions, 1)[copies]
+        best_scores = np.empty((len(distinct), k))
+        positions = np.empty_like(best_scores, dtype=int)
+        for tile, scores in self.similarities(queries.take(distinct)):
+            positions[tile] = best_columns(scores, k)
+            best_scores[tile] = np.take_along_axis(scores, positions[tile], 1)
+        return positions[copies], best_scores[copies]
 
 
-def _tiles(batch: pa.RecordBatch, rows: int) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(start, rows) for start in range(0, len(batch), rows))
+def _slices(n_rows: int, width: int) -> list[slice]:
+    """Cut rows of the given width into tiles."""
+    height = max(1, _TILE_CELLS // width)
+    return [slice(start, start + height) for start in range(0, n_rows, height)]
 
 
 def _longest(lists: pa.Array) -> int:
@@ -145,7 +161,7 @@ def movies_per_query(
         return min(pool or length + _longest(queries["seen"]), len(ids))
 
     for batch in batches:
-        for tile in _tiles(batch, index.tile_rows(depth(batch))):
+        for tile in (batch[rows] for rows in _slices(len(batch), depth(batch))):
             positions, scores = index.best(tile, depth(tile))
             seen_rows, seen_positions = locate(tile["seen"], ids)
             cells = np.arange(len(tile))[:, None] * len(ids) + positions
@@ -175,14 +191,15 @@ def users_per_movie(
     index, ids = SetIndex(catalog), catalog["movie_id"].combine_chunks()
     users, scores = np.empty((len(ids), 0), dtype=np.int64), np.empty((len(ids), 0))
     for batch in batches:
-        for tile in _tiles(batch, index.tile_rows(length)):
-            fresh = index.similarities(tile)
-            fresh[locate(tile["seen"], ids)] = 0.0
+        user_ids = np.asarray(batch["user_id"])
+        seen_rows, seen_movies = locate(batch["seen"], ids)
+        for tile, fresh in index.similarities(batch):
+            first, last = np.searchsorted(seen_rows, [tile.start, tile.stop])
+            fresh[seen_rows[first:last] - tile.start, seen_movies[first:last]] = 0.0
             scores = np.hstack([scores, fresh.T])
-            users = np.hstack([users, np.broadcast_to(np.asarray(tile["user_id"]), fresh.T.shape)])
+            users = np.hstack([users, np.broadcast_to(user_ids[tile], fresh.T.shape)])
             kept = best_columns(scores, length)
             users, scores = np.take_along_axis(users, kept, 1), np.take_along_axis(scores, kept, 1)
     rows, columns = np.nonzero(scores > 0)
-    yield pa.record_batch(
-        {"movie_id": ids.take(rows), "user_id": users[rows, columns], "score": scores[rows, columns]}
-    )
+    found = [ids.take(rows), users[rows, columns], scores[rows, columns]]
+    yield pa.record_batch(found, names=["movie_id", "user_id", "score"])

@@ -1,6 +1,7 @@
 """The factor model: one vector per user and per movie, whose dot product predicts a rating."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,12 @@ class FactorModel:
 
         return cls(side("user"), side("movie"))
 
+    @cached_property
+    def rank(self) -> int:
+        """The length of every vector. A model without any counts as rank 1."""
+        first = self.movies.select("features").first() or self.users.select("features").first()
+        return len(first.features) if first else 1
+
     def rows(self) -> DataFrame:
         """Both sides in one table that starts with (side, id)."""
 

@@ -47,7 +47,8 @@ def list_answers(requests: DataFrame, entries: DataFrame) -> DataFrame:
     limit = parse_clamped_int(F.col("limit_arg"), LIST_LENGTH, 1, MAX_LIMIT)
     asked = requests.select("request_id", "user_id", limit.alias("rec_limit"))
     wanted = lookup(entries, asked.select("user_id").distinct(), "user_id", "left_semi")
-    heads = best_entries(wanted, MAX_LIMIT).groupBy("user_id").agg(ordered_movie_ids().alias("head"))
+    first = best_entries(wanted, MAX_LIMIT)
+    heads = first.groupBy("user_id").agg(ordered_movie_ids().alias("head"))
     return lookup(asked, heads, "user_id", "left").select(
         *asked.columns,
         _status(F.isnotnull("head")),
@@ -91,8 +92,8 @@ def movie_answers(
     requests: DataFrame, movies: DataFrame, matches: DataFrame, **poster_urls: str
 ) -> DataFrame:
     """One row per movie request, with the movie's details, or nulls if it is not found."""
-    cards = with_matches(movies, matches).withColumn("found", F.lit(True))
-    answered = lookup(requests.select("request_id", "movie_id"), materialize(cards), "movie_id", "left")
+    cards = materialize(with_matches(movies, matches).withColumn("found", F.lit(True)))
+    answered = lookup(requests.select("request_id", "movie_id"), cards, "movie_id", "left")
     found = F.col("found")
     return answered.select("request_id", "movie_id", _status(found), *_cards(found, **poster_urls))
 

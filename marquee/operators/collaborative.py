@@ -12,16 +12,21 @@ from marquee.operators.tastes import seen_movies
 from marquee.settings import LIST_LENGTH, ListSettings
 
 
+def with_vectors(model: FactorModel, pairs: DataFrame, how: str = "inner") -> DataFrame:
+    """Join `user_vector` and `movie_vector` to rows with a user_id and a movie_id."""
+    users = model.users.select("user_id", F.col("features").alias("user_vector"))
+    movies = model.movies.select("movie_id", F.col("features").alias("movie_vector"))
+    return lookup(lookup(pairs, users, "user_id", how), movies, "movie_id", how)
+
+
 def predict(model: FactorModel, pairs: DataFrame, keep_unknown: bool = False) -> DataFrame:
     """Add the unclipped `prediction` to rows with a user_id and a movie_id.
 
     Rows whose user or movie has no vector are dropped, or get null with `keep_unknown`.
     """
-    how = "left" if keep_unknown else "inner"
-    users = model.users.select("user_id", F.col("features").alias("user_vector"))
-    movies = model.movies.select("movie_id", F.col("features").alias("movie_vector"))
-    joined = lookup(lookup(pairs, users, "user_id", how), movies, "movie_id", how)
-    return joined.select(*pairs.columns, dot("user_vector", "movie_vector").alias("prediction"))
+    joined = with_vectors(model, pairs, "left" if keep_unknown else "inner")
+    prediction = dot("user_vector", "movie_vector", model.rank)
+    return joined.select(*pairs.columns, prediction.alias("prediction"))
 
 
 def candidates(
@@ -43,8 +48,8 @@ def unseen_candidates(
 ) -> DataFrame:
     """Each modelled user's best movies outside their history.
 
-    With a `pool`, they are taken from that many best-predicted movies, with their `pool_rank`, and a
-    list can come out short. Without one, lists are always filled.
+    With a `pool`, they are taken from that many best-predicted movies, with their `pool_rank`, and
+    a list can come out short. Without one, lists are always filled.
     """
     users = model.bare().users.join(seen_movies(history, model.movies), "user_id", "left")
     return best_by_dot_product(users, model.movies, length, pool)
@@ -61,7 +66,7 @@ def similar_movies(model: FactorModel, movies: DataFrame, length: int = LIST_LEN
     """Each catalog movie's nearest other catalog movies by the cosine of their vectors."""
     directions = (
         model.movies.join(movies, "movie_id", "left_semi")
-        .withColumn("norm", norm("features"))
+        .withColumn("norm", norm("features", model.rank))
         .where(F.col("norm") > 0)
         .select("movie_id", F.transform("features", lambda x: x / F.col("norm")).alias("features"))
     )

@@ -79,7 +79,7 @@ def top_tags(tags: DataFrame, per_movie: int = TAGS_PER_MOVIE) -> DataFrame:
 def recommend_by_tags(
     movie_tags: DataFrame, ratings: DataFrame, movies: DataFrame, length: int = LIST_LENGTH
 ) -> DataFrame:
-    """Movies whose top tags overlap the tags a user has given, except those they tagged or rated."""
+    """Movies whose top tags overlap the tags a user has given, unless they tagged or rated them."""
     tags = materialize(distinct_tags(movie_tags))
     catalog = materialize(
         top_tags(lookup(tags, movies.select("movie_id"), "movie_id", "left_semi"))
@@ -119,5 +119,5 @@ def audience_for_new_movies(
 ) -> DataFrame:
     """For each catalog movie outside `modelled`, the users whose genre profiles fit it best."""
     catalog = genre_catalog(movies)
-    users = user_tastes(ratings, catalog).select("user_id", F.col("profile").alias("tokens"), "seen")
+    users = user_tastes(ratings, catalog).drop("n_ratings").withColumnRenamed("profile", "tokens")
     return audience_by_jaccard(users, catalog.join(modelled, "movie_id", "left_anti"), length)

@@ -1,4 +1,4 @@
-"""Comparisons between ways of building lists, judged by what users went on to like.
+"""Comparisons between ways of building lists, measured by what users went on to like.
 
 Lists are built from `history` alone, so that they are free to hit the `test` ratings.
 """
@@ -201,7 +201,8 @@ def compare_with_served(
     """`compare_lists` with the served lists as A and the model's lists as B."""
     relevant = relevant_pairs(test)
     challenger = recommend_als(_limited_to(model, relevant), history, settings)
-    return compare_lists(best_entries(served, settings.length), challenger, relevant, settings.length)
+    incumbent = best_entries(served, settings.length)
+    return compare_lists(incumbent, challenger, relevant, settings.length)
 
 
 def ab_test_readout(
@@ -217,8 +218,8 @@ def ab_test_readout(
     A user enters with their first list request, provided that both arms have a list for them, and
     is assigned by a hash of their id and the experiment's name. They convert if they afterwards
     like a movie on their arm's list. Users are the unit of the test, so a busy shared account
-    weighs no more than anyone else. Each arm's row has its `lift` in conversion rate over the other,
-    a pooled two-proportion `z_score`, and the verdict 'better', 'worse' or 'undecided'.
+    weighs no more than anyone else. Each arm's row has its `lift` in conversion rate over the
+    other, a pooled two-proportion `z_score`, and the verdict 'better', 'worse' or 'undecided'.
     """
     in_control = F.pmod(F.xxhash64(F.lit(experiment), "user_id"), F.lit(2)) == 0
     entrants = materialize(

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.sources.storage import materialize
@@ -21,15 +21,10 @@ _MAX_PIECES = 4096
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether the optimizer's size for a table, which errs on the high side, allows a broadcast."""
+    """Whether a table may be broadcast, going by the size of the files that it is made from."""
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= BROADCAST_BYTES
 
 
-def piece_of(rows: DataFrame, pieces: Column) -> Column:
-    """A salt that separates even identical rows, yet comes out the same when a task is retried."""
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), pieces).cast("int")
-
-
 def lookup(
     facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -53,8 +48,12 @@ def lookup(
         return rows.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_key_hash"), "left")
 
     pieces = F.coalesce("_pieces", F.lit(1))
-    spread = with_pieces(facts).select(*facts.columns, piece_of(facts, pieces).alias("_piece"))
-    same_types = table.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})
+    # This salt separates even identical rows, yet comes out the same when a task is retried.
+    salt = F.pmod(F.hash(*facts.columns).cast("bigint") + F.spark_partition_id(), pieces)
+    spread = with_pieces(facts).select(*facts.columns, salt.cast("int").alias("_piece"))
+    same_types = table.withColumns(
+        {key: F.col(key).cast(facts.schema[key].dataType) for key in keys}
+    )
     copied = with_pieces(same_types).select(
         *table.columns, F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_piece")
     )
@@ -94,7 +93,7 @@ def as_of_join(
     maximum within its minute or, failing that, the one carried over from earlier minutes.
     """
     payload = [right_time, *[name for name in right.columns if name not in (key, right_time)]]
-    offers = right.select(key, F.col(right_time).alias(left_time), F.struct(*payload).alias("_match"))
+    offers = right.select(key, right_time, F.struct(*payload)).toDF(key, left_time, "_match")
     asks = left.select(key, left_time, F.lit(True).alias("_asked"))
     timeline = (
         offers.unionByName(asks, allowMissingColumns=True)

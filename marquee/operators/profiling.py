@@ -133,7 +133,8 @@ def audit(raw_ratings: DataFrame, movies: DataFrame, viewers: DataFrame) -> Data
     """
     registered = viewers.select("user_id", F.lit(True).alias("registered"))
     catalogued = movies.select("movie_id", F.lit(True).alias("catalogued"))
-    rows = lookup(lookup(raw_ratings, registered, "user_id", "left"), catalogued, "movie_id", "left")
+    rows = lookup(raw_ratings, registered, "user_id", "left")
+    rows = lookup(rows, catalogued, "movie_id", "left")
 
     usable, copies = is_usable(), F.col("count")
     checks = {

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.joins import lookup
+from marquee.session import task_count
 from marquee.sources.storage import materialize
 
 # The largest group that is ranked by an ordinary window.
@@ -22,11 +23,15 @@ def top_n(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], n:
 
 
 def rank_all(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Every row with its `rank` in its group, however large the group."""
-    if rows.groupBy(*by).count().where(F.col("count") > ROWS_PER_WINDOW).isEmpty():
-        return rows.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
-    counted = running_totals(rows, order, {"rank": F.lit(1)}, by)
-    return counted.select(*rows.columns, F.col("rank").cast("int"))
+    """Every row with its `rank` in its group. A very large group is ranked in ranges."""
+    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    large = rows.groupBy(*by).count().where(F.col("count") > ROWS_PER_WINDOW).select(*by)
+    if large.isEmpty():
+        return rows.withColumn("rank", rank)
+    large = materialize(large)
+    counted = running_totals(lookup(rows, large, by, "left_semi"), order, {"rank": F.lit(1)}, by)
+    windowed = lookup(rows, large, by, "left_anti").withColumn("rank", rank)
+    return counted.select(*rows.columns, F.col("rank").cast("int")).unionByName(windowed)
 
 
 def running_totals(
@@ -60,7 +65,8 @@ def running_totals(
     so_far = (
         Window.partitionBy(*by, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     )
-    return lookup(ranged, offsets, [*by, "_range"]).select(
+    one_range_each = ranged.repartitionById(task_count(rows.sparkSession), "_range")
+    return lookup(one_range_each, offsets, [*by, "_range"]).select(
         *rows.columns,
         *[
             (F.col(f"_before_{name}") + F.sum(value).over(so_far)).alias(name)

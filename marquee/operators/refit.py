@@ -1,15 +1,12 @@
 """Bringing a saved model up to date without training from scratch."""
 
-from collections import deque
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.model import FactorModel
-from marquee.operators.alternation import SideSolver, alternate
+from marquee.operators.alternation import SideSolver, alternate, last_of, rated_pairs
 from marquee.operators.joins import lookup
 from marquee.settings import AlsSettings
-from marquee.sources.storage import materialize
 
 
 def all_ratings(history: DataFrame, events: DataFrame) -> DataFrame:
@@ -27,10 +24,10 @@ def fold_in_users(
     """
     modelled = lookup(events, model.movies.select("movie_id"), "movie_id", "left_semi")
     active = modelled.select("user_id").distinct()
-    ratings = materialize(lookup(all_ratings(history, events), active, "user_id", "left_semi"))
+    pairs = rated_pairs(lookup(all_ratings(history, events), active, "user_id", "left_semi"))
     known = model.users.select("user_id", F.lit(True).alias("is_known"))
     return (
-        SideSolver(ratings, "user", reg)
+        SideSolver(pairs, "user", AlsSettings(model.rank, reg))
         .solve(model.movies)
         .join(known, "user_id", "left")
         .select("user_id", F.isnull("is_known").alias("is_new"), "n_ratings", "loss", "features")
@@ -41,14 +38,12 @@ def fold_in_movies(
     model: FactorModel, ratings: DataFrame, reg: float = AlsSettings.reg_param
 ) -> DataFrame:
     """Vectors for the rated movies that the model lacks, solved against the fixed user vectors."""
-    unknown = materialize(lookup(ratings, model.movies.select("movie_id"), "movie_id", "left_anti"))
-    return SideSolver(unknown, "movie", reg).solve(model.users)
+    unknown = rated_pairs(lookup(ratings, model.movies.select("movie_id"), "movie_id", "left_anti"))
+    return SideSolver(unknown, "movie", AlsSettings(model.rank, reg)).solve(model.users)
 
 
 def warm_start(
     model: FactorModel, ratings: DataFrame, iterations: int = 3, reg: float = AlsSettings.reg_param
 ) -> FactorModel:
     """Continue a model's fit on new ratings. New ids join as soon as a partner has a vector."""
-    if iterations < 1:
-        raise ValueError("iterations must be at least 1")
-    return deque(alternate(ratings, model, reg, iterations, keep_unsolved=True), maxlen=1).pop()
+    return last_of(alternate(ratings, AlsSettings(model.rank, reg, iterations), start=model))

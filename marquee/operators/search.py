@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from marquee.kernels.search import SetIndex, VectorIndex, movies_per_query, users_per_movie
+from marquee.operators.joins import is_small
 from marquee.operators.ranking import top_n
 from marquee.session import task_count
 from marquee.sources.storage import materialize
@@ -70,7 +71,7 @@ def best_by_jaccard(queries: DataFrame, catalog: DataFrame, length: int) -> Data
 
 
 def audience_by_jaccard(users: DataFrame, catalog: DataFrame, length: int) -> DataFrame:
-    """Each movie's best users by Jaccard similarity above zero: (movie_id, rank, user_id, score)."""
+    """Each movie's best users by Jaccard similarity above 0: (movie_id, rank, user_id, score)."""
     catalog = catalog.select("movie_id", "tokens")
     leaders = _meet(
         _with_set_size(_spread(users)).sortWithinPartitions("user_id"),
@@ -105,6 +106,8 @@ def _token_bytes() -> Column:
 
 
 def _count_shards(catalog: DataFrame, row_bytes: Column) -> int:
+    if is_small(catalog):
+        return 1
     n_bytes = catalog.agg(F.sum(row_bytes + 32)).first()[0]
     return math.ceil((n_bytes or 1) / CATALOG_BYTES)
 

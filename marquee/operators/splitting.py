@@ -6,7 +6,7 @@ repeated ratings of a pair can never leak from training into testing.
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.ratings import pair_percentile
@@ -19,16 +19,30 @@ TEST_PERIOD_START = datetime(2024, 1, 1, tzinfo=UTC)
 _SAMPLE_RESOLUTION = 1_000_000
 
 
-def mark_test_rows(ratings: DataFrame, train_percent: int = TRAIN_PERCENT) -> DataFrame:
-    """The ratings with an `is_test` flag."""
-    return ratings.withColumn("is_test", pair_percentile() >= train_percent)
+def _is_test(train_percent: int, seed: int | None) -> Column:
+    return (pair_percentile() if seed is None else _pair_bucket(100, seed)) >= train_percent
+
+
+def _pair_bucket(buckets: int, seed: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(seed), "user_id", "movie_id"), F.lit(buckets))
+
+
+def mark_test_rows(
+    ratings: DataFrame, train_percent: int = TRAIN_PERCENT, seed: int | None = None
+) -> DataFrame:
+    """The ratings with an `is_test` flag.
+
+    Each `seed` gives another split. Without one the split is the portable one: plain integer
+    arithmetic, which any other tool can reproduce.
+    """
+    return ratings.withColumn("is_test", _is_test(train_percent, seed))
 
 
 def split_at_random(
-    ratings: DataFrame, train_percent: int = TRAIN_PERCENT
+    ratings: DataFrame, train_percent: int = TRAIN_PERCENT, seed: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """(training rows, test rows)."""
-    is_test = pair_percentile() >= train_percent
+    """(training rows, test rows), as `mark_test_rows` divides them."""
+    is_test = _is_test(train_percent, seed)
     return ratings.where(~is_test), ratings.where(is_test)
 
 
@@ -39,9 +53,11 @@ def split_by_time(
     return ratings.where(~rated_since(start)), ratings.where(rated_since(start))
 
 
-def split_into_folds(ratings: DataFrame, folds: int, seed: int) -> list[tuple[DataFrame, DataFrame]]:
+def split_into_folds(
+    ratings: DataFrame, folds: int, seed: int
+) -> list[tuple[DataFrame, DataFrame]]:
     """(training rows, validation rows) for each fold of a cross-validation."""
-    fold = F.pmod(F.xxhash64(F.lit(seed), "user_id", "movie_id"), F.lit(folds))
+    fold = _pair_bucket(folds, seed)
     return [(ratings.where(fold != held), ratings.where(fold == held)) for held in range(folds)]
 
 

@@ -39,16 +39,17 @@ class ServingTables:
         Readers see a table's old rows until its new ones are complete.
         """
 
-        def fill(table: KeyedTable, read: Callable[[], DataFrame]) -> None:
+        def fill(table: KeyedTable, read: Callable[[], DataFrame], *order: str) -> None:
             if refresh or table.read().isEmpty():
-                table.replace(read().orderBy(*table.key))
+                table.replace(read().orderBy(*order))
                 log.info("Loaded %s", table.path)
             else:
                 log.info("Left %s as it is", table.path)
 
+        # Sorting by movie as well lets a very long list span several tasks.
         loads = [
-            partial(fill, self.recommendations, publication.read_lists),
-            partial(fill, self.movies, publication.read_catalog),
+            partial(fill, self.recommendations, publication.read_lists, "user_id", "movie_id"),
+            partial(fill, self.movies, publication.read_catalog, "movie_id"),
         ]
         concurrently(self._spark, loads)
 

@@ -70,14 +70,18 @@ def cache_details(searches: DataFrame, path: str) -> DataFrame:
     return cache.read()
 
 
-def fold_in_users(model: FactorModel, history: DataFrame, events: DataFrame, path: str) -> DataFrame:
+def fold_in_users(
+    model: FactorModel, history: DataFrame, events: DataFrame, path: str
+) -> DataFrame:
     """Save a copy of the model with fresh vectors for the feed's users, and return those."""
     fresh = materialize(refit.fold_in_users(model, history, events))
     save_model(FactorModel(replace_keys(model.bare().users, fresh, "user_id"), model.movies), path)
     return fresh
 
 
-def fold_in_movies(model: FactorModel, history: DataFrame, events: DataFrame, path: str) -> DataFrame:
+def fold_in_movies(
+    model: FactorModel, history: DataFrame, events: DataFrame, path: str
+) -> DataFrame:
     """Save a copy of the model with vectors for the movies it lacked, and return those."""
     fresh = materialize(refit.fold_in_movies(model, refit.all_ratings(history, events)))
     save_model(FactorModel(model.users, replace_keys(model.bare().movies, fresh, "movie_id")), path)
@@ -86,6 +90,6 @@ def fold_in_movies(model: FactorModel, history: DataFrame, events: DataFrame, pa
 
 def warm_start(model: FactorModel, history: DataFrame, events: DataFrame, path: str) -> DataFrame:
     """Save a copy of the model that is refitted on history and feed, and return all its vectors."""
-    refitted = refit.warm_start(model, materialize(refit.all_ratings(history, events)))
+    refitted = refit.warm_start(model, refit.all_ratings(history, events))
     save_model(refitted, path)
-    return refitted.rows().drop("loss")
+    return refitted.rows()

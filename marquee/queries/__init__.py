@@ -1,4 +1,4 @@
-"""Ready-made queries. Each takes (spark, data_dir), reads the tables there, and returns a DataFrame.
+"""Ready-made queries. Each takes (spark, data_dir), reads tables there, and returns a DataFrame.
 
 Queries that write files put them in a fresh folder under `spark.checkpoint.dir`, which lasts until
 the application ends. To keep the files, call the job in `marquee.plans` or `marquee.streaming` with

@@ -1,4 +1,4 @@
-"""The quality of the saved model and the served lists, judged by ratings from after they were made."""
+"""The quality of the saved model and the served lists, measured on later ratings."""
 
 from pyspark.sql import DataFrame, SparkSession
 

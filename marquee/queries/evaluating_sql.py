@@ -116,7 +116,8 @@ counts AS (
          (SELECT count(*) FROM served_recs s WHERE s.movie_id = m.movie_id) AS listed
   FROM movies m),
 deciles AS (
-  SELECT *, 10 * (row_number() OVER (ORDER BY rated DESC, movie_id) - 1) // count(*) OVER () AS tenth
+  SELECT *, 10 * (row_number() OVER (ORDER BY rated DESC, movie_id) - 1)
+              // count(*) OVER () AS tenth
   FROM counts)""",
     """
 SELECT (tenth + 1)::INT AS decile, count(*) AS n_movies, sum(rated)::BIGINT AS n_ratings,
@@ -194,7 +195,8 @@ lists AS (
 SELECT count(*) AS n_users, coalesce(sum(a.n_hits), 0)::BIGINT AS hits_a,
        coalesce(sum(b.n_hits), 0)::BIGINT AS hits_b,
        count(*) FILTER (a.n_hits > b.n_hits) AS wins_a,
-       count(*) FILTER (b.n_hits > a.n_hits) AS wins_b, avg((b.n_hits - a.n_hits) / 10) AS mean_gain,
+       count(*) FILTER (b.n_hits > a.n_hits) AS wins_b,
+       avg((b.n_hits - a.n_hits) / 10) AS mean_gain,
        stddev_samp((b.n_hits - a.n_hits) / 10) / sqrt(count(*)) AS std_error
 FROM per_user a JOIN per_user b USING (user_id) WHERE a.variant = 'a' AND b.variant = 'b'""",
 )

@@ -34,7 +34,8 @@ STREAM_REFRESH_LISTS = statement(
     TASTES,
     f"""
 active AS (FROM tastes SEMI JOIN feed USING (user_id)),
-modelled AS (SELECT user_id FROM active SEMI JOIN user_factors USING (user_id) WHERE n_ratings >= 5),
+modelled AS (
+  SELECT user_id FROM active SEMI JOIN user_factors USING (user_id) WHERE n_ratings >= 5),
 matched AS (FROM active ANTI JOIN modelled USING (user_id) WHERE len(profile) > 0),
 kept AS (
   FROM ({SERVED}) ANTI JOIN modelled USING (user_id) ANTI JOIN matched USING (user_id)
@@ -54,7 +55,8 @@ tallies AS (
   FROM feed, range(4) r(back) WHERE rated_at IS NOT NULL GROUP BY ALL)""",
     """
 SELECT window_start,
-       (row_number() OVER (PARTITION BY window_start ORDER BY n_ratings DESC, movie_id))::INT AS rank,
+       (row_number() OVER (PARTITION BY window_start ORDER BY n_ratings DESC, movie_id))::INT
+         AS rank,
        movie_id, n_ratings, mean_rating
 FROM tallies QUALIFY rank <= 10""",
 )
@@ -86,5 +88,6 @@ SELECT event_id, request_id, e.user_id, e.movie_id, rating,
 FROM feed e SEMI JOIN served_recs USING (user_id, movie_id)
 JOIN api_requests r ON r.user_id = e.user_id AND route = 'recommend'
 WHERE delay_seconds BETWEEN 0 AND 86400
-QUALIFY 1 = row_number() OVER (PARTITION BY event_id ORDER BY requested_at DESC, request_id DESC)""",
+QUALIFY 1 = row_number() OVER (
+  PARTITION BY event_id ORDER BY requested_at DESC, request_id DESC)""",
 )

@@ -56,11 +56,13 @@ delivered_movies AS (
   FROM parsed_movies SEMI JOIN ({_chosen("movie_lines")}) USING (folder, file_name))"""
 
 LOAD_RATINGS_DAT = statement(
-    _PARSED_RATINGS, "SELECT * EXCLUDE file_name FROM parsed_ratings WHERE file_name = 'ratings.dat'"
+    _PARSED_RATINGS,
+    "SELECT * EXCLUDE file_name FROM parsed_ratings WHERE file_name = 'ratings.dat'",
 )
 
 LOAD_RATINGS_CSV = statement(
-    _PARSED_RATINGS, "SELECT * EXCLUDE file_name FROM parsed_ratings WHERE file_name = 'ratings.csv'"
+    _PARSED_RATINGS,
+    "SELECT * EXCLUDE file_name FROM parsed_ratings WHERE file_name = 'ratings.csv'",
 )
 
 LOAD_MOVIES_DAT = statement(
@@ -75,7 +77,9 @@ LOAD_DELIVERED_RATINGS = statement(
     _PARSED_RATINGS, "SELECT * EXCLUDE file_name FROM delivered_ratings"
 )
 
-LOAD_DELIVERED_MOVIES = statement(_PARSED_MOVIES, "SELECT * EXCLUDE file_name FROM delivered_movies")
+LOAD_DELIVERED_MOVIES = statement(
+    _PARSED_MOVIES, "SELECT * EXCLUDE file_name FROM delivered_movies"
+)
 
 CHECK_DATASET_FOLDERS = statement(
     _PARSED_RATINGS,
@@ -92,7 +96,8 @@ UPSERT_RATINGS = statement(
     FEED,
     """
 SELECT user_id, movie_id, rating, rated_at, origin
-FROM (SELECT *, 'history' AS origin FROM usable UNION ALL BY NAME SELECT *, 'feed' AS origin FROM feed)
+FROM (SELECT *, 'history' AS origin FROM usable
+      UNION ALL BY NAME SELECT *, 'feed' AS origin FROM feed)
 QUALIFY 1 = row_number() OVER (PARTITION BY user_id, movie_id
   ORDER BY rated_at DESC NULLS LAST, origin = 'feed' DESC, event_id DESC, rating DESC)""",
 )

@@ -50,7 +50,8 @@ MOVIE_SKEW_REPORT = statement(
     USABLE,
     """
 counts AS (
-  SELECT movie_id, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users FROM usable GROUP BY 1)""",
+  SELECT movie_id, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users
+  FROM usable GROUP BY movie_id)""",
     """
 SELECT movie_id, title, (row_number() OVER w)::INT AS rank, n_ratings, n_users,
        100 * n_ratings / sum(n_ratings) OVER () AS share_pct,

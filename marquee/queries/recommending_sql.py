@@ -52,8 +52,8 @@ RECOMMEND_BY_TITLE_WORDS = statement(
     WHOLE_HISTORY,
     r"""
 words AS (
-  SELECT movie_id,
-         list_distinct([lower(w) FOR w IN regexp_extract_all(coalesce(title, ''), '\pL+')]) AS tokens
+  SELECT movie_id, list_distinct(
+    [lower(w) FOR w IN regexp_extract_all(coalesce(title, ''), '\pL+')]) AS tokens
   FROM movies),
 profiles AS (
   SELECT user_id, list_distinct(flatten(list(coalesce(tokens, [])))) AS profile

@@ -91,7 +91,8 @@ def model_lists(users: str = "SELECT user_id FROM user_factors") -> str:
 
 def best_matching(profiles: str, catalog: str = "genre_sets") -> str:
     scored = f"""
-    SELECT user_id, movie_id, {jaccard("profile", "tokens")} AS score FROM ({profiles}), {catalog}"""
+    SELECT user_id, movie_id, {jaccard("profile", "tokens")} AS score
+    FROM ({profiles}), {catalog}"""
     return ranked(unseen(scored), 10)
 
 
@@ -122,7 +123,8 @@ def predicted(rows: str) -> str:
     """The rows with a prediction, which is null if a vector is missing."""
     return f"""
   SELECT r.*, {PREDICTION} AS prediction
-  FROM {rows} r LEFT JOIN user_factors u USING (user_id) LEFT JOIN movie_factors m USING (movie_id)"""
+  FROM {rows} r LEFT JOIN user_factors u USING (user_id)
+  LEFT JOIN movie_factors m USING (movie_id)"""
 
 
 def tier(n_ratings: str) -> str:

@@ -92,7 +92,8 @@ class Scratch:
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute rows once and return them as a table without lineage and of known size."""
         path = f"{self.path}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        # Without dictionaries, the size on disk is a fair guide to the size in memory.
+        rows.write.option("parquet.enable.dictionary", False).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(escape_glob(path))
 
     def move(self, name: str, destination: str) -> None:

@@ -117,7 +117,7 @@ class KeyedTable(_VersionedTable):
         combine: Callable[[DataFrame], DataFrame],
         version: int | None = None,
     ) -> None:
-        """Upsert what `combine` makes of the new rows together with the stored rows of their keys."""
+        """Upsert what `combine` makes of the new rows and the stored rows of their keys."""
         stored = lookup(self.read(), rows.select(*self.key).distinct(), self.key, "left_semi")
         self.upsert(combine(stored.unionByName(self._conformed(rows))), version)
 
@@ -144,8 +144,12 @@ class KeyedTable(_VersionedTable):
         """The last snapshot, if there is one, and the updates since."""
         snapshot, updates = [], []
         for commit in self._commits(as_of):
-            snapshot, updates = ([commit], []) if commit.is_snapshot else (snapshot, [*updates, commit])
+            if commit.is_snapshot:
+                snapshot, updates = [commit], []
+            else:
+                updates.append(commit)
         return snapshot, updates
 
     def _changes(self, commit: _Commit) -> DataFrame:
-        return self._scan([commit], self._change_schema).withColumn("_version", F.lit(commit.version))
+        rows = self._scan([commit], self._change_schema)
+        return rows.withColumn("_version", F.lit(commit.version))

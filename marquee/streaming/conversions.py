@@ -20,7 +20,9 @@ _CREDITS_SCHEMA = (
 )
 
 
-def _near(log: DataFrame, time: str, rows: DataFrame, rows_time: str, reach: timedelta) -> DataFrame:
+def _near(
+    log: DataFrame, time: str, rows: DataFrame, rows_time: str, reach: timedelta
+) -> DataFrame:
     """The part of a log that shares a user with `rows` and lies within reach of their time span."""
     micros, margin = F.unix_micros(rows_time), reach // timedelta(microseconds=1)
     first, last = rows.agg(F.min(micros) - margin, F.max(micros) + margin).first()
@@ -52,7 +54,7 @@ class RatingConversions(LiveJob):
         self.credits = self.keyed_table("credits", _CREDITS_SCHEMA, ["event_id"])
 
     def transform(self, events: DataFrame, requests: DataFrame) -> DataFrame:
-        rated = usable_events(events.where(F.isnotnull("rated_at"))).select(self.ratings.schema.names)
+        rated = usable_events(events.dropna(subset="rated_at")).select(self.ratings.schema.names)
         asked = on_route(requests, "recommend").select(self.requests.schema.names).dropna()
         return rated.unionByName(asked, allowMissingColumns=True)
 
@@ -66,7 +68,9 @@ class RatingConversions(LiveJob):
         reopened = _near(earlier, "rated_at", asked, "requested_at", self._within)
         unsettled = materialize(self.ratings.added_in(version).unionByName(reopened))
         offers = _near(self.requests.read(), "requested_at", unsettled, "rated_at", self._within)
-        credited = as_of_join(unsettled, offers, "user_id", "rated_at", "requested_at", self._within)
+        credited = as_of_join(
+            unsettled, offers, "user_id", "rated_at", "requested_at", self._within
+        )
         delay = (F.unix_micros("rated_at") - F.unix_micros("requested_at")) / 1e6
         self.credits.upsert(credited.withColumn("delay_seconds", delay), version)
 

@@ -9,6 +9,7 @@ from marquee.operators.alternation import (
     SideSolver,
     add_moments,
     partial_moments,
+    rated_pairs,
     solve_moments,
 )
 from marquee.operators.joins import lookup, replace_keys
@@ -21,10 +22,10 @@ _RATINGS_SCHEMA = "user_id bigint, movie_id bigint, rating double"
 _VECTORS_SCHEMA = "side string, id bigint, n_ratings bigint, features array<float>"
 
 
-def _contributions(ratings: DataFrame, users: DataFrame, weight: int) -> DataFrame:
-    """What ratings add to their movies' moments under the given user vectors."""
-    rated = lookup(ratings, users.select("user_id", "features"), "user_id")
-    return rated.select(F.col("movie_id").alias("id"), "rating", F.lit(weight).alias("weight"), "features")
+def _contributions(pairs: DataFrame, users: DataFrame, sign: int = 1) -> DataFrame:
+    """What pairs add to their movies' moments under the given user vectors, or take away."""
+    rated = lookup(pairs, users.select("user_id", "features"), "user_id")
+    return rated.withColumns({"id": F.col("movie_id"), "weight": sign * F.col("weight")})
 
 
 class ModelFineTuner(LiveJob):
@@ -45,7 +46,8 @@ class ModelFineTuner(LiveJob):
         reg: float = AlsSettings.reg_param,
     ):
         super().__init__(spark, folder)
-        self._history, self._saved, self._reg = history, model.bare(), reg
+        self._history, self._saved = history, model.bare()
+        self._settings = AlsSettings(model.rank, reg)
         self.ratings = self.append_table("ratings", _RATINGS_SCHEMA)
         self.moments = self.keyed_table("movie_moments", MOMENTS_SCHEMA, ["id"])
         self.vectors = self.keyed_table("vectors", _VECTORS_SCHEMA, ["side", "id"])
@@ -54,7 +56,7 @@ class ModelFineTuner(LiveJob):
         if not self.vectors.exists():
             self.vectors.replace(self._saved.rows().withColumn("n_ratings", F.lit(0)))
         if not self.moments.exists():
-            rated = _contributions(self._history, self._saved.users, 1)
+            rated = _contributions(rated_pairs(self._history), self._saved.users)
             self.moments.replace(add_moments(partial_moments(rated)))
 
     def transform(self, events: DataFrame) -> DataFrame:
@@ -65,15 +67,16 @@ class ModelFineTuner(LiveJob):
         before, active = self.model(as_of=version - 1), batch.select("user_id").distinct()
         known = all_ratings(self._history, self.ratings.read(as_of=version - 1))
         old_ratings = materialize(lookup(known, active, "user_id", "left_semi"))
-        new_ratings = all_ratings(old_ratings, batch)
+        old_pairs = rated_pairs(old_ratings)
+        new_pairs = rated_pairs(all_ratings(old_ratings, batch))
 
         old_users = before.users.join(active, "user_id", "left_semi")
-        users = materialize(SideSolver(new_ratings, "user", self._reg).solve(before.movies))
-        added = _contributions(new_ratings, replace_keys(old_users, users, "user_id"), 1)
-        change = partial_moments(added.union(_contributions(old_ratings, old_users, -1)))
+        users = materialize(SideSolver(new_pairs, "user", self._settings).solve(before.movies))
+        added = _contributions(new_pairs, replace_keys(old_users, users, "user_id"))
+        change = partial_moments(added.union(_contributions(old_pairs, old_users, -1)))
         self.moments.merge(materialize(change), add_moments, version)
 
-        movies = solve_moments(self.moments.changed_in(version), self._reg)
+        movies = solve_moments(self.moments.changed_in(version), self._settings)
         tuned = FactorModel(users, movies.withColumnRenamed("id", "movie_id"))
         self.vectors.upsert(tuned.rows(), version)
 

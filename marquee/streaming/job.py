@@ -3,11 +3,13 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.functions.ratings import is_usable
+from marquee.kernels.arrays import one_row_per_key
 from marquee.sources.storage import Scratch
 from marquee.sources.versioned import AppendTable, KeyedTable
 
@@ -22,7 +24,9 @@ _STATE_SETTINGS = {
 
 def first_deliveries(events: DataFrame) -> DataFrame:
     """Each event once. There is no watermark, since a copy may arrive arbitrarily late."""
-    return events.dropDuplicates(["event_id"])
+    # Streaming deduplication has no step before its shuffle, so a flood of copies is thinned here.
+    thinned = events.mapInArrow(partial(one_row_per_key, key="event_id"), events.schema)
+    return thinned.dropDuplicates(["event_id"])
 
 
 def usable_events(events: DataFrame) -> DataFrame:

@@ -77,7 +77,8 @@ class RequestMonitor(LiveJob):
         )
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        answered = lookup(lookup(batch, self._users, "user_id", "left"), self._movies, "movie_id", "left")
+        answered = lookup(batch, self._users, "user_id", "left")
+        answered = lookup(answered, self._movies, "movie_id", "left")
         no_list = (F.col("route") == "recommend") & F.isnull("has_list")
         no_movie = (F.col("route") == "movie") & F.isnull("catalogued")
         sums = answered.groupBy("hour_start", "route").agg(

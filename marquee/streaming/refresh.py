@@ -58,7 +58,8 @@ class ListRefresher(LiveJob):
 
     def absorb(self, batch: DataFrame, version: int) -> None:
         self.tastes.merge(self._summarize(batch), combine_tastes, version)
-        users = materialize(self.tastes.changed_in(version).join(self._model.users, "user_id", "left"))
+        tastes = self.tastes.changed_in(version)
+        users = materialize(tastes.join(self._model.users, "user_id", "left"))
 
         length, pool = self._settings.length, self._settings.pool
         modelled = F.isnotnull("features") & (F.col("n_ratings") >= self._settings.cold_threshold)

@@ -55,7 +55,8 @@ def write_table(folder: Path, name: str, rows: list[tuple], part: str | None = N
     if part is not None:
         path.mkdir(parents=True, exist_ok=True)
         path /= f"{part}.parquet"
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
 def awkward_tables(seed: int = 5) -> dict[str, list[tuple]]:
@@ -92,19 +93,22 @@ def _stars(rng: random.Random) -> float | None:
 
 
 def _moment(rng: random.Random) -> datetime:
-    return _FEED_START + timedelta(hours=rng.randrange(0, 120, 3), microseconds=rng.choice([0, 0, 1]))
+    offset = timedelta(hours=rng.randrange(0, 120, 3), microseconds=rng.choice([0, 0, 1]))
+    return _FEED_START + offset
 
 
 def _ratings(rng: random.Random) -> list[tuple]:
     cut = datetime(2024, 1, 1, tzinfo=UTC)
     odd_times = [None, cut, cut - timedelta(microseconds=1), datetime(1969, 12, 31, 23, tzinfo=UTC)]
-    rows = [
-        (*_pair(rng), _stars(rng), _sometimes(rng, cut + timedelta(rng.uniform(-500, 300)), *odd_times))
-        for _ in range(1500)
-    ]
+
+    def rated_at() -> datetime | None:
+        return _sometimes(rng, cut + timedelta(rng.uniform(-500, 300)), *odd_times)
+
+    rows = [(*_pair(rng), _stars(rng), rated_at()) for _ in range(1500)]
+    copies = rows[:60] + [(HOT_USER, HOT_MOVIE, 3.5, cut)] * 100
     has_seen_everything = [(9, movie, 4.0, None) for movie in MOVIES]
     without_profile = [(200, MOVIES[4], 5.0, None), (201, MOVIES[-1], 5.0, cut)]
-    return rows + rows[:60] + [(HOT_USER, HOT_MOVIE, 3.5, cut)] * 100 + has_seen_everything + without_profile
+    return rows + copies + has_seen_everything + without_profile
 
 
 def _movies(rng: random.Random) -> list[tuple]:
@@ -113,7 +117,8 @@ def _movies(rng: random.Random) -> list[tuple]:
     for at, movie in enumerate(MOVIES[:-8]):
         made = f"{' '.join(rng.sample(words, rng.randint(1, 3)))} ({rng.randint(1950, 2024)})"
         genres = "|".join(rng.choices(_GENRES, k=rng.randint(1, 4)))
-        rows.append((movie, _TITLES[at] if at < len(_TITLES) else made, {4: None, 6: ""}.get(at % 20, genres)))
+        title = _TITLES[at] if at < len(_TITLES) else made
+        rows.append((movie, title, {4: None, 6: ""}.get(at % 20, genres)))
     return rows
 
 
@@ -164,7 +169,8 @@ def _events(rng: random.Random) -> list[tuple]:
         for event_id in rng.sample(range(10_000), 450)
     ]
     only_uncatalogued = [
-        (10_000 + at, 201, movie, 4.0, _FEED_START, _FEED_START) for at, movie in enumerate(MOVIES[-6:])
+        (10_000 + at, 201, movie, 4.0, _FEED_START, _FEED_START)
+        for at, movie in enumerate(MOVIES[-6:])
     ]
     rows += only_uncatalogued + rows[:40] + [rows[0]] * 30
     rng.shuffle(rows)
@@ -215,7 +221,10 @@ def _rating_files(rng: random.Random) -> dict[tuple[str, str], list]:
     return {
         ("both", "ratings.csv"): [header, *body(","), header],
         ("both", "ratings.dat"): body("::"),
-        ("../a b+c%2F*é", "ratings.csv"): ['timestamp,"rating",movieId,userId', *body(",", (3, 2, 1, 0))],
+        ("../a b+c%2F*é", "ratings.csv"): [
+            'timestamp,"rating",movieId,userId',
+            *body(",", (3, 2, 1, 0)),
+        ],
         ("", "ratings.dat"): [*body("::"), "1:::2::3"],
         ("_no header", "ratings.csv"): [*body(","), header, *body(",")],
         ("no first line", "ratings.csv"): [None, header, *body(",")],
@@ -228,7 +237,10 @@ def _movie_files(rng: random.Random) -> dict[tuple[str, str], list]:
 
     def records() -> list[tuple[str, str, str]]:
         ids = [*map(str, range(20)), "5", "5", "500", *_ID_TEXTS]
-        return [(text, rng.choice(titles), "|".join(rng.sample(_GENRES, rng.randrange(3)))) for text in ids]
+        return [
+            (text, rng.choice(titles), "|".join(rng.sample(_GENRES, rng.randrange(3))))
+            for text in ids
+        ]
 
     def quoted(text: str) -> str:
         needs_quotes = "," in text or '"' in text or rng.random() < 0.3

@@ -11,7 +11,8 @@ Vectors = dict[int, np.ndarray]
 
 
 def vectors_of(side: DataFrame) -> Vectors:
-    return {key: np.array(vector) for key, vector in rows_of(side.select(side.columns[0], "features"))}
+    rows = rows_of(side.select(side.columns[0], "features"))
+    return {key: np.array(vector) for key, vector in rows}
 
 
 def triples_of(ratings: DataFrame) -> list[tuple]:

@@ -68,6 +68,8 @@ def as_if_huge(spark, monkeypatch):
     monkeypatch.setattr(search, "QUERIES_PER_BLOCK", 40)
     monkeypatch.setattr(alternation, "HEAVY_ID_ROWS", 40)
     monkeypatch.setattr(alternation, "ROWS_PER_BLOCK", 100)
+    monkeypatch.setattr(alternation, "BROADCAST_VECTOR_BYTES", 0)
+    monkeypatch.setattr(alternation, "MIN_ROWS_PER_TASK", 500)
     monkeypatch.setattr(als, "MLLIB_MAX_ID_ROWS", 40)
     monkeypatch.setattr(staging, "LINES_PER_PART", 30)
     monkeypatch.setattr(versioned, "COMPACT_AFTER", 2)

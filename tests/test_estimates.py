@@ -4,7 +4,6 @@ import math
 from datetime import UTC, datetime, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from marquee.model import FactorModel
 from marquee.operators.accuracy import metrics_per_user, relevant_pairs
@@ -61,7 +60,7 @@ def test_no_hot_key_is_missed_and_no_cool_one_reported(spark, data_dir):
         for side in ("user", "movie")
         for key, count in ratings[f"{side}_id"].value_counts().items()
     }
-    assert {key for key, count in counts.items() if count >= 0.004 * len(ratings)} <= reported.keys()
+    assert all(key in reported for key, count in counts.items() if count >= 0.004 * len(ratings))
     assert all(counts[key] == count >= 0.003 * len(ratings) for key, count in reported.items())
 
 
@@ -102,7 +101,8 @@ def test_the_user_sample_is_unbiased_and_repeatable(spark, large_dir):
 def test_few_users_are_not_sampled(spark, sample_dir):
     estimate = evaluating.sampled_ranking_metrics(spark, sample_dir).first()
     assert estimate.n_sampled == estimate.n_test_users
-    assert estimate[2:] == pytest.approx(tuple(evaluating.ranking_metrics(spark, sample_dir).first()))
+    exact = evaluating.ranking_metrics(spark, sample_dir).first()
+    assert estimate[2:] == pytest.approx(tuple(exact))
 
 
 def test_sampled_metrics_are_within_five_standard_errors(spark, large_dir):
@@ -129,8 +129,9 @@ def test_the_live_test_finds_the_arm_that_users_like(spark, liked, hours_after_r
     # Everyone is served movie 1 while the model offers movie 2. Every second user rates.
     users, asked = range(400), datetime(2025, 1, 2, tzinfo=UTC)
     rated = asked + timedelta(hours=hours_after_request)
+    requests = [(user, asked) for user in [*users, 0, 999]]
     readout = ab_test_readout(
-        frame(spark, "user_id bigint, requested_at timestamp", [(u, asked) for u in [*users, 0, 999]]),
+        frame(spark, "user_id bigint, requested_at timestamp", requests),
         frame(
             spark,
             SCHEMAS["rating_events"],

@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.operators import als
+from marquee.model import FactorModel
+from marquee.operators import als, alternation
 from marquee.operators.als import fit_als
-from marquee.operators.alternation import alternate, random_start
+from marquee.operators.alternation import alternate, last_of
 from marquee.operators.splitting import split_at_random, split_by_time, split_into_folds
 from marquee.operators.tuning import GridResult, convergence_curve, cross_validate
 from marquee.plans import upkeep
@@ -37,7 +38,8 @@ def tables(request, spark, awkward_dir):
 
 
 def _sides(vectors):
-    return (vectors_of(vectors.where(F.col("side") == side).drop("side")) for side in ("user", "movie"))
+    model = FactorModel.from_rows(vectors)
+    return vectors_of(model.users), vectors_of(model.movies)
 
 
 def _scorable(test: list[tuple], train: list[tuple]) -> list[tuple]:
@@ -112,8 +114,7 @@ def test_each_point_of_the_curve_describes_that_iteration(tables):
     splits, settings = split_at_random(tables.ratings()), AlsSettings(rank=3, max_iter=2)
     train, test = map(triples_of, splits)
     curve = rows_of(convergence_curve(*splits, settings))
-    models = alternate(splits[0], random_start(splits[0], 3, settings.seed), 0.1, 2, False)
-    for point, model in zip(curve, models, strict=True):
+    for point, model in zip(curve, alternate(splits[0], settings), strict=True):
         sides = vectors_of(model.users), vectors_of(model.movies)
         counts = len(train), len(_scorable(test, train)), _baseline_rmse(test, train)
         errors = objective(train, *sides), rmse(train, *sides), rmse(test, *sides)
@@ -129,14 +130,15 @@ def test_folds_partition_the_rows_and_keep_repeats_together(spark, awkward_dir):
         assert not {row[:2] for row in kept} & {row[:2] for row in held}
 
 
-def test_cross_validation_equals_fitting_each_fold_alone(spark, awkward_dir):
+def test_cross_validation_equals_fitting_each_setting_alone(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(alternation, "HEAVY_ID_ROWS", 40)
     ratings = Tables(spark, awkward_dir).ratings()
     grid = [AlsSettings(2, 0.01, 2), AlsSettings(3, 0.5, 1)]
     result = cross_validate(ratings, grid, folds=2)
     for settings in grid:
         errors = []
         for kept, held in split_into_folds(ratings, 2, settings.seed):
-            model = fit_als(kept, settings)
+            model = last_of(alternate(kept, settings))
             errors.append(rmse(triples_of(held), vectors_of(model.users), vectors_of(model.movies)))
         assert result.mean_rmse[settings] == pytest.approx(np.mean(errors), rel=1e-4)
     assert result.n_train == ratings.count()
@@ -169,7 +171,8 @@ def test_folding_in_movies_solves_only_those_the_model_lacks(tables, tmp_path):
     rated = swapped(triples_of(tables.ratings()) + triples_of(tables.events()))
     expected = solve_all([row for row in rated if row[0] not in movies], users)
 
-    _assert_solutions(upkeep.fold_in_movies(saved, tables.ratings(), tables.events(), path), expected)
+    fresh = upkeep.fold_in_movies(saved, tables.ratings(), tables.events(), path)
+    _assert_solutions(fresh, expected)
     stored = load_model(tables.spark, path)
     assert_close_vectors(vectors_of(stored.movies), movies | only_vectors(expected))
     assert_same_rows(stored.users, saved.users)

@@ -72,15 +72,14 @@ def test_as_of_join_equals_trying_every_pair(spark):
 
     def rows(count: int) -> list[tuple]:
         start = datetime(1969, 12, 31, 23, 30, tzinfo=UTC)
-        return [
-            (rng.choice([1, 1, 2, 3, None]), start + timedelta(seconds=rng.randrange(0, 3600, 10)), n)
-            for n in range(count)
-        ]
+        times = [start + timedelta(seconds=seconds) for seconds in range(0, 3600, 10)]
+        return [(rng.choice([1, 1, 2, 3, None]), rng.choice(times), n) for n in range(count)]
 
     left, right = rows(400), rows(200)
     expected = []
     for key, asked, ask in left:
-        offers = [(at, n) for k, at, n in right if key and k == key and asked - within <= at <= asked]
+        own = [(at, n) for other, at, n in right if key is not None and other == key]
+        offers = [(at, n) for at, n in own if asked - within <= at <= asked]
         expected += [(ask, max(offers)[1])] if offers else []
     joined = as_of_join(
         frame(spark, "key int, asked timestamp, ask int", [*left, (1, None, -1)]),

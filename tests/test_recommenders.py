@@ -110,7 +110,8 @@ def test_settings_out_of_range_are_rejected(settings, values):
 
 
 def test_ranking_metrics_by_hand(spark):
-    listed, liked = {1: [1, 2, 3], 2: [5], 3: [1, 2, 3], 4: [1]}, {1: [1, 3, 8, 9], 2: [5, 6], 3: [7]}
+    listed = {1: [1, 2, 3], 2: [5], 3: [1, 2, 3], 4: [1]}
+    liked = {1: [1, 3, 8, 9], 2: [5, 6], 3: [7]}
     entries = [(user, *entry) for user, own in listed.items() for entry in enumerate(own, 1)]
     pairs = [(user, movie) for user, own in liked.items() for movie in own]
     means = accuracy.ranking_metrics(
@@ -135,8 +136,9 @@ def test_measures_agree_with_mllib(spark, awkward_dir):
         theirs = RankingEvaluator(metricName=f"{name}AtK", k=10).evaluate(arrays)
         assert ours[f"{name}_at_10"] == pytest.approx(theirs)
 
-    rmse = RegressionEvaluator(labelCol="rating").evaluate(predict(tables.model(), tables.ratings()))
-    assert accuracy.rating_error(tables.model(), tables.ratings()).first().rmse == pytest.approx(rmse)
+    inputs = tables.model(), tables.ratings()
+    rmse = RegressionEvaluator(labelCol="rating").evaluate(predict(*inputs))
+    assert accuracy.rating_error(*inputs).first().rmse == pytest.approx(rmse)
 
 
 def test_approximate_candidates_are_nearly_the_best(spark, medium_dir):

@@ -58,7 +58,10 @@ def test_a_run_recommends_unseen_and_well_rated_movies(spark, sample_dir, run, s
 
 @pytest.mark.parametrize(
     ("hybrid", "statement"),
-    [(False, runs_sql.REPUBLISH_FROM_SAVED_MODEL), (True, runs_sql.REPUBLISH_HYBRID_FROM_SAVED_MODEL)],
+    [
+        (False, runs_sql.REPUBLISH_FROM_SAVED_MODEL),
+        (True, runs_sql.REPUBLISH_HYBRID_FROM_SAVED_MODEL),
+    ],
     ids=["default", "hybrid"],
 )
 def test_published_lists_follow_exactly_from_the_saved_model(
@@ -86,14 +89,16 @@ def test_the_report_holds_counts_measures_and_gates(spark, sample_dir, caplog):
     scored = test.join(train, "user_id", "left_semi").join(train, "movie_id", "left_semi")
     assert report[:3] == (train.count() + test.count(), test.count(), test.count() - scored.count())
     assert report.rmse <= 0.85 * report.baseline_rmse
-    assert all(0 < value < 1 for value in (*report[5:8], report.coverage_pct / 100, report.diversity))
+    assert all(0 < value < 1 for value in (*report[5:8], report.diversity))
+    assert 0 < report.coverage_pct < 100
     assert report.passed == (report.rmse < 1 and report.n_dropped < 0.05 * report.n_test)
     assert f"Dropped {report.n_dropped} of {report.n_test} test rows" in caplog.text
     assert "cold users" in caplog.text
 
 
 @pytest.mark.parametrize(
-    ("n_dropped", "rmse", "passed"), [(4, 0.99, True), (5, 0.5, False), (0, 1.0, False), (0, None, False)]
+    ("n_dropped", "rmse", "passed"),
+    [(4, 0.99, True), (5, 0.5, False), (0, 1.0, False), (0, None, False)],
 )
 def test_release_gates(n_dropped, rmse, passed):
     assert Evaluation(100, n_dropped, 1.0, rmse, 10, 0.0, 0.0, 0.0).passed is passed
@@ -145,13 +150,14 @@ def test_a_restart_can_skip_stages_but_not_a_training_that_never_ran(awkward_dir
 
     assert _command("check", "--deliveries", tmp_path / "deliveries") == 0
     assert sum(row["ready"] for row in _printed(capsys)) == 3
-    merge = ["--data", awkward_dir, "--deliveries", tmp_path / "deliveries", "--table", tmp_path / "t"]
+    merge = ["--data", awkward_dir, "--deliveries", tmp_path / "deliveries"]
+    merge += ["--table", tmp_path / "catalog"]
     assert _command("merge-catalog", *merge) == 0
     assert len(_printed(capsys)) == 3
 
 
 def test_train_republish_load_and_look_up(spark, awkward_dir, tmp_path, capsys):
-    output, lookup_tables, tables = tmp_path / "output", tmp_path / "tables", Tables(spark, awkward_dir)
+    tables, output, lookup_tables = Tables(spark, awkward_dir), tmp_path / "out", tmp_path / "db"
     folders = ["--data", awkward_dir, "--output", output]
     assert _command("train", *folders, "--top-n", 4, *QUICK_FIT) == 0
     assert "precision_at_4" in _printed(capsys)[0]

@@ -46,12 +46,14 @@ def test_a_list_request_is_cut_to_its_limit(spark, entries, user, limit, status,
 
 
 def test_uncatalogued_movies_can_be_skipped_before_the_limit(spark, entries, movies):
-    answers = catalog_only_answers(frame(spark, REQUESTS, [(1, 2, "1"), (2, 3, None)]), entries, movies)
+    requests = frame(spark, REQUESTS, [(1, 2, "1"), (2, 3, None)])
+    answers = catalog_only_answers(requests, entries, movies)
     assert rows_of(answers.select("status", "movie_ids")) == [(200, [16]), (404, [])]
 
 
 def test_a_restart_loads_only_missing_tables_and_a_refresh_all(spark, tmp_path, entries, movies):
-    publication, tables = Publication(spark, f"{tmp_path}/out"), ServingTables(spark, f"{tmp_path}/db")
+    publication = Publication(spark, f"{tmp_path}/published")
+    tables = ServingTables(spark, f"{tmp_path}/serving")
     publication.write_lists(entries)
     with pytest.raises(FileNotFoundError, match="movies"):
         tables.load(publication, refresh=False)
@@ -63,13 +65,15 @@ def test_a_restart_loads_only_missing_tables_and_a_refresh_all(spark, tmp_path,
     assert rows_of(tables.counts()) == [(3, 6)]
     tables.load(publication)
     assert rows_of(tables.counts()) == [(1, 6)]
-    assert [row.title for row in tables.list_of(2, 3).collect()] == ["Unknown", "Unknown", "Film 16"]
+    titles = [row.title for row in tables.list_of(2, 3).collect()]
+    assert titles == ["Unknown", "Unknown", "Film 16"]
 
 
 def test_ratings_merge_the_same_in_pieces_and_twice(spark, awkward_dir, tmp_path):
     tables = Tables(spark, awkward_dir)
     for piece in ("event_id >= 5000", "event_id < 5000", "true"):
-        merged = upkeep.upsert_ratings(tables.ratings(), tables.events().where(piece), str(tmp_path))
+        events = tables.events().where(piece)
+        merged = upkeep.upsert_ratings(tables.ratings(), events, str(tmp_path))
     assert_same_rows(merged, run_sql(loading_sql.UPSERT_RATINGS, awkward_dir))
 
 
@@ -89,7 +93,7 @@ def test_overriding_cold_users_again_changes_nothing(spark, awkward_dir, tmp_pat
 
 def test_the_details_cache_keeps_first_successes_only(spark, tmp_path):
     def cache(*searches) -> list[tuple]:
-        logged = frame(spark, SCHEMAS["title_searches"], [(1, None, *search) for search in searches])
+        logged = frame(spark, SCHEMAS["title_searches"], [(1, None, *row) for row in searches])
         matches = upkeep.cache_details(logged, str(tmp_path))
         return rows_of(matches.select("search_title", "match.external_id"))
 

@@ -29,7 +29,8 @@ def test_a_plain_folder_of_dat_files_loads(spark, tmp_path):
     folder = tmp_path / "my [own] data+100%"
     folder.mkdir()
     # The broken lines are made up for the test.
-    (folder / "ratings.dat").write_text("1::10::4.5::99\r\n1::10\nx::10::4\n1::10::NaN\n1::10::4.5\n")
+    lines = "1::10::4.5::99\r\n1::10\nx::10::4\n1::10::NaN\n1::10::4.5\n"
+    (folder / "ratings.dat").write_text(lines)
     (folder / "movies.dat").write_bytes("10::Café, Le (1999)::A\n4::Empty::\n".encode("latin-1"))
     ratings, movies = load_dataset(spark, str(folder))
     assert rows_of(ratings) == [(1, 10, 4.5)] * 2
@@ -39,7 +40,7 @@ def test_a_plain_folder_of_dat_files_loads(spark, tmp_path):
 
 def test_csv_wins_over_dat(spark, tmp_path):
     (tmp_path / "ratings.dat").write_text("1::1::1\n")
-    (tmp_path / "ratings.csv").write_text("rating,userId,movieId\r\n2,3,4\r\n", encoding="utf-8-sig")
+    (tmp_path / "ratings.csv").write_text("rating,userId,movieId\r\n2,3,4\r\n", "utf-8-sig")
     (tmp_path / "movies.csv").write_text('movieId,title,genres\n1,"The ""Big"", One (1999)",A\n')
     ratings, movies = load_dataset(spark, str(tmp_path))
     assert rows_of(ratings) == [(3, 4, 2.0)]
@@ -111,8 +112,10 @@ def test_the_catalog_is_published_as_one_pipe_separated_file(spark, tmp_path):
 def test_only_part_files_are_read_with_the_separator_of_their_header(spark, tmp_path, separator):
     folder = tmp_path / "user_recs"
     folder.mkdir()
-    for user, name in enumerate(["part-0.csv", "part-1.csv", "notes.csv", "part-2.txt", "_SUCCESS"]):
-        (folder / name).write_text(f"userId,movieId,predRating\n{user},5,0.1\n".replace(",", separator))
+    names = ["part-0.csv", "part-1.csv", "notes.csv", "part-2.txt", "_SUCCESS"]
+    for user, name in enumerate(names):
+        text = f"userId,movieId,predRating\n{user},5,0.1\n"
+        (folder / name).write_text(text.replace(",", separator))
     assert rows_of(Publication(spark, str(tmp_path)).read_lists()) == [(0, 5, 0.1), (1, 5, 0.1)]
 
 
