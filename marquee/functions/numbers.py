@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Long sums are bracketed in groups of this many terms, to keep the expression tree shallow.
+_GROUP_TERMS = 32
+
 
 def percent(part: Column, whole: Column) -> Column:
     """`part` as a percentage of `whole`; null when the whole is zero."""
@@ -23,7 +26,8 @@ def dot(left: str, right: str, length: int, start: int = 0) -> Column:
     """
     zero = "aggregate(array(0d), 0d, (a, b) -> a)"
     terms = [f"double(`{left}`[{at}]) * `{right}`[{at}]" for at in range(start, start + length)]
-    return F.expr(" + ".join([zero, *terms]))
+    groups = [" + ".join(terms[at : at + _GROUP_TERMS]) for at in range(0, length, _GROUP_TERMS)]
+    return F.expr(" + ".join(f"({group})" for group in [zero, *groups]))
 
 
 def norm(vector: str, length: int) -> Column:

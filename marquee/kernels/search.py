@@ -189,17 +189,21 @@ def users_per_movie(
     if not len(catalog):
         return
     index, ids = SetIndex(catalog), catalog["movie_id"].combine_chunks()
-    users, scores = np.empty((len(ids), 0), dtype=np.int64), np.empty((len(ids), 0))
+    users, scores = np.zeros((len(ids), length), dtype=np.int64), np.zeros((len(ids), length))
     for batch in batches:
         user_ids = np.asarray(batch["user_id"])
         seen_rows, seen_movies = locate(batch["seen"], ids)
         for tile, fresh in index.similarities(batch):
             first, last = np.searchsorted(seen_rows, [tile.start, tile.stop])
             fresh[seen_rows[first:last] - tile.start, seen_movies[first:last]] = 0.0
-            scores = np.hstack([scores, fresh.T])
-            users = np.hstack([users, np.broadcast_to(user_ids[tile], fresh.T.shape)])
-            kept = best_columns(scores, length)
-            users, scores = np.take_along_axis(users, kept, 1), np.take_along_axis(scores, kept, 1)
+            # Earlier users win ties, so only a strictly higher score changes a movie's leaders.
+            beaten = np.flatnonzero(fresh.max(axis=0) > scores[:, -1])
+            if len(beaten):
+                rivals = np.hstack([users[beaten], np.tile(user_ids[tile], (len(beaten), 1))])
+                rival_scores = np.hstack([scores[beaten], fresh.T[beaten]])
+                kept = best_columns(rival_scores, length)
+                users[beaten] = np.take_along_axis(rivals, kept, 1)
+                scores[beaten] = np.take_along_axis(rival_scores, kept, 1)
     rows, columns = np.nonzero(scores > 0)
     found = [ids.take(rows), users[rows, columns], scores[rows, columns]]
     yield pa.record_batch(found, names=["movie_id", "user_id", "score"])

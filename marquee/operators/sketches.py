@@ -67,13 +67,11 @@ def hot_keys(ratings: DataFrame, share: float = 0.0035) -> DataFrame:
     counts only those. Nothing is shuffled by user.
     """
     suspects = ratings.freqItems(["user_id", "movie_id"], support=0.9 * share).first()
+    bar = share * ratings.count()
 
     def counts(side: str) -> DataFrame:
-        key = F.col(f"{side}_id")
-        suspect = F.when(key.isin(suspects[f"{side}_id_freqItems"]), key)
-        counted = ratings.groupBy(suspect.alias("id")).agg(F.count("*").alias("n_ratings"))
-        bar = counted.agg(share * F.sum("n_ratings")).scalar()
-        hot = counted.where(F.when(F.col("n_ratings") >= bar, F.col("id")).isNotNull())
+        suspected = ratings.where(F.col(f"{side}_id").isin(suspects[f"{side}_id_freqItems"]))
+        hot = activity(suspected, side).where(F.col("n_ratings") >= bar).toDF("id", "n_ratings")
         return hot.select(F.lit(side).alias("side"), "id", "n_ratings")
 
     return counts("user").unionByName(counts("movie"))

@@ -9,6 +9,7 @@ from marquee.operators.blending import lists_with_fallbacks
 from marquee.operators.refit import all_ratings
 from marquee.operators.tastes import genre_profiles
 from marquee.plans import upkeep
+from marquee.settings import LIST_LENGTH
 from marquee.sources.storage import fresh_folder
 from marquee.sources.tables import Tables
 
@@ -19,6 +20,12 @@ def recommend_als(spark: SparkSession, data_dir: str) -> DataFrame:
     return collaborative.recommend_als(tables.model(), tables.ratings())
 
 
+def recommend_als_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's true ten best unrated movies, however many of their best they have rated."""
+    tables = Tables(spark, data_dir)
+    return collaborative.unseen_candidates(tables.model(), tables.ratings(), LIST_LENGTH, pool=None)
+
+
 def user_genre_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's taste profile: all genres of the movies they rated."""
     tables = Tables(spark, data_dir)

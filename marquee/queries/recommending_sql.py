@@ -1,6 +1,7 @@
 """The recommenders' lists, in DuckDB SQL."""
 
 from marquee.queries.shared_sql import (
+    ALL_PREDICTIONS,
     CONTENT_LISTS,
     GENRE_SETS,
     LIVE_HISTORY,
@@ -36,6 +37,8 @@ newcomers AS (FROM viewers ANTI JOIN usable USING (user_id))"""
 
 RECOMMEND_ALS = statement(WHOLE_HISTORY, model_lists())
 
+RECOMMEND_ALS_FILLED = statement(WHOLE_HISTORY, ranked(unseen(ALL_PREDICTIONS), 10))
+
 USER_GENRE_PROFILES = statement(
     WHOLE_HISTORY,
     TASTES,

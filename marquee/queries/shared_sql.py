@@ -54,6 +54,8 @@ picks AS (
 SERVED = "SELECT user_id, movie_id, pred_rating AS score FROM served_recs"
 ASKERS = "SELECT user_id FROM api_requests WHERE route = 'recommend'"
 PREDICTION = "list_dot_product(u.features::DOUBLE[], m.features::DOUBLE[])"
+ALL_PREDICTIONS = f"""
+    SELECT user_id, movie_id, {PREDICTION} AS score FROM user_factors u, movie_factors m"""
 
 
 def utc(instant: str) -> str:
@@ -79,10 +81,7 @@ def unseen(scored: str) -> str:
 
 
 def best_predicted(length: int, users: str = "SELECT user_id FROM user_factors") -> str:
-    scored = f"""
-    SELECT user_id, movie_id, {PREDICTION} AS score
-    FROM user_factors u, movie_factors m WHERE user_id IN ({users})"""
-    return ranked(scored, length)
+    return ranked(f"{ALL_PREDICTIONS} WHERE user_id IN ({users})", length)
 
 
 def model_lists(users: str = "SELECT user_id FROM user_factors") -> str:

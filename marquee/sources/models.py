@@ -1,12 +1,17 @@
 """Saved models: one Parquet table with a folder for each side, written by a single job."""
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from marquee.model import FactorModel
 from marquee.sources import storage
 
 MODEL_SCHEMA = "side string, id bigint, features array<float>"
 
+# What a model's folder holds: in this layout, or in MLlib's.
+_MODEL_PARTS = "{side=user,side=movie,userFactors,itemFactors,metadata}"
+
 
 def save_model(model: FactorModel, path: str) -> FactorModel:
     """Write a model over any earlier one and return the stored copy.
@@ -15,7 +20,7 @@ def save_model(model: FactorModel, path: str) -> FactorModel:
     """
     spark, rows = model.users.sparkSession, model.bare().rows()
     if storage.exists(spark, path):
-        if storage.find(spark, path, "[^_.]*") != storage.find(spark, path, "side=*"):
+        if storage.find(spark, path, "[^_.]*") != storage.find(spark, path, _MODEL_PARTS):
             raise FileExistsError(f"{path} holds something other than a saved model")
         if set(rows.inputFiles()) & set(load_model(spark, path).rows().inputFiles()):
             raise ValueError(f"The model is read from {path}, so it must be saved elsewhere")
@@ -25,6 +30,13 @@ def save_model(model: FactorModel, path: str) -> FactorModel:
 
 
 def load_model(spark: SparkSession, path: str) -> FactorModel:
+    """A model that was written by `save_model`, or by MLlib's ALSModel."""
     if not storage.exists(spark, path):
         raise FileNotFoundError(f"No saved model at {path}")
+    if storage.exists(spark, f"{path}/userFactors"):
+        fitted, key = ALSModel.load(path), F.col("id").cast("bigint")
+        return FactorModel(
+            fitted.userFactors.select(key.alias("user_id"), "features"),
+            fitted.itemFactors.select(key.alias("movie_id"), "features"),
+        )
     return FactorModel.from_rows(spark.read.schema(MODEL_SCHEMA).parquet(storage.escape_glob(path)))

@@ -57,7 +57,7 @@ class ModelFineTuner(LiveJob):
             self.vectors.replace(self._saved.rows().withColumn("n_ratings", F.lit(0)))
         if not self.moments.exists():
             rated = _contributions(rated_pairs(self._history), self._saved.users)
-            self.moments.replace(add_moments(partial_moments(rated)))
+            self.moments.replace(add_moments(partial_moments(rated, self._settings)))
 
     def transform(self, events: DataFrame) -> DataFrame:
         return usable_events(events).select(self.ratings.schema.names)
@@ -73,7 +73,8 @@ class ModelFineTuner(LiveJob):
         old_users = before.users.join(active, "user_id", "left_semi")
         users = materialize(SideSolver(new_pairs, "user", self._settings).solve(before.movies))
         added = _contributions(new_pairs, replace_keys(old_users, users, "user_id"))
-        change = partial_moments(added.union(_contributions(old_pairs, old_users, -1)))
+        removed = _contributions(old_pairs, old_users, -1)
+        change = partial_moments(added.union(removed), self._settings)
         self.moments.merge(materialize(change), add_moments, version)
 
         movies = solve_moments(self.moments.changed_in(version), self._settings)

@@ -8,6 +8,8 @@ from marquee.operators import als, alternation, joins, ranking, search
 from marquee.sources import staging, versioned
 from tests.awkward_data import awkward_tables, write_table
 
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -16,7 +18,13 @@ def spark() -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # The suite is thousands of tiny jobs, so start-up counts for more than peak speed.
+        .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", _QUICK_JVM)
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Far from UTC and off the full hour, so that any use of local time shows.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .getOrCreate()

@@ -86,6 +86,15 @@ def test_a_small_pool_leaves_a_short_list_and_no_pool_fills_it(model, ratings):
     assert movies_by_user(unseen_candidates(model, ratings, 2, pool=None))[2] == [8, 4]
 
 
+def test_very_long_vectors_are_scored_whole(spark, ratings):
+    long = FactorModel(
+        frame(spark, SCHEMAS["user_factors"], [(3, [0.5] * 700)]),
+        frame(spark, SCHEMAS["movie_factors"], [(7, list(range(700)))]),
+    )
+    assert predict(long, ratings).first().prediction == 699 * 700 / 4
+    assert candidates(long, 1).first().score == 699 * 700 / 4
+
+
 def test_a_minimum_count_keeps_rarely_rated_movies_off_the_chart(spark, ratings):
     viewers = frame(spark, "user_id bigint", [(1,), (9,)])
     assert movies_by_user(recommend_popular(viewers, ratings, 2)) == {9: [5, 1]}

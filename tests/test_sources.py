@@ -4,8 +4,10 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
+from marquee.operators.collaborative import predict
 from marquee.plans.loading import load_dataset
 from marquee.sources import staging, storage, versioned
 from marquee.sources.deliveries import read_movies, read_ratings
@@ -126,6 +128,16 @@ def test_saving_a_model_replaces_the_earlier_one(spark, tmp_path, sample_dir, aw
     assert_same_rows(load_model(spark, path).rows(), model.rows())
 
 
+def test_a_model_saved_by_mllib_can_be_used_and_replaced(spark, tmp_path, awkward_dir):
+    path, tables = str(tmp_path / "model"), Tables(spark, awkward_dir)
+    ratings = tables.ratings().where("user_id BETWEEN 0 AND 999 AND movie_id BETWEEN 0 AND 999")
+    fitted = ALS(rank=3, maxIter=1, userCol="user_id", itemCol="movie_id").fit(ratings)
+    fitted.save(path)
+    expected = fitted.transform(ratings).withColumn("prediction", F.expr("double(prediction)"))
+    assert_same_rows(predict(load_model(spark, path), ratings), expected, tolerance=1e-5)
+    assert_same_rows(save_model(tables.model(), path).rows(), tables.model().rows())
+
+
 def test_saving_a_model_never_destroys_its_source_or_other_data(spark, tmp_path, awkward_dir):
     path, model = str(tmp_path / "model"), Tables(spark, awkward_dir).model()
     with pytest.raises(ValueError, match="saved elsewhere"):
