@@ -92,7 +92,9 @@ def _spread(queries: DataFrame) -> DataFrame:
     """Queries on every core. Spark would size the tasks by bytes, but the cost is in scoring."""
     if "seen" not in queries.columns:
         queries = queries.withColumn("seen", F.lit(None).cast("array<bigint>"))
-    return queries.repartition(task_count(queries.sparkSession), F.xxhash64(*_carried(queries)))
+    spark = queries.sparkSession
+    tasks = spark.sparkContext.defaultParallelism if is_small(queries) else task_count(spark)
+    return queries.repartition(tasks, F.xxhash64(*_carried(queries)))
 
 
 def _with_set_size(queries: DataFrame) -> DataFrame:

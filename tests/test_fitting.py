@@ -121,6 +121,15 @@ def test_each_point_of_the_curve_describes_that_iteration(tables):
         assert point[1:] == pytest.approx((*counts, *errors), rel=1e-5)
 
 
+def test_a_fit_survives_losing_everything_that_executors_cached(spark, awkward_dir):
+    ratings, settings = Tables(spark, awkward_dir).ratings(), AlsSettings(rank=3, max_iter=2)
+    disturbed = alternate(ratings, settings)
+    next(disturbed)
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_same_rows(last_of(disturbed).rows(), last_of(alternate(ratings, settings)).rows())
+
+
 def test_folds_partition_the_rows_and_keep_repeats_together(spark, awkward_dir):
     ratings = Tables(spark, awkward_dir).ratings()
     folds = [tuple(map(triples_of, fold)) for fold in split_into_folds(ratings, 3, seed=42)]
