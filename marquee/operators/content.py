@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marquee.functions.sets import as_set, jaccard, or_empty, shared_count
 from marquee.functions.text import normal_tag, title_words
 from marquee.operators.joins import lookup
+from marquee.operators.profiling import user_segments
 from marquee.operators.ranking import top_n
 from marquee.operators.search import audience_by_jaccard, best_by_jaccard
 from marquee.operators.tastes import (
@@ -37,12 +38,18 @@ def cold_user_lists(tastes: DataFrame, catalog: DataFrame, settings: ListSetting
     return best_by_jaccard(queries, catalog, settings.length)
 
 
+def _match_cold_users(ratings: DataFrame, catalog: DataFrame, settings: ListSettings) -> DataFrame:
+    # Cold users hold few of the ratings, and counting is much cheaper than building profiles.
+    cold = user_segments(ratings, settings.cold_threshold).where("is_cold").select("user_id")
+    theirs = lookup(ratings.select("user_id", "movie_id"), cold, "user_id", "left_semi")
+    return cold_user_lists(user_tastes(theirs, catalog), catalog, settings)
+
+
 def recommend_content(
     ratings: DataFrame, movies: DataFrame, settings: ListSettings = ListSettings()
 ) -> DataFrame:
     """Lists for cold users by the genres of the movies they rated."""
-    catalog = genre_catalog(movies)
-    return cold_user_lists(user_tastes(ratings, catalog), catalog, settings)
+    return _match_cold_users(ratings, genre_catalog(movies), settings)
 
 
 def recommend_by_title_words(
@@ -50,8 +57,7 @@ def recommend_by_title_words(
 ) -> DataFrame:
     """Lists for cold users by the words of the titles they rated, which finds sequels."""
     catalog = movies.select("movie_id", title_words(F.col("title")).alias("tokens"))
-    lists = cold_user_lists(user_tastes(ratings, catalog), catalog, settings)
-    return lists.where(F.col("score") > 0)
+    return _match_cold_users(ratings, catalog, settings).where(F.col("score") > 0)
 
 
 def recommend_from_questionnaire(

@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -149,25 +149,29 @@ def _meet(
     if shards == 1:
         whole = queries.sparkSession.sparkContext.broadcast(catalog.toArrow())
         return queries.mapInArrow(lambda batches: kernel(batches, whole.value), schema)
+    return _meet_in_shards(materialize(queries), catalog, shards, kernel, schema)
 
-    queries = materialize(queries)
-    blocks = max(1, math.ceil(queries.count() / QUERIES_PER_BLOCK))
-    by_key = [(name, "ascending") for name in _carried(queries)]
+
+def _meet_in_shards(
+    queries: DataFrame, catalog: DataFrame, shards: int, kernel: _Kernel, schema: StructType
+) -> DataFrame:
+    keys, least_blocks = _carried(queries), task_count(queries.sparkSession) / shards
+    blocks = math.ceil(max(queries.count() / QUERIES_PER_BLOCK, least_blocks))
     arrow_schema = to_arrow_schema(schema)
 
     def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
-        found = kernel(block.sort_by(by_key).to_batches(), shard)
+        found = kernel(block.sort_by([(key, "ascending") for key in keys]).to_batches(), shard)
         return pa.Table.from_batches([batch.cast(arrow_schema) for batch in found], arrow_schema)
 
-    def placed(rows: DataFrame, keys: list[str], own: str, n_own: int, other: str, n_other: int):
-        return (
-            rows.withColumn(own, F.pmod(F.hash(*keys), F.lit(n_own)))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-            .groupBy("_block", "_shard")
-        )
+    def sent_to(rows: DataFrame, first: Column, count: int, stride: int) -> GroupedData:
+        tasks = F.sequence(first, first + (count - 1) * stride, F.lit(stride))
+        copies = rows.withColumn("_task", F.explode(tasks))
+        return copies.repartitionById(blocks * shards, "_task").groupBy("_task")
 
+    # Task number block * shards + shard gets that block of queries and that shard of the catalog.
+    block, shard = F.pmod(F.hash(*keys), F.lit(blocks)), F.pmod(F.hash("movie_id"), F.lit(shards))
     return (
-        placed(queries, _carried(queries), "_block", blocks, "_shard", shards)
-        .cogroup(placed(catalog, ["movie_id"], "_shard", shards, "_block", blocks))
+        sent_to(queries, block * shards, count=shards, stride=1)
+        .cogroup(sent_to(catalog, shard, count=blocks, stride=shards))
         .applyInArrow(search_shard, schema)
     )
