@@ -6,6 +6,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.settings import AlsSettings
+
 OTHER_SIDE = {"user": "movie", "movie": "user"}
 
 
@@ -13,11 +15,13 @@ OTHER_SIDE = {"user": "movie", "movie": "user"}
 class FactorModel:
     """`users` is (user_id, features) and `movies` is (movie_id, features).
 
-    Both may carry further columns, such as the number of ratings behind each vector.
+    Both may carry further columns, such as the number of ratings behind each vector. `settings`
+    are those of the fit, where they are known.
     """
 
     users: DataFrame
     movies: DataFrame
+    settings: AlsSettings | None = None
 
     @classmethod
     def from_rows(cls, rows: DataFrame) -> "FactorModel":
@@ -32,9 +36,15 @@ class FactorModel:
     @cached_property
     def rank(self) -> int:
         """The length of every vector. A model without any counts as rank 1."""
+        if self.settings:
+            return self.settings.rank
         first = self.movies.select("features").first() or self.users.select("features").first()
         return len(first.features) if first else 1
 
+    def update_settings(self) -> AlsSettings:
+        """What to solve further vectors with: the model's own settings, or else the defaults."""
+        return self.settings or AlsSettings(self.rank)
+
     def rows(self) -> DataFrame:
         """Both sides in one table that starts with (side, id)."""
 
@@ -46,6 +56,5 @@ class FactorModel:
 
     def bare(self) -> "FactorModel":
         """The model with nothing but ids and vectors."""
-        return FactorModel(
-            self.users.select("user_id", "features"), self.movies.select("movie_id", "features")
-        )
+        users = self.users.select("user_id", "features")
+        return FactorModel(users, self.movies.select("movie_id", "features"), self.settings)

@@ -1,36 +1,52 @@
-"""Saved models: one Parquet table with a folder for each side, written by a single job."""
+"""Saved models: one Parquet table with a folder for each side, written by a single job.
+
+Every row also holds the settings of the fit. That costs nothing in Parquet, and means that vectors
+and settings cannot be separated by a write that stops half way.
+"""
+
+from dataclasses import asdict, replace
 
 from pyspark.ml.recommendation import ALSModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.model import FactorModel
+from marquee.settings import AlsSettings
 from marquee.sources import storage
 
-MODEL_SCHEMA = "side string, id bigint, features array<float>"
+_SETTINGS_TYPE = "struct<rank: int, reg_param: double, max_iter: int, seed: bigint>"
+MODEL_SCHEMA = f"side string, id bigint, features array<float>, settings {_SETTINGS_TYPE}"
 
 # What a model's folder holds: in this layout, or in MLlib's.
 _MODEL_PARTS = "{side=user,side=movie,userFactors,itemFactors,metadata}"
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail if a path holds anything but a saved model."""
+    if storage.find(spark, path, "[^_.]*") != storage.find(spark, path, _MODEL_PARTS):
+        raise FileExistsError(f"{path} holds something other than a saved model")
+
+
 def save_model(model: FactorModel, path: str) -> FactorModel:
-    """Write a model over any earlier one and return the stored copy.
+    """Write a model and its settings over any earlier one, and return the stored copy.
 
     Refuses a folder that holds anything but a model, or that the model is being read from.
     """
     spark, rows = model.users.sparkSession, model.bare().rows()
     if storage.exists(spark, path):
-        if storage.find(spark, path, "[^_.]*") != storage.find(spark, path, _MODEL_PARTS):
-            raise FileExistsError(f"{path} holds something other than a saved model")
+        require_replaceable(spark, path)
         if set(rows.inputFiles()) & set(load_model(spark, path).rows().inputFiles()):
             raise ValueError(f"The model is read from {path}, so it must be saved elsewhere")
-    writer = rows.write.option("partitionOverwriteMode", "static")
-    writer.partitionBy("side").parquet(path, mode="overwrite")
-    return load_model(spark, path)
+    settings = F.lit(None)
+    if model.settings:
+        settings = F.struct(*map(F.lit, asdict(model.settings).values()))
+    writer = rows.withColumn("settings", settings.cast(_SETTINGS_TYPE)).write.partitionBy("side")
+    writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+    return _as_model(_read(spark, path), model.settings)
 
 
 def load_model(spark: SparkSession, path: str) -> FactorModel:
-    """A model that was written by `save_model`, or by MLlib's ALSModel."""
+    """A model that was written by `save_model`, or by MLlib's ALSModel, which saves no settings."""
     if not storage.exists(spark, path):
         raise FileNotFoundError(f"No saved model at {path}")
     if storage.exists(spark, f"{path}/userFactors"):
@@ -39,4 +55,15 @@ def load_model(spark: SparkSession, path: str) -> FactorModel:
             fitted.userFactors.select(key.alias("user_id"), "features"),
             fitted.itemFactors.select(key.alias("movie_id"), "features"),
         )
-    return FactorModel.from_rows(spark.read.schema(MODEL_SCHEMA).parquet(storage.escape_glob(path)))
+    rows = _read(spark, path)
+    first = rows.select("settings").first()
+    settings = first and first.settings and AlsSettings(**first.settings.asDict())
+    return _as_model(rows, settings)
+
+
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(MODEL_SCHEMA).parquet(storage.escape_glob(path))
+
+
+def _as_model(rows: DataFrame, settings: AlsSettings | None) -> FactorModel:
+    return replace(FactorModel.from_rows(rows.drop("settings")), settings=settings)

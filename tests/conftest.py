@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from marquee.operators import als, alternation, joins, ranking, search
+from marquee.operators import alternation, joins, ranking, search
 from marquee.sources import staging, versioned
 from tests.awkward_data import awkward_tables, write_table
 
@@ -78,7 +78,6 @@ def as_if_huge(spark, monkeypatch):
     monkeypatch.setattr(alternation, "ROWS_PER_BLOCK", 100)
     monkeypatch.setattr(alternation, "BROADCAST_VECTOR_BYTES", 0)
     monkeypatch.setattr(alternation, "MIN_ROWS_PER_TASK", 500)
-    monkeypatch.setattr(als, "MLLIB_MAX_ID_ROWS", 40)
     monkeypatch.setattr(staging, "LINES_PER_PART", 30)
     monkeypatch.setattr(versioned, "COMPACT_AFTER", 2)
     settings = {

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.model import FactorModel
-from marquee.operators import als, alternation
+from marquee.operators import alternation
 from marquee.operators.als import fit_als
 from marquee.operators.alternation import alternate, last_of
 from marquee.operators.splitting import split_at_random, split_by_time, split_into_folds
@@ -60,9 +60,7 @@ def _assert_solutions(actual, expected: dict) -> None:
         assert features == pytest.approx(expected[key][2], abs=1e-5)
 
 
-@pytest.mark.parametrize("hot_id_limit", [als.MLLIB_MAX_ID_ROWS, 100], ids=["mllib", "hot ids"])
-def test_a_fit_converges_and_beats_the_mean(spark, sample_dir, monkeypatch, hot_id_limit):
-    monkeypatch.setattr(als, "MLLIB_MAX_ID_ROWS", hot_id_limit)
+def test_a_fit_converges_and_beats_the_mean(spark, sample_dir):
     train, test = map(triples_of, split_at_random(Tables(spark, sample_dir).ratings()))
     fitted = modelling.fit_als_factors(spark, sample_dir)
     users, movies = _sides(fitted)
@@ -84,6 +82,13 @@ def test_a_fit_depends_on_neither_test_rows_nor_partitioning(tables):
     assert_same_rows(first.rows(), second.rows(), tolerance=1e-4)
 
 
+def test_the_size_limits_do_not_change_the_vectors(spark, awkward_dir, request):
+    ratings, settings = Tables(spark, awkward_dir).ratings(), AlsSettings(rank=4, max_iter=3)
+    as_if_small = fit_als(ratings, settings)
+    request.getfixturevalue("as_if_huge")
+    assert_same_rows(fit_als(ratings, settings).rows(), as_if_small.rows(), tolerance=1e-4)
+
+
 def test_holdout_predictions_cover_exactly_the_scorable_rows(spark, sample_dir):
     train, test = map(triples_of, split_at_random(Tables(spark, sample_dir).ratings()))
     predicted = rows_of(modelling.holdout_predictions(spark, sample_dir))
@@ -147,7 +152,7 @@ def test_cross_validation_equals_fitting_each_setting_alone(spark, awkward_dir,
     for settings in grid:
         errors = []
         for kept, held in split_into_folds(ratings, 2, settings.seed):
-            model = last_of(alternate(kept, settings))
+            model = fit_als(kept, settings)
             errors.append(rmse(triples_of(held), vectors_of(model.users), vectors_of(model.movies)))
         assert result.mean_rmse[settings] == pytest.approx(np.mean(errors), rel=1e-4)
     assert result.n_train == ratings.count()
