@@ -108,8 +108,7 @@ def _token_bytes() -> Column:
 
 
 def _count_shards(catalog: DataFrame, row_bytes: Column) -> int:
-    if is_small(catalog):
-        return 1
+    """Goes by the rows themselves, as a small file may be very large in memory."""
     n_bytes = catalog.agg(F.sum(row_bytes + 32)).first()[0]
     return math.ceil((n_bytes or 1) / CATALOG_BYTES)
 

@@ -7,6 +7,8 @@ executor costs a task retry and nothing more.
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +65,8 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="marquee-")
+        file_system, location = _locate(spark, folder)
+        file_system.deleteOnExit(location)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -71,12 +75,14 @@ def shared_folder(spark: SparkSession) -> str:
 class Scratch:
     """A new, uniquely named folder, which is removed on request or when the application ends.
 
-    In a `with` block it takes everything that is materialized, and is removed at the block's end.
+    In a `with` block it takes everything that is materialized and every other scratch folder that
+    is made, and is removed at the block's end.
     """
 
     def __init__(self, spark: SparkSession, parent: str | None = None):
-        self._spark = spark
-        self.path = f"{parent or shared_folder(spark)}/_scratch-{uuid.uuid4().hex}"
+        self._spark, enclosing = spark, _current_scratch.get()
+        parent = parent or (enclosing.path if enclosing else shared_folder(spark))
+        self.path = f"{parent}/_scratch-{uuid.uuid4().hex}"
         self._file_system, self._location = _locate(spark, self.path)
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
@@ -89,6 +95,15 @@ class Scratch:
         _current_scratch.reset(self._token)
         self.discard()
 
+    @contextmanager
+    def collecting(self) -> Iterator["Scratch"]:
+        """A `with` block after which the folder stays until it is discarded."""
+        token = _current_scratch.set(self)
+        try:
+            yield self
+        finally:
+            _current_scratch.reset(token)
+
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute rows once and return them as a table without lineage and of known size."""
         path = f"{self.path}/{uuid.uuid4().hex}"
