@@ -43,20 +43,19 @@ class VectorIndex:
     """Scores by dot product with the `features` column.
 
     Movies are scanned from the longest vector down. By the Cauchy-Schwarz inequality a user is done
-    once |user| * |movie| falls below their k-th best score. A `quality` under 1 stops that much
-    sooner; each returned score is then at least that fraction of the true score of its rank.
+    once |user| * |movie| falls below their k-th best score.
 
     The scan is in single precision and only draws up a shortlist, with a margin for its error.
     """
 
-    def __init__(self, catalog: pa.Table, quality: float = 1.0):
+    def __init__(self, catalog: pa.Table):
         vectors = to_matrix(catalog["features"])
         norms = np.linalg.norm(vectors, axis=1)
         self.factors = np.ascontiguousarray(vectors.T)
         self.by_norm = np.argsort(-norms, kind="stable")
         self.scale = norms.max() or 1.0
         self.scaled = (vectors[self.by_norm] / self.scale).astype(np.float32)
-        self.reach = quality * norms[self.by_norm] / self.scale
+        self.reach = norms[self.by_norm] / self.scale
         self.margin = (len(self.factors) + 4) * np.finfo(np.float32).eps
 
     def best(self, queries: pa.RecordBatch, k: int) -> tuple[np.ndarray, np.ndarray]:

@@ -29,18 +29,12 @@ def predict(model: FactorModel, pairs: DataFrame, keep_unknown: bool = False) ->
     return joined.select(*pairs.columns, prediction.alias("prediction"))
 
 
-def candidates(
-    model: FactorModel, length: int, users: DataFrame | None = None, quality: float = 1.0
-) -> DataFrame:
-    """The best-predicted movies, rated ones included, of all modelled users or just of `users`.
-
-    A `quality` under 1 skips more of the catalog. Every score is then still a true prediction, and
-    at least that fraction of the score that the exact search has at the same rank.
-    """
+def candidates(model: FactorModel, length: int, users: DataFrame | None = None) -> DataFrame:
+    """The best-predicted movies, rated ones included, of all modelled users or just of `users`."""
     vectors = model.bare().users
     if users is not None:
         vectors = vectors.join(users.select("user_id").distinct(), "user_id", "left_semi")
-    return best_by_dot_product(vectors, model.movies, length, quality=quality)
+    return best_by_dot_product(vectors, model.movies, length)
 
 
 def unseen_candidates(

@@ -35,22 +35,17 @@ _QUERY_INPUTS = ("features", "tokens", "n_tokens", "signature", "seen")
 
 
 def best_by_dot_product(
-    queries: DataFrame,
-    catalog: DataFrame,
-    length: int,
-    pool: int | None = None,
-    quality: float = 1.0,
+    queries: DataFrame, catalog: DataFrame, length: int, pool: int | None = None
 ) -> DataFrame:
     """Each query's best movies by the dot product of their `features`.
 
     Returns the query's own columns, which must identify it, then rank, movie_id and score. With a
     `pool`, only the query's `pool` best movies are considered, seen ones included, and `pool_rank`
-    gives the place among them. A `quality` under 1 allows scores that much below the true best.
+    gives the place among them.
     """
     catalog = catalog.select("movie_id", "features")
     shards = _count_shards(catalog, 8 * F.size("features"))
-    make_index = partial(VectorIndex, quality=quality)
-    return _best_movies(_spread(queries), catalog, shards, make_index, length, pool)
+    return _best_movies(_spread(queries), catalog, shards, VectorIndex, length, pool)
 
 
 def best_by_jaccard(queries: DataFrame, catalog: DataFrame, length: int) -> DataFrame:

@@ -1,11 +1,12 @@
 """Lists and their measures on an example small enough to work out by hand."""
 
+import numpy as np
 import pytest
 from pyspark.ml.evaluation import RankingEvaluator, RegressionEvaluator
 from pyspark.sql import functions as F
 
 from marquee.model import FactorModel
-from marquee.operators import accuracy
+from marquee.operators import accuracy, search
 from marquee.operators.blending import build_lists
 from marquee.operators.collaborative import candidates, predict, recommend_als, unseen_candidates
 from marquee.operators.content import recommend_content
@@ -15,6 +16,7 @@ from marquee.operators.popularity import recommend_popular
 from marquee.queries import modelling
 from marquee.settings import AlsSettings, ListSettings
 from marquee.sources.tables import SCHEMAS, Tables
+from tests.awkward_data import write_table
 from tests.support import frame, movies_by_user, rows_of
 
 GENRES = {
@@ -159,3 +161,16 @@ def test_approximate_candidates_are_nearly_the_best(spark, medium_dir):
     assert near.shape == best.shape
     assert near.ge(best[10], axis=0).mean(axis=None) >= 0.9
     assert (near >= 0.9 * best).all(axis=None)
+
+
+def test_approximate_candidates_hold_recall_on_unit_vectors_with_and_without_shards(
+    spark, tmp_path, monkeypatch
+):
+    vectors = np.random.default_rng(0).random((3050, 10), np.float32)
+    users, movies = np.split(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), [50])
+    write_table(tmp_path, "user_factors", list(enumerate(users.tolist())))
+    write_table(tmp_path, "movie_factors", list(enumerate(movies.tolist())))
+    true_best = dict(enumerate(np.argsort(-users.astype(float) @ movies.T)[:, :10].tolist()))
+    for catalog_bytes in (search.CATALOG_BYTES, 100_000):
+        monkeypatch.setattr(search, "CATALOG_BYTES", catalog_bytes)
+        assert movies_by_user(modelling.approx_top_candidates(spark, str(tmp_path))) == true_best
