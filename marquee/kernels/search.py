@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 
 from marquee.kernels.arrays import locate, to_matrix
 
+POOL_FIELDS = ["movie_id", "score", "similarity"]
+
 # How many scores a task works on at a time; few enough to stay in the processor's cache.
 _TILE_CELLS = 1 << 17
 # How many movie vectors are scored before users are checked again for an early stop.
@@ -94,6 +96,28 @@ class VectorIndex:
         return movies[kept], scores[kept]
 
 
+class HybridIndex(VectorIndex):
+    """Finds movies by dot product, and also knows the `tokens` of those that have any."""
+
+    def __init__(self, catalog: pa.Table):
+        super().__init__(catalog)
+        self.vocabulary = pc.unique(pc.list_flatten(catalog["tokens"]))
+        movies, tokens = locate(catalog["tokens"], self.vocabulary)
+        offsets = np.searchsorted(movies, np.arange(len(catalog) + 1))
+        self.tokens = pa.ListArray.from_arrays(offsets, tokens)
+        self.is_unknown = np.asarray(catalog["tokens"].is_null())
+
+    def similarities(self, queries: pa.RecordBatch, rows: np.ndarray, movies: np.ndarray):
+        """The Jaccard similarity of some pairs of a query and a movie; null without tokens."""
+        tokens = self.tokens.take(movies)
+        pairs, stride = np.asarray(pc.list_parent_indices(tokens)), len(self.vocabulary)
+        owners, owned = locate(queries["tokens"], self.vocabulary)
+        is_shared = np.isin(rows[pairs] * stride + tokens.values, owners * stride + owned)
+        shared = np.bincount(pairs, is_shared, len(rows))
+        either = np.asarray(queries["n_tokens"])[rows] + np.diff(tokens.offsets) - shared
+        return pa.array(shared / np.maximum(either, 1), mask=self.is_unknown[movies])
+
+
 class SetIndex:
     """Scores by Jaccard similarity with the `tokens` column, through an inverted index.
 
@@ -142,15 +166,10 @@ def _longest(lists: pa.Array) -> int:
     return pc.max(pc.list_value_length(lists)).as_py() or 0
 
 
-def movies_per_query(
-    batches: Iterable[pa.RecordBatch],
-    catalog: pa.Table,
-    make_index,
-    carried: list[str],
-    length: int,
-    pool: int | None,
-) -> Iterator[pa.RecordBatch]:
-    """Each query's best movies outside its `seen` list, drawn from its `pool` best if given."""
+def _winners(
+    batches: Iterable[pa.RecordBatch], catalog: pa.Table, make_index, length: int, pool: int | None
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, dict]]:
+    """Tiles of queries, each with the query of every winner and the winners' columns."""
     if not len(catalog):
         return
     catalog = catalog.sort_by("movie_id")
@@ -167,15 +186,38 @@ def movies_per_query(
             unseen = ~np.isin(cells, seen_rows * len(ids) + seen_positions)
             ranks = unseen.cumsum(axis=1, dtype=np.int32)
             rows, columns = np.nonzero(unseen & (ranks <= length))
-            yield pa.record_batch(
-                {
-                    **{name: tile[name].take(rows) for name in carried},
-                    "rank": ranks[rows, columns],
-                    "movie_id": ids.take(positions[rows, columns]),
-                    "score": scores[rows, columns],
-                    "pool_rank": (columns + 1).astype(np.int32),
-                }
-            )
+            found = {
+                "rank": ranks[rows, columns],
+                "movie_id": ids.take(positions[rows, columns]),
+                "score": scores[rows, columns],
+                "pool_rank": (columns + 1).astype(np.int32),
+            }
+            if isinstance(index, HybridIndex):
+                found["similarity"] = index.similarities(tile, rows, positions[rows, columns])
+            yield tile, rows, found
+
+
+def movies_per_query(
+    batches: Iterable[pa.RecordBatch],
+    catalog: pa.Table,
+    make_index,
+    carried: list[str],
+    length: int,
+    pool: int | None,
+) -> Iterator[pa.RecordBatch]:
+    """Each query's best movies outside its `seen` list, drawn from its `pool` best if given."""
+    for tile, rows, found in _winners(batches, catalog, make_index, length, pool):
+        yield pa.record_batch({name: tile[name].take(rows) for name in carried} | found)
+
+
+def pool_per_query(
+    batches: Iterable[pa.RecordBatch], catalog: pa.Table, carried: list[str], size: int
+) -> Iterator[pa.RecordBatch]:
+    """The unseen among each query's `size` best movies, as one list of POOL_FIELDS."""
+    for tile, rows, found in _winners(batches, catalog, HybridIndex, size, size):
+        entries = pa.record_batch(found).select(POOL_FIELDS).to_struct_array()
+        offsets = np.searchsorted(rows, np.arange(len(tile) + 1))
+        yield tile.select(carried).append_column("pool", pa.ListArray.from_arrays(offsets, entries))
 
 
 def users_per_movie(

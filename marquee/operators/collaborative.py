@@ -16,7 +16,7 @@ def with_vectors(model: FactorModel, pairs: DataFrame, how: str = "inner") -> Da
     """Join `user_vector` and `movie_vector` to rows with a user_id and a movie_id."""
     users = model.users.select("user_id", F.col("features").alias("user_vector"))
     movies = model.movies.select("movie_id", F.col("features").alias("movie_vector"))
-    return lookup(lookup(pairs, users, "user_id", how), movies, "movie_id", how)
+    return lookup(lookup(pairs, users, "user_id", how), movies, "movie_id", how, probe=pairs)
 
 
 def predict(model: FactorModel, pairs: DataFrame, keep_unknown: bool = False) -> DataFrame:

@@ -1,13 +1,14 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 from datetime import timedelta
+from functools import lru_cache
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.sources.storage import materialize
-
 # A table that Spark sizes at no more than this is broadcast.
 BROADCAST_BYTES = 10 << 20
 # A key with more rows than this is split into pieces of about this many rows.
@@ -26,23 +27,31 @@ def is_small(table: DataFrame) -> bool:
 
 
 def lookup(
-    facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Join skewed facts to a table that has few rows per key.
 
     A small table is broadcast. Otherwise the facts are probed for hot keys, whose rows are spread
     over several tasks that each get a copy of the key's table rows. The probe only steers the
     layout; every row is joined. `how` is inner, left, left_semi or left_anti.
+
+    A plan is probed once per key, and the answer is remembered. `probe` may name simpler rows that
+    have the same hot keys as the facts.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(table):
         return facts.join(F.broadcast(table), keys, how)
     if is_small(facts):
         return facts.join(table, keys, how)
-    # Both sides must agree on the hot keys, so the probe is stored rather than run twice.
-    hot = materialize(_hot_keys(facts, keys))
-    if hot.isEmpty():
+    probed = (facts if probe is None else probe).select(*keys)
+    hot_keys = _hot_keys(_Probe(probed.semanticHash(), PROBE_FRACTION, ROWS_PER_PIECE, probed))
+    if not len(hot_keys):
         return facts.join(table, keys, how)
+    hot = facts.sparkSession.createDataFrame(hot_keys)
 
     def with_pieces(rows: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_key_hash"), "left")
@@ -60,16 +69,27 @@ def lookup(
     return spread.join(copied, [*keys, "_piece"], how).drop("_piece")
 
 
-def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
-    pieces = F.ceil(F.count("*") / (PROBE_FRACTION * ROWS_PER_PIECE))
+@dataclass(frozen=True)
+class _Probe:
+    """A search for hot keys. Two are the same if their plans are, whatever objects hold those."""
+
+    plan_hash: int
+    fraction: float
+    rows_per_piece: int
+    keys: DataFrame = field(compare=False)
+
+
+@lru_cache(maxsize=64)
+def _hot_keys(probe: _Probe) -> pa.Table:
+    pieces = F.ceil(F.count("*") / (probe.fraction * probe.rows_per_piece))
     return (
-        facts.select(*keys)
-        .sample(PROBE_FRACTION, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("_key_hash"))
+        probe.keys.sample(probe.fraction, seed=0)
+        .groupBy(F.xxhash64(*probe.keys.columns).alias("_key_hash"))
         .agg(F.least(pieces, F.lit(_MAX_PIECES)).cast("int").alias("_pieces"))
         .where(F.col("_pieces") > 1)
         .orderBy(F.desc("_pieces"))
         .limit(_HOT_KEYS)
+        .toArrow()
     )
 
 

@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from marquee.kernels.search import SetIndex, VectorIndex, movies_per_query, users_per_movie
+from marquee.kernels.search import (
+    POOL_FIELDS,
+    HybridIndex,
+    SetIndex,
+    VectorIndex,
+    movies_per_query,
+    pool_per_query,
+    users_per_movie,
+)
 from marquee.operators.joins import is_small
 from marquee.operators.ranking import top_n
 from marquee.session import task_count
@@ -48,6 +56,24 @@ def best_by_dot_product(
     return _best_movies(_spread(queries), catalog, shards, VectorIndex, length, pool)
 
 
+def pools_by_dot_product(queries: DataFrame, catalog: DataFrame, size: int) -> DataFrame:
+    """The unseen among each query's `size` best movies by dot product, in one row per query.
+
+    Returns the query's own columns and `pool`, an array of (movie_id, score, similarity). The last
+    is the Jaccard similarity of both sides' `tokens`, or null where the movie's are null.
+    """
+    catalog = catalog.select("movie_id", "features", "tokens")
+    shards = _count_shards(catalog, 8 * F.size("features") + F.zeroifnull(_token_bytes()))
+    queries = _with_set_size(_spread(queries))
+    carried = _carried(queries)
+    if shards > 1:
+        entries = _best_movies(queries, catalog, shards, HybridIndex, size, size)
+        return entries.groupBy(carried).agg(F.collect_list(F.struct(POOL_FIELDS)).alias("pool"))
+    pool = "pool array<struct<movie_id: bigint, score: double, similarity: double>>"
+    kernel = partial(pool_per_query, carried=carried, size=size)
+    return _meet(queries, catalog, 1, kernel, _result_schema(queries, pool))
+
+
 def best_by_jaccard(queries: DataFrame, catalog: DataFrame, length: int) -> DataFrame:
     """Each query's best movies by the Jaccard similarity of their `tokens`, zero included.
 
@@ -83,6 +109,10 @@ def _carried(queries: DataFrame) -> list[str]:
     return [name for name in queries.columns if name not in _QUERY_INPUTS]
 
 
+def _result_schema(queries: DataFrame, found: str) -> StructType:
+    return StructType([*queries.select(_carried(queries)).schema, *StructType.fromDDL(found)])
+
+
 def _spread(queries: DataFrame) -> DataFrame:
     """Queries on every core. Spark would size the tasks by bytes, but the cost is in scoring."""
     if "seen" not in queries.columns:
@@ -112,9 +142,11 @@ def _best_movies(
     queries: DataFrame, catalog: DataFrame, shards: int, make_index, length: int, pool: int | None
 ) -> DataFrame:
     carried = _carried(queries)
-    found = StructType.fromDDL("rank int, movie_id bigint, score double, pool_rank int")
-    schema = StructType(queries.select(*carried).schema.fields + found.fields)
-    columns = schema.names if pool else schema.names[:-1]
+    found = "rank int, movie_id bigint, score double, pool_rank int"
+    if make_index is HybridIndex:
+        found += ", similarity double"
+    schema = _result_schema(queries, found)
+    columns = [name for name in schema.names if pool or name != "pool_rank"]
     kernel = partial(movies_per_query, make_index=make_index, carried=carried, pool=pool)
     if shards == 1:
         return _meet(queries, catalog, 1, partial(kernel, length=length), schema).select(columns)
