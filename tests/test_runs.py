@@ -16,9 +16,11 @@ from marquee.operators.merging import current_movies
 from marquee.operators.popularity import mean_ratings
 from marquee.operators.profiling import user_segments
 from marquee.operators.splitting import split_at_random
+from marquee.plans import training
 from marquee.plans.training import Evaluation, train_and_publish
 from marquee.queries import loading, recommending_sql, runs, runs_sql
 from marquee.settings import AlsSettings, ListSettings
+from marquee.sources import storage
 from marquee.sources.models import load_model
 from marquee.sources.published import Publication
 from marquee.sources.tables import SCHEMAS, Tables
@@ -119,7 +121,37 @@ def test_a_tuned_run_saves_a_model_with_the_best_setting(spark, sample_dir, tmp_
     grid = [AlsSettings(2, 50.0, 2), AlsSettings(3, 0.1, 4)]
     run = train_and_publish(tables.ratings(), tables.movies(), str(tmp_path), grid=grid)
     assert run.tuning.best == grid[1]
-    assert len(load_model(spark, f"{tmp_path}/als_model").users.first().features) == 3
+    saved = load_model(spark, f"{tmp_path}/als_model")
+    assert len(saved.users.first().features) == 3 and saved.settings == grid[1]
+
+
+def test_a_failed_run_leaves_the_earlier_outputs_as_they_were(awkward_dir, tmp_path, monkeypatch):
+    def files() -> dict[Path, bytes]:
+        return {path: path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()}
+
+    def fail(*_):
+        raise ArithmeticError("simulated failure")
+
+    train = ["train", "--data", awkward_dir, "--output", tmp_path, *QUICK_FIT]
+    assert _command(*train) == 0
+    before = files()
+    with monkeypatch.context() as patch:
+        patch.setattr(training, "evaluate", fail)
+        assert _command(*train) == 1
+    assert files() == before
+
+    (stray := tmp_path / "als_model/notes.txt").touch()
+    assert _command(*train) == 1
+    assert files() == before | {stray: b""}
+
+
+def test_a_run_keeps_none_of_its_intermediate_tables(spark, awkward_dir, tmp_path):
+    tables = Tables(spark, awkward_dir)
+    with storage.Scratch(spark, f"{tmp_path}/scratch"):
+        inputs = tables.ratings(), tables.movies(), f"{tmp_path}/output", AlsSettings(3, max_iter=2)
+        entries = train_and_publish(*inputs).lists.entries
+        left = {path.name for path in tmp_path.glob("scratch/**/part-*")}
+        assert left == {Path(path).name for path in entries.inputFiles()}
 
 
 def test_delivered_files_become_titled_lists(spark, sample_dir):
