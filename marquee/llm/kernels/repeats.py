@@ -60,6 +60,14 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def hash_seeds(data: np.ndarray, anchors: np.ndarray, length: int, salts: np.ndarray) -> np.ndarray:
+    """The salted FNV-1a hash of the seed at each anchor."""
+    hashes = salts.astype(np.int64) << 8
+    for offset in range(seed_length(length)):
+        hashes = (hashes ^ data[anchors + offset]) * 0x100000001B3
+    return hashes
+
+
 def substrings(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
     bounds = bounds_of(sizes)
     return cut_bytes(data[np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])], bounds)

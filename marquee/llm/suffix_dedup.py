@@ -23,7 +23,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from marquee.llm.frames import id_of, store, with_fields, with_results
 from marquee.llm.groups import with_block_count
 from marquee.llm.kernels.batches import regroup, run_starts, text_bytes
-from marquee.llm.kernels.repeats import PLACE, find_passages, judge_windows, merge_spans, substrings
+from marquee.llm.kernels.repeats import (
+    PLACE,
+    find_passages,
+    hash_seeds,
+    judge_windows,
+    merge_spans,
+    substrings,
+)
 from marquee.session import task_count
 
 # An anchor with more occurrences than this is spread over buckets of about this size.
@@ -94,7 +101,10 @@ def remove_repeats(
 
 
 def _shared_anchors(texts: DataFrame, length: int) -> DataFrame:
-    """For each document, as `marks`, its passages whose anchor occurs more than once anywhere."""
+    """For each document, as `marks`, its passages whose anchor occurs more than once anywhere.
+
+    A mark's `piece` is 0, or else says in which of its anchor's several buckets it belongs.
+    """
     anchors = texts.sortWithinPartitions("doc", "text").mapInArrow(
         partial(_list_anchors, length), "anchor bigint, copy int, doc bigint, place bigint"
     )
@@ -107,11 +117,8 @@ def _shared_anchors(texts: DataFrame, length: int) -> DataFrame:
     )
     # Neighbours stay together, so that a long periodic stretch yields few spans.
     region = F.xxhash64("doc", F.floor(F.shiftright("place", 32) / BUCKET_ROWS))
-    mark = F.struct(
-        "place",
-        F.xxhash64("anchor", F.pmod(region, "blocks")).alias("bucket"),
-        (F.col("blocks") > 1).alias("is_split"),
-    )
+    piece = F.when(F.col("blocks") > 1, F.pmod(region, "blocks") + 1).otherwise(0)
+    mark = F.struct("place", piece.alias("piece"))
     spread = with_block_count(shared, ["anchor"], BUCKET_ROWS)
     return spread.repartition("doc").groupBy("doc").agg(F.collect_set(mark).alias("marks"))
 
@@ -137,25 +144,28 @@ def _list_anchors(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 def _cut_passages(
     length: int, text_col: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """The marked passages, each batch's in the order of their buckets so that copies compress."""
     for batch in batches:
         data, bounds = text_bytes(batch["row"].field(text_col).fill_null(""))
-        all_marks = batch["marks"].flatten()
         owners = np.asarray(pc.list_parent_indices(batch["marks"]))
-        places = np.asarray(all_marks.field("place")).view(PLACE)
-        ends = places["start"].astype(np.int64) + places["count"] + length - 1
+        places, pieces = map(np.asarray, batch["marks"].flatten().flatten())
+        places = places.view(PLACE)
+        firsts, sizes = bounds[owners] + places["start"], places["count"] + np.int64(length - 1)
         # A mark can overrun a text only if it was made for another text with the same id.
-        fitting = np.flatnonzero(ends <= np.diff(bounds)[owners])
-        for first in range(0, len(fitting), _PASSAGES_PER_BATCH):
-            part = fitting[first : first + _PASSAGES_PER_BATCH]
-            marks, rows, starts = all_marks.take(part), owners[part], places["start"][part]
+        fitting = np.flatnonzero(firsts + sizes <= bounds[owners + 1])
+        buckets = hash_seeds(data, (firsts + places["lead"])[fitting], length, pieces[fitting])
+        order = np.argsort(buckets, kind="stable")
+        for first in range(0, len(order), _PASSAGES_PER_BATCH):
+            part = order[first : first + _PASSAGES_PER_BATCH]
+            marks = fitting[part]
             yield _findings(
                 batch,
-                rows,
-                bucket=marks.field("bucket"),
-                is_split=marks.field("is_split"),
-                start=starts,
-                lead=places["lead"][part],
-                text=substrings(data, bounds[rows] + starts, ends[part] - starts),
+                owners[marks],
+                bucket=buckets[part],
+                is_split=pieces[marks] > 0,
+                start=places["start"][marks],
+                lead=places["lead"][marks],
+                text=substrings(data, firsts[marks], sizes[marks]),
             )
 
 
@@ -174,7 +184,8 @@ def _judge_passages(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
     """
     carried = []
     for batch in batches:
-        yield batch.filter(batch["text"].is_null())
+        settled = batch.filter(batch["text"].is_null())
+        yield _merged(settled, np.arange(len(settled)), settled["start"], settled["end"])
         if not len(new := batch.filter(batch["text"].is_valid())):
             continue
         passages = pa.concat_batches([*carried, new])
@@ -188,10 +199,15 @@ def _judge_passages(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
 def _spans(passages: pa.RecordBatch, repeated: np.ndarray, length: int) -> pa.RecordBatch:
     rows, edges = np.nonzero(np.diff(repeated, axis=1, prepend=False, append=False))
     edges = edges + np.asarray(passages["start"])[rows]
-    is_first = run_starts(np.asarray(passages["doc"]), np.asarray(passages["text_hash"]))
-    owners = np.flatnonzero(is_first)[np.cumsum(is_first) - 1][rows[0::2]]
-    owners, starts, ends = merge_spans(owners, edges[0::2], edges[1::2] + length - 1)
-    return _findings(passages, owners, start=starts, end=ends)
+    return _merged(passages, rows[0::2], edges[0::2], edges[1::2] + length - 1)
+
+
+def _merged(source: pa.RecordBatch, rows: np.ndarray, starts, ends) -> pa.RecordBatch:
+    """Spans in the documents of some rows, joined where neighbouring rows share a document."""
+    is_first = run_starts(np.asarray(source["doc"]), np.asarray(source["text_hash"]))
+    owners = np.flatnonzero(is_first)[np.cumsum(is_first) - 1][rows]
+    owners, starts, ends = merge_spans(owners, np.asarray(starts), np.asarray(ends))
+    return _findings(source, owners, start=starts, end=ends)
 
 
 def _lone_windows(
