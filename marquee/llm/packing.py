@@ -53,12 +53,11 @@ def pack_documents(
         raise ValueError("max_piece must be between 1 and the capacity")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     _require_independent_words(_load_tokenizer(definition))
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     pool_bytes = POOL_BYTES
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordCache(partial(_encode_words, _load_tokenizer(shared.value)))
-        used = 0
+        words, used = _word_cache(shared.value), 0
         for pool in regroup(batches, "text", pool_bytes):
             encoded = words.encode(pool["text"])
             bounds = np.asarray(encoded.offsets, np.int64)
@@ -114,6 +113,13 @@ def _load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def _word_cache(shared: dict) -> WordCache:
+    """A worker keeps its copy of a broadcast between tasks, so its words are kept there too."""
+    if "words" not in shared:
+        shared["words"] = WordCache(partial(_encode_words, _load_tokenizer(shared["definition"])))
+    return shared["words"]
+
+
 def _encode_words(tokenizer: Tokenizer, words: pa.StringArray) -> pa.ListArray:
     encoded = tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
     offsets = np.searchsorted(encoded.word_ids, np.arange(len(words) + 1))
