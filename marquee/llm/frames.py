@@ -1,6 +1,6 @@
 """Conventions that the corpus operators share for their input and output columns."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,17 +27,25 @@ def is_finite_vector(vector: Column | str) -> Column:
     return F.forall(vector, lambda x: F.abs(x) < float("inf")).eqNullSafe(True)
 
 
-def with_fields(rows: DataFrame, record: Column, within: str | None = None) -> DataFrame:
-    """Add the fields of a struct, computed once per row, in place of columns of the same names.
+def _others(names: Iterable[str], replaced: Iterable[str]) -> list[str]:
+    """The names that are not replaced, quoted so that dots in them mean nothing."""
+    taken = {name.lower() for name in replaced}
+    return ["`" + name.replace("`", "``") + "`" for name in names if name.lower() not in taken]
 
-    An operator that needs working columns keeps the caller's in a struct, where no name can clash.
-    `within` names that struct; then only its fields and the new ones are returned.
-    """
+
+def with_fields(rows: DataFrame, record: Column) -> DataFrame:
+    """Add the fields of a struct, computed once per row, in place of columns of the same names."""
     fields = F.inline(F.array(record))
-    replaced = {name.lower() for name in rows.select(fields).columns}
-    names = rows.schema[within].dataType.names if within else rows.columns
-    quoted = ["`" + name.replace("`", "``") + "`" for name in names if name.lower() not in replaced]
-    return rows.select(*[f"{within}.{name}" if within else name for name in quoted], fields)
+    return rows.select(*_others(rows.columns, rows.select(fields).columns), fields)
+
+
+def unwrap(rows: DataFrame, **results: Column) -> DataFrame:
+    """The fields of the struct `row`, with results in place of those of the same names.
+
+    An operator that needs working columns keeps its caller's in `row`, where no name can clash.
+    """
+    kept = [f"row.{name}" for name in _others(rows.schema["row"].dataType.names, results)]
+    return rows.select(*kept, *[value.alias(name) for name, value in results.items()])
 
 
 def with_results(rows: DataFrame, kernel: Callable, schema: str, *inputs: Column) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.frames import text_of, with_fields, with_results
+from marquee.llm.frames import text_of, unwrap, with_results
 from marquee.llm.kernels.candidates import KINDS, RULES, Candidate, find_candidates
 from marquee.llm.kernels.char_cnn import Weights, score, sigmoid, to_windows, train
 from marquee.llm.sampling import split_examples
@@ -110,8 +110,8 @@ def scan_secrets(docs: DataFrame, model: SecretModel, text_col: str = "text") ->
 
     text = F.col("row").getField(text_col)
     scanned = with_results(docs.select(F.struct("*").alias("row")), scan, _RESULTS, text_of(text))
-    results = F.struct("secrets", "n_candidates", F.coalesce("redacted", text).alias("redacted"))
-    return with_fields(scanned, results, within="row")
+    found = {name: F.col(name) for name in ("secrets", "n_candidates")}
+    return unwrap(scanned, **found, redacted=F.coalesce("redacted", text))
 
 
 def _as_tuples(contexts: pa.StructArray) -> list[tuple[str, str, str]]:

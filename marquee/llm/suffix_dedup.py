@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from marquee.llm.frames import id_of, store, with_fields, with_results
+from marquee.llm.frames import id_of, store, unwrap, with_results
 from marquee.llm.groups import with_block_count
 from marquee.llm.kernels.batches import regroup, run_starts, text_bytes
 from marquee.llm.kernels.repeats import (
@@ -72,13 +72,14 @@ def remove_repeats(
     """
     if not 1 <= length <= 1000:
         raise ValueError("length must be between 1 and 1000")
-    texts = docs.select(id_of(id_col, text_col), F.struct("*")).toDF("doc", "row")
+    texts = docs.select(id_of(id_col, text_col), F.hash(text_col), F.struct("*"))
+    texts = texts.toDF("doc", "text_hash", "row")
     text = F.col("row").getField(text_col)
     raw = F.coalesce(text.cast("binary"), F.lit(b""))
 
     # Both joins take all of `texts`, so that Spark shuffles it once and reads that twice.
     marked = texts.join(_shared_anchors(texts.select("doc", raw.alias("text")), length), "doc")
-    findings = marked.withColumn("text_hash", F.hash(text)).mapInArrow(
+    findings = marked.mapInArrow(
         partial(_cut_passages, length, text_col), from_arrow_schema(_FINDINGS)
     )
     findings = _sort_buckets(findings, length)
@@ -88,16 +89,13 @@ def remove_repeats(
     spans = F.collect_list(F.struct("text_hash", "start", "end")).alias("spans")
     joined = texts.join(findings.groupBy("doc").agg(spans), "doc", "left")
     own = F.filter("spans", lambda span: span["text_hash"] == F.col("text_hash"))
-    # As a generator's output, the hash is computed once per row and not once per span.
-    hashed = joined.withColumn("text_hash", F.explode(F.array(F.hash(text))))
     affected = F.when(F.col("spans").isNotNull(), raw)
-    results = F.struct(
-        "removed_spans",
-        F.coalesce("kept_bytes", raw).alias("kept_bytes"),
-        F.coalesce("kept_text", text).alias("kept_text"),
+    return unwrap(
+        with_results(joined, _remove_spans, _RESULTS, affected, own),
+        removed_spans=F.col("removed_spans"),
+        kept_bytes=F.coalesce("kept_bytes", raw),
+        kept_text=F.coalesce("kept_text", text),
     )
-    cut = with_results(hashed, _remove_spans, _RESULTS, affected, own)
-    return with_fields(cut, results, within="row")
 
 
 def _shared_anchors(texts: DataFrame, length: int) -> DataFrame:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.frames import store, with_fields
+from marquee.llm.frames import store, unwrap
 from marquee.llm.groups import with_summary
 from marquee.operators.joins import lookup
 
@@ -78,15 +78,15 @@ def judge_urls(
     is_blocked = (F.col("verdict") == BLOCK) | (
         F.col("distrust") - F.col("trust") >= propagation.threshold
     )
-    by_standing = F.when(is_blocked, BLOCK).otherwise(ALLOW)
-    results = F.struct(
-        "host",
-        "path",
-        F.col("ruling.rule").alias("rule"),
-        *[F.zeroifnull(score).alias(score) for score in ("trust", "distrust")],
-        F.coalesce("ruling.verdict", by_standing).alias("verdict"),
+    return unwrap(
+        lookup(located, store(standing), "host", "left"),
+        host=F.col("host"),
+        path=F.col("path"),
+        rule=F.col("ruling.rule"),
+        trust=F.zeroifnull("trust"),
+        distrust=F.zeroifnull("distrust"),
+        verdict=F.coalesce("ruling.verdict", F.when(is_blocked, BLOCK).otherwise(ALLOW)),
     )
-    return with_fields(lookup(located, store(standing), "host", "left"), results, within="row")
 
 
 def seed_hosts(rulings: DataFrame, blocked_words: Sequence[str] = ()) -> DataFrame:
