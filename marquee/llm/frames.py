@@ -1,6 +1,6 @@
 """Conventions that the corpus operators share for their input and output columns."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,25 +27,30 @@ def is_finite_vector(vector: Column | str) -> Column:
     return F.forall(vector, lambda x: F.abs(x) < float("inf")).eqNullSafe(True)
 
 
-def _others(names: Iterable[str], replaced: Iterable[str]) -> list[str]:
-    """The names that are not replaced, quoted so that dots in them mean nothing."""
-    taken = {name.lower() for name in replaced}
-    return ["`" + name.replace("`", "``") + "`" for name in names if name.lower() not in taken]
+class Renamed:
+    """A caller's table under neutral column names, so that no working column can clash with it."""
 
+    def __init__(self, rows: DataFrame):
+        self._names = {f"given_{at}": name for at, name in enumerate(rows.columns)}
+        self.rows = rows.toDF(*self._names)
 
-def with_fields(rows: DataFrame, record: Column) -> DataFrame:
-    """Add the fields of a struct, computed once per row, in place of columns of the same names."""
-    fields = F.inline(F.array(record))
-    return rows.select(*_others(rows.columns, rows.select(fields).columns), fields)
+    def __getitem__(self, name: str) -> str:
+        """The neutral name of one of the caller's columns."""
+        return {given.lower(): neutral for neutral, given in self._names.items()}[name.lower()]
 
+    def restore(self, rows: DataFrame, **results: Column) -> DataFrame:
+        """The caller's columns, followed by results that replace any of the same names."""
+        names = self._names.items()
+        kept = [F.col(neutral).alias(name) for neutral, name in names if name.lower() not in results]
+        return rows.select(*kept, *[value.alias(name) for name, value in results.items()])
 
-def unwrap(rows: DataFrame, **results: Column) -> DataFrame:
-    """The fields of the struct `row`, with results in place of those of the same names.
 
-    An operator that needs working columns keeps its caller's in `row`, where no name can clash.
-    """
-    kept = [f"row.{name}" for name in _others(rows.schema["row"].dataType.names, results)]
-    return rows.select(*kept, *[value.alias(name) for name, value in results.items()])
+def with_fields(rows: DataFrame, record: Column) -> DataFrame:
+    """Add the fields of a struct, computed once per row, in place of columns of the same names."""
+    fields = F.inline(F.array(record))
+    replaced = {name.lower() for name in rows.select(fields).columns}
+    kept = [name for name in rows.columns if name.lower() not in replaced]
+    return rows.select(*["`" + name.replace("`", "``") + "`" for name in kept], fields)
 
 
 def with_results(rows: DataFrame, kernel: Callable, schema: str, *inputs: Column) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.frames import text_of, unwrap, with_results
+from marquee.llm.frames import Renamed, text_of, with_results
 from marquee.llm.kernels.candidates import KINDS, RULES, Candidate, find_candidates
 from marquee.llm.kernels.char_cnn import Weights, score, sigmoid, to_windows, train
 from marquee.llm.sampling import split_examples
@@ -108,10 +108,13 @@ def scan_secrets(docs: DataFrame, model: SecretModel, text_col: str = "text") ->
         }
         return pa.record_batch(results).to_struct_array()
 
-    text = F.col("row").getField(text_col)
-    scanned = with_results(docs.select(F.struct("*").alias("row")), scan, _RESULTS, text_of(text))
-    found = {name: F.col(name) for name in ("secrets", "n_candidates")}
-    return unwrap(scanned, **found, redacted=F.coalesce("redacted", text))
+    given = Renamed(docs)
+    return given.restore(
+        with_results(given.rows, scan, _RESULTS, text_of(given[text_col])),
+        secrets=F.col("secrets"),
+        n_candidates=F.col("n_candidates"),
+        redacted=F.coalesce("redacted", given[text_col]),
+    )
 
 
 def _as_tuples(contexts: pa.StructArray) -> list[tuple[str, str, str]]:

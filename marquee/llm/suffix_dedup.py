@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from marquee.llm.frames import id_of, store, unwrap, with_results
+from marquee.llm.frames import Renamed, id_of, store, with_results
 from marquee.llm.groups import with_block_count
 from marquee.llm.kernels.batches import regroup, run_starts, text_bytes
 from marquee.llm.kernels.repeats import (
@@ -72,15 +72,15 @@ def remove_repeats(
     """
     if not 1 <= length <= 1000:
         raise ValueError("length must be between 1 and 1000")
-    texts = docs.select(id_of(id_col, text_col), F.hash(text_col), F.struct("*"))
-    texts = texts.toDF("doc", "text_hash", "row")
-    text = F.col("row").getField(text_col)
-    raw = F.coalesce(text.cast("binary"), F.lit(b""))
+    given = Renamed(docs)
+    text = given[text_col]
+    texts = given.rows.withColumns({"doc": id_of(given[id_col], text), "text_hash": F.hash(text)})
+    raw = F.coalesce(F.col(text).cast("binary"), F.lit(b""))
 
     # Both joins take all of `texts`, so that Spark shuffles it once and reads that twice.
     marked = texts.join(_shared_anchors(texts.select("doc", raw.alias("text")), length), "doc")
     findings = marked.mapInArrow(
-        partial(_cut_passages, length, text_col), from_arrow_schema(_FINDINGS)
+        partial(_cut_passages, length, text), from_arrow_schema(_FINDINGS)
     )
     findings = _sort_buckets(findings, length)
     bucket = F.when(F.col("text").isNull(), F.col("doc")).otherwise(F.xxhash64("text"))
@@ -90,7 +90,7 @@ def remove_repeats(
     joined = texts.join(findings.groupBy("doc").agg(spans), "doc", "left")
     own = F.filter("spans", lambda span: span["text_hash"] == F.col("text_hash"))
     affected = F.when(F.col("spans").isNotNull(), raw)
-    return unwrap(
+    return given.restore(
         with_results(joined, _remove_spans, _RESULTS, affected, own),
         removed_spans=F.col("removed_spans"),
         kept_bytes=F.coalesce("kept_bytes", raw),
@@ -144,7 +144,7 @@ def _cut_passages(
 ) -> Iterator[pa.RecordBatch]:
     """The marked passages, each batch's in the order of their buckets so that copies compress."""
     for batch in batches:
-        data, bounds = text_bytes(batch["row"].field(text_col).fill_null(""))
+        data, bounds = text_bytes(batch[text_col].fill_null(""))
         owners = np.asarray(pc.list_parent_indices(batch["marks"]))
         places, pieces = map(np.asarray, batch["marks"].flatten().flatten())
         places = places.view(PLACE)

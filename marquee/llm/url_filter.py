@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.frames import store, unwrap
+from marquee.llm.frames import Renamed, store
 from marquee.llm.groups import with_summary
 from marquee.operators.joins import lookup
 
@@ -65,20 +65,21 @@ def judge_urls(
     there to '?' or '#'. If the URL is null or has no '://', both are empty and the page is allowed.
     Null HTML has no links, repeated rows are judged alike, and an empty table gives no rows.
     """
-    url = F.coalesce(F.col(url_col), F.lit(""))
-    located = pages.select(
-        F.struct("*").alias("row"),
+    given = Renamed(pages)
+    url = F.coalesce(given[url_col], F.lit(""))
+    located = given.rows.select(
+        "*",
         _lower_ascii(F.regexp_extract(url, _URL, 1)).alias("host"),
         F.regexp_extract(url, _URL, 2).alias("path"),
     ).withColumn("ruling", _longest_rule(rules))
     seeds = store(seed_hosts(located.select("host", "ruling.verdict"), blocked_words))
-    edges = host_edges(located.select("host", F.col("row").getField(html_col).alias("html")))
+    edges = host_edges(located.select("host", F.col(given[html_col]).alias("html")))
 
     standing = propagate(edges, seeds, propagation).join(seeds, "host", "left")
     is_blocked = (F.col("verdict") == BLOCK) | (
         F.col("distrust") - F.col("trust") >= propagation.threshold
     )
-    return unwrap(
+    return given.restore(
         lookup(located, store(standing), "host", "left"),
         host=F.col("host"),
         path=F.col("path"),
