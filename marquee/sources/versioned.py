@@ -7,7 +7,8 @@ writer at a time.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from typing import NamedTuple
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marquee.operators.joins import lookup, replace_keys
-from marquee.sources import storage
+from marquee.sources import by_key, storage
 
 # A keyed table is rewritten as a whole once this many sets of changes have piled up.
 COMPACT_AFTER = 20
@@ -33,13 +34,27 @@ class _Commit(NamedTuple):
 class _VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.path, self.schema = spark, path, StructType.fromDDL(schema)
+        self._pinned: list[str] | None = None
 
     def exists(self) -> bool:
         return bool(self._commits())
 
+    @contextmanager
+    def pinned(self) -> Iterator[None]:
+        """For the table's writer: list the commits once, and not for every read and write."""
+        self._pinned = self._markers()
+        try:
+            yield
+        finally:
+            self._pinned = None
+
+    def _markers(self) -> list[str]:
+        pinned = self._pinned
+        return storage.find(self.spark, self.path, f"*/{_MARKER}") if pinned is None else pinned
+
     def _commits(self, as_of: int | None = None) -> list[_Commit]:
         commits = []
-        for marker in storage.find(self.spark, self.path, f"*/{_MARKER}"):
+        for marker in self._markers():
             folder = marker.removesuffix(f"/{_MARKER}")
             version, kind, _ = folder.rpartition("/")[2].split("-")
             if as_of is None or int(version) <= as_of:
@@ -54,8 +69,13 @@ class _VersionedTable:
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
         folder = f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex}"
-        rows.write.parquet(folder)
+        self._write(rows, folder, kind)
         storage.touch(self.spark, f"{folder}/{_MARKER}")
+        if self._pinned is not None:
+            self._pinned.append(f"{folder}/{_MARKER}")
+
+    def _write(self, rows: DataFrame, folder: str, kind: str) -> None:
+        rows.write.parquet(folder)
 
     def _scan(self, commits: Sequence[_Commit], schema: StructType | None = None) -> DataFrame:
         schema = schema or self.schema
@@ -95,6 +115,11 @@ class KeyedTable(_VersionedTable):
         """Make these rows the whole table."""
         self._commit(self._conformed(rows), self._next_version(), "snapshot")
 
+    def start_with(self, make_rows: Callable[[], DataFrame]) -> None:
+        """Fill the table, unless it exists."""
+        if not self.exists():
+            self.replace(make_rows())
+
     def upsert(
         self, rows: DataFrame, version: int | None = None, keys: DataFrame | None = None
     ) -> None:
@@ -109,7 +134,7 @@ class KeyedTable(_VersionedTable):
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self._commit(changes, version, "changes")
         if len(self._current()[1]) >= COMPACT_AFTER:
-            self._commit(self.read().hint("rebalance"), version, "snapshot")
+            self._commit(self.read(), version, "snapshot")
 
     def merge(
         self,
@@ -118,22 +143,32 @@ class KeyedTable(_VersionedTable):
         version: int | None = None,
     ) -> None:
         """Upsert what `combine` makes of the new rows and the stored rows of their keys."""
-        stored = lookup(self.read(), rows.select(*self.key).distinct(), self.key, "left_semi")
-        self.upsert(combine(stored.unionByName(self._conformed(rows))), version)
+        rows = storage.materialize(self._conformed(rows))
+        self.upsert(combine(self.read(keys=rows).unionByName(rows)), version)
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The table now, or as it was after the given version."""
+    def read(self, as_of: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The table now, or as it was after a version. Given `keys`, only their rows are read."""
         snapshot, updates = self._current(as_of)
-        if not updates:
-            return self._scan(snapshot)
-        changes = reduce(DataFrame.union, map(self._changes, updates))
+        if not snapshot + updates:
+            return self._scan([])
+        if keys is not None:
+            keys = keys.select([F.col(name).cast(self.schema[name].dataType) for name in self.key])
+        wanted = F.lit(True) if keys is None else by_key.near(keys)
+        stored_schema = StructType(list(self._change_schema)).add(by_key.CELL, "integer")
+
+        def scan(commit: _Commit) -> DataFrame:
+            rows = self._scan([commit], stored_schema).where(wanted)
+            return rows.withColumn("_version", F.lit(commit.version))
+
+        rows = reduce(DataFrame.union, map(scan, updates or snapshot))
         if len(updates) > 1:
-            newest = changes.groupBy(*self.key).agg(F.max("_version").alias("_version"))
-            changes = lookup(changes, newest, [*self.key, "_version"], "left_semi")
-        if snapshot:
-            base = self._scan(snapshot).withColumn("_removed", F.lit(False))
-            changes = replace_keys(base, changes, self.key)
-        return changes.where(~F.col("_removed")).select(self.schema.names)
+            newest = rows.groupBy(*self.key).agg(F.max("_version").alias("_version"))
+            rows = lookup(rows, newest, [*self.key, "_version"], "left_semi")
+        if snapshot and updates:
+            rows = replace_keys(scan(*snapshot), rows, self.key)
+        if keys is not None:
+            rows = lookup(rows, keys.distinct(), self.key, "left_semi")
+        return rows.where(~F.col("_removed").eqNullSafe(True)).select(self.schema.names)
 
     def changed_in(self, version: int) -> DataFrame:
         """The rows that an upsert wrote."""
@@ -150,6 +185,5 @@ class KeyedTable(_VersionedTable):
                 updates.append(commit)
         return snapshot, updates
 
-    def _changes(self, commit: _Commit) -> DataFrame:
-        rows = self._scan([commit], self._change_schema)
-        return rows.withColumn("_version", F.lit(commit.version))
+    def _write(self, rows: DataFrame, folder: str, kind: str) -> None:
+        by_key.write(rows, folder, self.key, gather=kind == "snapshot")

@@ -48,11 +48,15 @@ class RatingConversions(LiveJob):
         within: timedelta = timedelta(hours=24),
     ):
         super().__init__(spark, folder)
-        self._served, self._within = served.select("user_id", "movie_id"), within
+        self._served, self._within = served, within
+        self.listed = self.keyed_table("listed", "user_id bigint, movie_id bigint", ["user_id"])
         self.ratings = self.append_table("ratings", _RATINGS_SCHEMA)
         self.requests = self.append_table("requests", _REQUESTS_SCHEMA)
         self.credits = self.keyed_table("credits", _CREDITS_SCHEMA, ["event_id"])
 
+    def prepare(self) -> None:
+        self.listed.start_with(lambda: self._served)
+
     def transform(self, events: DataFrame, requests: DataFrame) -> DataFrame:
         rated = usable_events(events.dropna(subset="rated_at")).select(self.ratings.schema.names)
         asked = on_route(requests, "recommend").select(self.requests.schema.names).dropna()
@@ -60,7 +64,7 @@ class RatingConversions(LiveJob):
 
     def absorb(self, batch: DataFrame, version: int) -> None:
         rated, asked = batch.where(F.isnotnull("event_id")), batch.where(F.isnull("event_id"))
-        listed = lookup(rated, self._served, ["user_id", "movie_id"], "left_semi")
+        listed = lookup(rated, self.listed.read(keys=rated), ["user_id", "movie_id"], "left_semi")
         self.ratings.append(listed, version)
         self.requests.append(asked, version)
 

@@ -26,7 +26,7 @@ def _combine(features: DataFrame) -> DataFrame:
 class UserFeatures(LiveJob):
     """Keeps each user's rating count, mean, cold flag, last rating time and genre profile.
 
-    The history is read once. After that, a batch rewrites only the users it touches.
+    The history is read once. After that, a batch reads and rewrites only the users it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame, movies: DataFrame):
@@ -45,8 +45,7 @@ class UserFeatures(LiveJob):
         return _combine(each_rating)
 
     def prepare(self) -> None:
-        if not self.features.exists():
-            self.features.replace(self._summarize(self._history))
+        self.features.start_with(lambda: self._summarize(self._history))
 
     def transform(self, events: DataFrame) -> DataFrame:
         return usable_events(events)

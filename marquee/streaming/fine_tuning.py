@@ -1,24 +1,25 @@
 """Keeping a saved model in step with the live feed between full retrainings."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.model import FactorModel
 from marquee.operators.alternation import (
     MOMENTS_SCHEMA,
+    PAIRS_SCHEMA,
     SideSolver,
     add_moments,
     partial_moments,
+    pool_pairs,
     rated_pairs,
     solve_moments,
 )
 from marquee.operators.joins import lookup, replace_keys
-from marquee.operators.refit import all_ratings
-from marquee.settings import AlsSettings
 from marquee.sources.storage import materialize
 from marquee.streaming.job import LiveJob, usable_events
 
-_RATINGS_SCHEMA = "user_id bigint, movie_id bigint, rating double"
 _VECTORS_SCHEMA = "side string, id bigint, n_ratings bigint, features array<float>"
 
 
@@ -37,45 +38,37 @@ class ModelFineTuner(LiveJob):
     soon as one of their partners has one.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        history: DataFrame,
-        model: FactorModel,
-        reg: float = AlsSettings.reg_param,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, history: DataFrame, model: FactorModel):
         super().__init__(spark, folder)
-        self._history, self._saved = history, model.bare()
-        self._settings = AlsSettings(model.rank, reg)
-        self.ratings = self.append_table("ratings", _RATINGS_SCHEMA)
+        self._history, self._saved, self._settings = history, model.bare(), model.update_settings()
+        self.pairs = self.keyed_table("pairs", PAIRS_SCHEMA, ["user_id"])
         self.moments = self.keyed_table("movie_moments", MOMENTS_SCHEMA, ["id"])
         self.vectors = self.keyed_table("vectors", _VECTORS_SCHEMA, ["side", "id"])
 
     def prepare(self) -> None:
-        if not self.vectors.exists():
-            self.vectors.replace(self._saved.rows().withColumn("n_ratings", F.lit(0)))
-        if not self.moments.exists():
-            rated = _contributions(rated_pairs(self._history), self._saved.users)
-            self.moments.replace(add_moments(partial_moments(rated, self._settings)))
+        def saved_moments() -> DataFrame:
+            rated = _contributions(self.pairs.read(), self._saved.users)
+            return add_moments(partial_moments(rated, self._settings))
+
+        self.vectors.start_with(lambda: self._saved.rows().withColumn("n_ratings", F.lit(0)))
+        self.pairs.start_with(lambda: rated_pairs(self._history))
+        self.moments.start_with(saved_moments)
 
     def transform(self, events: DataFrame) -> DataFrame:
-        return usable_events(events).select(self.ratings.schema.names)
+        return usable_events(events).select("user_id", "movie_id", "rating")
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        self.ratings.append(batch, version)
-        before, active = self.model(as_of=version - 1), batch.select("user_id").distinct()
-        known = all_ratings(self._history, self.ratings.read(as_of=version - 1))
-        old_ratings = materialize(lookup(known, active, "user_id", "left_semi"))
-        old_pairs = rated_pairs(old_ratings)
-        new_pairs = rated_pairs(all_ratings(old_ratings, batch))
-
-        old_users = before.users.join(active, "user_id", "left_semi")
+        old_pairs = materialize(self.pairs.read(version - 1, keys=batch))
+        self.pairs.upsert(pool_pairs(old_pairs.unionByName(rated_pairs(batch))), version)
+        new_pairs = self.pairs.changed_in(version)
+        ids = FactorModel(new_pairs.select("user_id"), new_pairs.select("movie_id")).rows()
+        before = FactorModel.from_rows(materialize(self.vectors.read(version - 1, keys=ids))).bare()
+
         users = materialize(SideSolver(new_pairs, "user", self._settings).solve(before.movies))
-        added = _contributions(new_pairs, replace_keys(old_users, users, "user_id"))
-        removed = _contributions(old_pairs, old_users, -1)
+        added = _contributions(new_pairs, replace_keys(before.users, users, "user_id"))
+        removed = _contributions(old_pairs, before.users, -1)
         change = partial_moments(added.union(removed), self._settings)
-        self.moments.merge(materialize(change), add_moments, version)
+        self.moments.merge(change, add_moments, version)
 
         movies = solve_moments(self.moments.changed_in(version), self._settings)
         tuned = FactorModel(users, movies.withColumnRenamed("id", "movie_id"))
@@ -83,7 +76,8 @@ class ModelFineTuner(LiveJob):
 
     def model(self, as_of: int | None = None) -> FactorModel:
         """The tuned model, ready to score with or to save."""
-        return FactorModel.from_rows(self.vectors.read(as_of)).bare()
+        tuned = FactorModel.from_rows(self.vectors.read(as_of)).bare()
+        return replace(tuned, settings=self._saved.settings)
 
     def result(self) -> DataFrame:
         """Every vector. `n_ratings` is what it was last solved from: 0 if it is still as saved."""

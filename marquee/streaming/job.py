@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,12 +51,16 @@ class LiveJob(ABC):
     Version 0 of a table is its starting point, and micro-batch n writes version n + 1. After a stop
     Spark replays the last batch under the same number, and tables that already have it ignore it.
     Starting a job on an existing folder therefore resumes it, with nothing lost or counted twice.
+
+    Tables that grow with the audience are stored by key before the first batch, and a batch reads
+    only the keys that it touches. So its cost follows its own size and not that of the history.
     """
 
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
+        self._tables: list[KeyedTable | AppendTable] = []
 
     def prepare(self) -> None:
         """Write the starting tables that do not exist yet."""
@@ -75,7 +79,8 @@ class LiveJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch `every` interval, such as '1 minute', or else until the input is used up."""
-        self.prepare()
+        with Scratch(self.spark):
+            self.prepare()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.transform(*streams)
@@ -93,13 +98,17 @@ class LiveJob(ABC):
         return self.result()
 
     def keyed_table(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key)
+        self._tables.append(table := KeyedTable(self.spark, f"{self.folder}/{name}", schema, key))
+        return table
 
     def append_table(self, name: str, schema: str) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/{name}", schema)
+        self._tables.append(table := AppendTable(self.spark, f"{self.folder}/{name}", schema))
+        return table
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         # Storing the batch runs the stateful plan exactly once, and gives the joins that follow a
         # real size and adaptive execution.
-        with Scratch(self.spark) as scratch:
+        with Scratch(self.spark) as scratch, ExitStack() as pins:
+            for table in self._tables:
+                pins.enter_context(table.pinned())
             self.absorb(scratch.store(batch), batch_id + 1)

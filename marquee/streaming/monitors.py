@@ -4,6 +4,8 @@ Both join their stream to a table that grows with the audience. That is done per
 keys can be split, and only sums are kept between batches.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from marquee.model import FactorModel
 from marquee.operators.accuracy import added_error_sums, error_sums, with_error_measures
 from marquee.operators.collaborative import predict
 from marquee.operators.joins import lookup
+from marquee.sources.tables import SCHEMAS
 from marquee.streaming.job import LiveJob, usable_events
 
 
@@ -25,9 +28,13 @@ class ModelErrorMonitor(LiveJob):
 
     def __init__(self, spark: SparkSession, folder: str, model: FactorModel):
         super().__init__(spark, folder)
-        self._model = model
+        self._model = replace(model, settings=model.update_settings())
+        self.users = self.keyed_table("users", SCHEMAS["user_factors"], ["user_id"])
         self.days = self.keyed_table("days", self._SCHEMA, ["received_date"])
 
+    def prepare(self) -> None:
+        self.users.start_with(lambda: self._model.users)
+
     def transform(self, events: DataFrame) -> DataFrame:
         received_date = utc_date("received_at").alias("received_date")
         return usable_events(events).select(received_date, "user_id", "movie_id", "rating")
@@ -37,7 +44,8 @@ class ModelErrorMonitor(LiveJob):
         return sums.groupBy("received_date").agg(*added_error_sums())
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        predicted = predict(self._model, batch, keep_unknown=True)
+        model = replace(self._model, users=self.users.read(keys=batch))
+        predicted = predict(model, batch, keep_unknown=True)
         sums = predicted.groupBy("received_date").agg(*error_sums())
         self.days.merge(sums, self._combine, version)
 
@@ -56,10 +64,14 @@ class RequestMonitor(LiveJob):
 
     def __init__(self, spark: SparkSession, folder: str, served: DataFrame, movies: DataFrame):
         super().__init__(spark, folder)
-        self._users = served.select("user_id", F.lit(True).alias("has_list")).distinct()
+        self._users = served.select("user_id", F.lit(True).alias("has_list"))
         self._movies = movies.select("movie_id", F.lit(True).alias("catalogued"))
+        self.users = self.keyed_table("users", "user_id bigint, has_list boolean", ["user_id"])
         self.hours = self.keyed_table("hours", self._SCHEMA, ["hour_start", "route"])
 
+    def prepare(self) -> None:
+        self.users.start_with(self._users.distinct)
+
     def transform(self, requests: DataFrame) -> DataFrame:
         return requests.select(
             utc_hour("requested_at").alias("hour_start"),
@@ -77,7 +89,7 @@ class RequestMonitor(LiveJob):
         )
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        answered = lookup(batch, self._users, "user_id", "left")
+        answered = lookup(batch, self.users.read(keys=batch), "user_id", "left")
         answered = lookup(answered, self._movies, "movie_id", "left")
         no_list = (F.col("route") == "recommend") & F.isnull("has_list")
         no_movie = (F.col("route") == "movie") & F.isnull("catalogued")

@@ -1,16 +1,18 @@
 """The live layer over the batch lists."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.model import FactorModel
-from marquee.operators.joins import lookup
 from marquee.operators.lists import LIST_SCHEMA, exclude_seen, from_sources, rank_entries
 from marquee.operators.search import best_by_dot_product, best_by_jaccard
 from marquee.operators.tastes import combine_tastes, genre_catalog, user_tastes
 from marquee.session import concurrently
 from marquee.settings import ListSettings
 from marquee.sources.storage import materialize
+from marquee.sources.tables import SCHEMAS
 from marquee.streaming.job import LiveJob, usable_events
 
 _TASTES_SCHEMA = "user_id bigint, n_ratings bigint, profile array<string>, seen array<bigint>"
@@ -37,21 +39,19 @@ class ListRefresher(LiveJob):
         self._history, self._served, self._catalog = history, served, genre_catalog(movies)
         self._model, self._settings = model.bare(), settings
         self.tastes = self.keyed_table("tastes", _TASTES_SCHEMA, ["user_id"])
+        self.vectors = self.keyed_table("vectors", SCHEMAS["user_factors"], ["user_id"])
         self.lists = self.keyed_table("lists", LIST_SCHEMA, ["user_id"])
 
     def _summarize(self, ratings: DataFrame) -> DataFrame:
         return user_tastes(ratings, self._catalog, self._model.movies)
 
     def prepare(self) -> None:
-        def start_tastes() -> None:
-            if not self.tastes.exists():
-                self.tastes.replace(self._summarize(self._history))
-
-        def start_lists() -> None:
-            if not self.lists.exists():
-                self.lists.replace(from_sources(served=rank_entries(self._served)))
-
-        concurrently(self.spark, [start_tastes, start_lists])
+        starts = {
+            self.tastes: lambda: self._summarize(self._history),
+            self.vectors: lambda: self._model.users,
+            self.lists: lambda: from_sources(served=rank_entries(self._served)),
+        }
+        concurrently(self.spark, [partial(table.start_with, rows) for table, rows in starts.items()])
 
     def transform(self, events: DataFrame) -> DataFrame:
         return usable_events(events)
@@ -59,7 +59,7 @@ class ListRefresher(LiveJob):
     def absorb(self, batch: DataFrame, version: int) -> None:
         self.tastes.merge(self._summarize(batch), combine_tastes, version)
         tastes = self.tastes.changed_in(version)
-        users = materialize(tastes.join(self._model.users, "user_id", "left"))
+        users = materialize(tastes.join(self.vectors.read(keys=batch), "user_id", "left"))
 
         length, pool = self._settings.length, self._settings.pool
         modelled = F.isnotnull("features") & (F.col("n_ratings") >= self._settings.cold_threshold)
@@ -69,7 +69,7 @@ class ListRefresher(LiveJob):
             "user_id", F.col("profile").alias("tokens"), "seen"
         )
         others = users.where(~modelled & ~has_profile).select("user_id")
-        kept = lookup(self.lists.read(), others, "user_id", "left_semi")
+        kept = self.lists.read(keys=others)
         lists = from_sources(
             als=best_by_dot_product(by_model, self._model.movies, length, pool),
             content=best_by_jaccard(by_genre, self._catalog, length),
