@@ -5,57 +5,55 @@ from pyspark.sql import functions as F
 
 from marquee.plans import upkeep
 from marquee.plans.loading import check_deliveries
-from marquee.sources.deliveries import read_movies, read_ratings
+from marquee.sources.deliveries import Deliveries
 from marquee.sources.staging import stage_deliveries
 from marquee.sources.storage import fresh_folder
 from marquee.sources.tables import Tables
 
 
-def _staged_files(spark: SparkSession, data_dir: str, table: str, file_name: str) -> list[str]:
-    lines = Tables(spark, data_dir).read(table).where(F.col("file_name") == file_name)
-    return [f"{each.path}/{file_name}" for each in stage_deliveries(fresh_folder(spark), lines)]
+def _staged(spark: SparkSession, data_dir: str, *tables: str) -> Deliveries:
+    return stage_deliveries(fresh_folder(spark), *map(Tables(spark, data_dir).read, tables))
 
 
-def _chosen_files(spark: SparkSession, data_dir: str, table: str, kind: str) -> list[str]:
-    deliveries = stage_deliveries(fresh_folder(spark), Tables(spark, data_dir).read(table))
-    return [each.chosen_path(kind) for each in deliveries if each.chosen(kind)]
+def _staged_as(spark: SparkSession, data_dir: str, table: str, file_name: str) -> Deliveries:
+    lines = Tables(spark, data_dir).read(table).where(F.col("file_name") == file_name)
+    staged = stage_deliveries(fresh_folder(spark), lines)
+    return staged.require(file_name, folders=lines.select("folder").distinct())
 
 
 def load_ratings_dat(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid lines of every headerless, double-colon ratings file."""
-    return read_ratings(spark, _staged_files(spark, data_dir, "rating_lines", "ratings.dat"))
+    return _staged_as(spark, data_dir, "rating_lines", "ratings.dat").ratings(["ratings.dat"])
 
 
 def load_ratings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid lines of every ratings CSV file, with columns found by header name."""
-    return read_ratings(spark, _staged_files(spark, data_dir, "rating_lines", "ratings.csv"))
+    return _staged_as(spark, data_dir, "rating_lines", "ratings.csv").ratings(["ratings.csv"])
 
 
 def load_movies_dat(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid lines of every Latin-1, double-colon catalog file, with accents intact."""
-    return read_movies(spark, _staged_files(spark, data_dir, "movie_lines", "movies.dat"))
+    return _staged_as(spark, data_dir, "movie_lines", "movies.dat").movies(["movies.dat"])
 
 
 def load_movies_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid lines of every catalog CSV file, with commas and quotes in titles intact."""
-    return read_movies(spark, _staged_files(spark, data_dir, "movie_lines", "movies.csv"))
+    return _staged_as(spark, data_dir, "movie_lines", "movies.csv").movies(["movies.csv"])
 
 
 def load_delivered_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery's ratings as training loads them: from its .csv, or else from its .dat."""
-    return read_ratings(spark, _chosen_files(spark, data_dir, "rating_lines", "ratings"))
+    return _staged(spark, data_dir, "rating_lines").ratings()
 
 
 def load_delivered_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery's movies as training loads them: from its .csv, or else from its .dat."""
-    return read_movies(spark, _chosen_files(spark, data_dir, "movie_lines", "movies"))
+    return _staged(spark, data_dir, "movie_lines").movies()
 
 
 def check_dataset_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivery: which files would be read, whether it is complete, and what loads."""
-    tables = Tables(spark, data_dir)
-    lines = tables.read("rating_lines"), tables.read("movie_lines")
-    return check_deliveries(spark, stage_deliveries(fresh_folder(spark), *lines))
+    return check_deliveries(_staged(spark, data_dir, "rating_lines", "movie_lines"))
 
 
 def upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

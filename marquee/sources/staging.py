@@ -1,40 +1,54 @@
-"""Laying tables of raw lines out as the files of deliveries."""
+"""Laying tables of raw lines out as the files of deliveries.
 
-from collections import defaultdict
+Lines are sorted and written in parts of bounded size, by as many tasks as that takes. A second job
+then joins each file's parts by a plain copy of their bytes. The driver touches no single file.
+"""
+
+from collections.abc import Iterator
 from functools import reduce
 from itertools import chain
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.kernels.files import assemble_folder
 from marquee.operators.joins import lookup
+from marquee.session import task_count
 from marquee.sources import storage
-from marquee.sources.deliveries import FILE_NAMES, Delivery, directory_for, list_deliveries
+from marquee.sources.deliveries import ENCODED_PREFIX, FILE_NAMES, Deliveries
 
-# A longer file is staged as a folder of parts, so that no task has to write all of it.
+# The most lines of one file that a task has to sort.
 LINES_PER_PART = 2_000_000
 
 _OTHER_FILE = "unrecognized.txt"
+_WRITER_OPTIONS = {
+    "maxRecordsPerFile": 0,
+    # Tasks move their own parts into place. That is safe, as these are read only after success.
+    "mapreduce.fileoutputcommitter.algorithm.version": 2,
+}
 
 
-def stage_deliveries(root: str, *line_tables: DataFrame) -> list[Delivery]:
+def stage_deliveries(root: str, *line_tables: DataFrame) -> Deliveries:
     """Write (folder, file_name, line_no, raw_line) tables as files, and list what `root` then has.
 
-    Lines keep their bytes and their order. A folder appears whole or not at all, and one that is
-    already there is skipped, so a stopped run can simply be repeated.
+    Lines keep their bytes and their order, and each file is one file at any size. A folder appears
+    whole or not at all, and one that is already there is skipped, so a stopped run can be repeated.
     """
     spark = line_tables[0].sparkSession
     lines = reduce(DataFrame.union, map(_as_text, line_tables))
-    if staged := [delivery.name for delivery in list_deliveries(spark, root)]:
-        done = spark.createDataFrame(pa.table({"folder": staged}))
-        lines = lookup(lines, done, "folder", "left_anti")
+    if storage.exists(spark, root):
+        staged = Deliveries.below(spark, root).files.select("folder").distinct()
+        lines = lookup(lines, staged, "folder", "left_anti")
     with storage.Scratch(spark, root) as scratch:
-        _write_parts(lines, f"{scratch.path}/parts")
-        written = storage.find(spark, f"{scratch.path}/parts", "*/*/*/part-*")
-        for name, files in _by_folder_and_file(written).items():
-            _assemble(scratch, files, directory_for(name), root)
-    return list_deliveries(spark, root)
+        first_lines = lines.groupBy("folder", "file_name").agg(F.min("line_no").alias("first"))
+        files = scratch.store(first_lines)
+        # Without this blank, the second line of a file that lacks line 1 would pass for its header.
+        blanks = files.where(F.col("first") > 1).select("folder", "file_name", F.lit(1), F.lit(""))
+        _write_parts(lines.union(blanks), f"{scratch.path}/parts")
+        _assemble(files, storage.url_of(spark, scratch.path), storage.url_of(spark, root))
+    return Deliveries.below(spark, root)
 
 
 def _as_text(lines: DataFrame) -> DataFrame:
@@ -44,41 +58,31 @@ def _as_text(lines: DataFrame) -> DataFrame:
 
 
 def _write_parts(lines: DataFrame, path: str) -> None:
-    # Without this blank, the second line of a file that lacks line 1 would pass for its header.
-    blank_headers = (
-        lines.groupBy("folder", "file_name")
-        .agg(F.min("line_no").alias("first"))
-        .where(F.col("first") > 1)
-        .select("folder", "file_name", F.lit(1).alias("line_no"), F.lit("").alias("raw_line"))
-    )
     place = ["hex_name", "file_name", "part"]
+    part = F.floor((F.greatest("line_no", F.lit(1)) - 1) / LINES_PER_PART)
     (
-        lines.union(blank_headers)
-        .withColumn("hex_name", F.concat(F.lit("x"), F.hex("folder")))
-        .withColumn("part", F.floor((F.col("line_no") - 1) / LINES_PER_PART))
-        .repartition(*place)
+        lines.withColumn("hex_name", F.concat(F.lit("x"), F.hex("folder")))
+        .withColumn("part", F.lpad(part.cast("string"), 19, "0"))
+        .repartition(task_count(lines.sparkSession), *place)
         .sortWithinPartitions(*place, "line_no")
         .select(*place, "raw_line")
         .write.partitionBy(*place)
-        .option("maxRecordsPerFile", 0)
+        .options(**_WRITER_OPTIONS)
         .text(path, compression="none")
     )
 
 
-def _by_folder_and_file(part_paths: list[str]) -> dict[str, dict[str, dict[int, str]]]:
-    folders = defaultdict(lambda: defaultdict(dict))
-    for path in part_paths:
-        relative = path.split("/")[-5:]
-        hex_name, file_name, part = (step.partition("=")[2] for step in relative[1:4])
-        folders[bytes.fromhex(hex_name[1:]).decode()][file_name][int(part)] = "/".join(relative)
-    return folders
-
-
-def _assemble(
-    scratch: storage.Scratch, files: dict[str, dict[int, str]], directory: str, root: str
-) -> None:
-    for file_name, parts in files.items():
-        target = f"{scratch.path}/{directory}/{file_name}"
-        for index, part in enumerate(sorted(parts)):
-            scratch.move(parts[part], target if len(parts) == 1 else f"{target}/part-{index:08d}")
-    scratch.move(directory, f"{root}/{directory}")
+def _assemble(files: DataFrame, scratch_url: str, root_url: str) -> None:
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, file_names in zip(*batch.to_pydict().values()):
+                parts = f"{scratch_url}/parts/hex_name=x{name.encode().hex().upper()}"
+                directory = ENCODED_PREFIX + quote(name, safe="")
+                sources = {file_name: f"{parts}/file_name={file_name}" for file_name in file_names}
+                assemble_folder(sources, scratch_url, f"{root_url}/{quote(directory)}")
+            yield batch
+
+    # The rows are tiny but stand for much copying, so they go to every core.
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    folders = files.repartition(cores, "folder").groupBy("folder").agg(F.collect_list("file_name"))
+    folders.mapInArrow(assemble, folders.schema).write.format("noop").mode("append").save()

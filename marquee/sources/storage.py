@@ -28,6 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def url_of(spark: SparkSession, path: str) -> str:
+    """A path in full, with its scheme and with special characters escaped."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def escape_glob(path: str) -> str:
     """A path in a form that Spark's readers will not take for a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -111,14 +117,6 @@ class Scratch:
         rows.write.option("parquet.enable.dictionary", False).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(escape_glob(path))
 
-    def move(self, name: str, destination: str) -> None:
-        """Move something from inside this folder to a path that does not exist yet."""
-        _, source = _locate(self._spark, f"{self.path}/{name}")
-        _, target = _locate(self._spark, destination)
-        self._file_system.mkdirs(target.getParent())
-        if self._file_system.exists(target) or not self._file_system.rename(source, target):
-            raise OSError(f"Could not move {name} to {destination}")
-
     def discard(self) -> None:
         self._file_system.delete(self._location, True)
         self._file_system.cancelDeleteOnExit(self._location)

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from marquee.operators.collaborative import predict
 from marquee.plans.loading import load_dataset
 from marquee.sources import staging, storage, versioned
-from marquee.sources.deliveries import read_movies, read_ratings
+from marquee.sources.deliveries import Deliveries
 from marquee.sources.models import load_model, save_model
 from marquee.sources.published import Publication
 from marquee.sources.staging import stage_deliveries
 from marquee.sources.tables import SCHEMAS, Tables
-from marquee.sources.text_files import read_delimited, read_header_csv
+from marquee.sources.text_files import TextFormat
 from marquee.sources.versioned import AppendTable, KeyedTable
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -37,7 +37,7 @@ def test_a_plain_folder_of_dat_files_loads(spark, tmp_path):
     ratings, movies = load_dataset(spark, str(folder))
     assert rows_of(ratings) == [(1, 10, 4.5)] * 2
     assert rows_of(movies) == [(4, "Empty", None), (10, "Café, Le (1999)", "A")]
-    assert read_ratings(spark, [f"{folder}/ratings.dat"]).first().folder == folder.name
+    assert Deliveries.at(spark, str(folder)).ratings().first().folder == folder.name
 
 
 def test_csv_wins_over_dat(spark, tmp_path):
@@ -52,10 +52,14 @@ def test_csv_wins_over_dat(spark, tmp_path):
 def test_missing_input_is_named_in_the_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="ratings.csv or ratings.dat"):
         load_dataset(spark, str(tmp_path))
-    with pytest.raises(FileNotFoundError, match="ratings.dat"):
-        read_ratings(spark, [f"{tmp_path}/ratings.dat"])
-    with pytest.raises(FileNotFoundError, match="movies.csv"):
-        read_movies(spark, [f"{tmp_path}/movies.csv"])
+    with pytest.raises(FileNotFoundError, match="nowhere"):
+        load_dataset(spark, f"{tmp_path}/nowhere")
+    (tmp_path / "ratings.csv").write_text("userId,movieId,rating\n")
+    with pytest.raises(FileNotFoundError, match="movies.csv or movies.dat"):
+        load_dataset(spark, str(tmp_path))
+    delivery = Deliveries.at(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError, match=f"ratings.dat in delivery '{tmp_path.name}'"):
+        delivery.require("ratings.dat", folders=delivery.files)
     with pytest.raises(FileNotFoundError, match="user_recs"):
         Publication(spark, str(tmp_path)).read_lists()
     with pytest.raises(FileNotFoundError, match="saved model"):
@@ -64,12 +68,17 @@ def test_missing_input_is_named_in_the_error(spark, tmp_path):
         Tables(spark, str(tmp_path)).stream("rating_events")
 
 
-def test_separator_and_encoding_can_be_chosen(spark, tmp_path):
-    (tmp_path / "a.txt").write_text("é|.ü|.extra\nshort\n", encoding="utf-8")
-    (tmp_path / "b.txt").write_text("b,a\nü,é\n", encoding="latin-1")
-    plain = read_delimited(spark, [f"{tmp_path}/a.txt"], ["a", "b"], "|.", "UTF-8")
-    quoted = read_header_csv(spark, [f"{tmp_path}/b.txt"], ["a", "b"], "ISO-8859-1")
-    assert rows_of(plain.union(quoted).drop("file_path")) == [("é", "ü")] * 2
+@pytest.mark.parametrize("text", [TextFormat("|.", "UTF-8"), TextFormat("\t", "ISO-8859-1")])
+def test_separator_and_encoding_can_be_chosen(spark, tmp_path, text):
+    files = {"ratings.csv": "rating;movieId;userId\n4,5;1;1\n4.5;2;1\n", "movies.dat": "2;é, ü::;A\n"}
+    for name, lines in files.items():
+        (tmp_path / name).write_text(lines.replace(";", text.separator), text.encoding)
+    ratings, movies = load_dataset(spark, str(tmp_path), text)
+    assert (rows_of(ratings), rows_of(movies)) == ([(1, 2, 4.5)], [(2, "é, ü::", "A")])
+
+    lines = "title;movieId;genres\nü,é;3;B\n".replace(";", text.separator)
+    (tmp_path / "movies.csv").write_text(lines, text.encoding)
+    assert rows_of(load_dataset(spark, str(tmp_path), text)[1]) == [(3, "ü,é", "B")]
 
 
 def test_staging_writes_lines_in_order_and_skips_staged_folders(spark, tmp_path):
@@ -77,23 +86,45 @@ def test_staging_writes_lines_in_order_and_skips_staged_folders(spark, tmp_path)
     stage_deliveries(str(tmp_path), _lines(spark, "one", "ratings.dat", lines))
     later = _lines(spark, "one", "ratings.dat", ["changed"]), _lines(spark, "two", "notes", ["hi"])
     deliveries = stage_deliveries(str(tmp_path), *later)
-    assert [(each.name, each.chosen("ratings")) for each in deliveries] == [
-        ("one", "ratings.dat"),
-        ("two", None),
+    assert rows_of(deliveries.choices()) == [
+        ("one", "ratings.dat", None, False),
+        ("two", None, None, False),
     ]
     assert (tmp_path / "folder=one/ratings.dat").read_text().splitlines() == lines
     assert sorted(path.name for path in tmp_path.iterdir()) == ["folder=one", "folder=two"]
 
 
-def test_a_long_file_is_staged_in_parts(spark, tmp_path, monkeypatch):
+def test_a_long_file_is_sorted_in_parts_but_staged_as_one_file(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(staging, "LINES_PER_PART", 10)
+    root = tmp_path / "my [own] café+100%"
     lines = ["movieId,userId,rating", *[f"1,{user},4" for user in range(114)]]
-    (delivery,) = stage_deliveries(str(tmp_path), _lines(spark, "big", "ratings.csv", lines))
-    parts = sorted((tmp_path / "folder=big/ratings.csv").glob("part-*"))
-    assert len(parts) == 12
-    assert "".join(part.read_text() for part in parts).splitlines() == lines
-    loaded = read_ratings(spark, [delivery.chosen_path("ratings")])
-    assert rows_of(loaded) == [("big", user, 1, 4.0) for user in range(114)]
+    staged = stage_deliveries(str(root), _lines(spark, "big", "ratings.csv", lines))
+    (file,) = (root / "folder=big").iterdir()
+    assert (file.name, file.read_text().splitlines()) == ("ratings.csv", lines)
+    assert rows_of(staged.ratings()) == [("big", user, 1, 4.0) for user in range(114)]
+
+
+def test_calls_from_the_session_do_not_grow_with_the_folders(spark, tmp_path, monkeypatch):
+    client, sent = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def record(command: str, *rest, **options):
+        sent.append(command.startswith("c\n"))
+        return send(command, *rest, **options)
+
+    def calls_for(folders: int) -> int:
+        lines = spark.range(2 * folders).selectExpr(
+            "string(id DIV 2) AS folder",
+            "'ratings.csv' AS file_name",
+            "id % 2 + 1 AS line_no",
+            "if(id % 2 = 0, 'userId,movieId,rating', '1,2,3') AS raw_line",
+        )
+        sent.clear()
+        assert stage_deliveries(f"{tmp_path}/{folders}", lines).ratings().count() == folders
+        return sum(sent)
+
+    monkeypatch.setattr(client, "send_command", record)
+    assert calls_for(10) >= calls_for(1000) > 0
 
 
 def test_the_catalog_is_published_as_one_pipe_separated_file(spark, tmp_path):
