@@ -8,13 +8,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from marquee.model import FactorModel
 from marquee.operators import answers
+from marquee.operators.enrichment import first_matches
 from marquee.plans import upkeep
-from marquee.plans.end_to_end import files_to_serving_tables
+from marquee.plans.end_to_end import files_to_serving_tables, train_and_answer
 from marquee.plans.loading import check_deliveries, load_dataset
-from marquee.plans.publishing import publish_lists
+from marquee.plans.publishing import publish_lists, publish_trial
 from marquee.plans.serving import ServingTables
 from marquee.plans.training import train_and_publish
 from marquee.queries import (
@@ -29,10 +30,11 @@ from marquee.queries import (
 )
 from marquee.session import open_session
 from marquee.settings import TUNING_GRID, AlsSettings, ListSettings
-from marquee.sources.deliveries import list_deliveries, read_movies
+from marquee.sources.deliveries import Deliveries
 from marquee.sources.models import load_model
 from marquee.sources.published import Publication
 from marquee.sources.tables import Tables
+from marquee.sources.text_files import TextFormat
 from marquee.streaming.wiring import LIVE_JOBS
 
 log = logging.getLogger("marquee")
@@ -62,6 +64,14 @@ def _list_settings(args: argparse.Namespace) -> ListSettings:
     return ListSettings(args.top_n, args.hybrid, args.alpha, args.overfetch)
 
 
+def _text_format(args: argparse.Namespace) -> TextFormat:
+    return TextFormat(args.separator, args.encoding)
+
+
+def _model(spark: SparkSession, args: argparse.Namespace) -> FactorModel:
+    return load_model(spark, args.model) if args.model else Tables(spark, args.data).model()
+
+
 def _print(rows: DataFrame) -> None:
     for row in rows.toLocalIterator():
         print(json.dumps(row.asDict(recursive=True), default=str, ensure_ascii=False))
@@ -70,15 +80,45 @@ def _print(rows: DataFrame) -> None:
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit or tune a model, evaluate it, and publish it with everyone's list."""
     settings = _als_settings(args), _list_settings(args), _grid(args), args.portable_split
-    run = train_and_publish(*load_dataset(spark, args.data), args.output, *settings)
-    _print(run.report())
+    dataset = load_dataset(spark, args.data, _text_format(args))
+    _print(train_and_publish(*dataset, args.output, *settings).report())
 
 
 def _republish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish fresh lists from a saved model, without training."""
     settings = _list_settings(args)
-    model = load_model(spark, args.model) if args.model else Tables(spark, args.data).model()
-    publish_lists(model, *load_dataset(spark, args.data), args.output, settings)
+    dataset = load_dataset(spark, args.data, _text_format(args))
+    publish_lists(_model(spark, args), *dataset, args.output, settings)
+
+
+def _update(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring the feed, new users and new movies into a saved model, and publish fresh lists."""
+    tables = Tables(spark, args.data)
+    inputs = tables.ratings(), tables.events(), tables.movies()
+    lists = upkeep.update_and_publish(args.model, *inputs, args.output, _list_settings(args))
+    print(json.dumps({"coverage_pct": lists.coverage_pct, "diversity": lists.diversity}))
+
+
+def _start_trial(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Split users between the served lists and a model's, and write what each is to be shown."""
+    tables, model = Tables(spark, args.data), _model(spark, args)
+    shown = publish_trial(tables, model, args.output, args.seed, args.share).read()
+    _print(shown.where("rank = 1").groupBy("arm").count())
+
+
+def _train_and_answer(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train, load the lookup tables, and answer every list and movie request from them."""
+    logs = Tables(spark, args.logs or args.data)
+    settings = _als_settings(args), _list_settings(args), _grid(args), _text_format(args)
+    answered = train_and_answer(args.data, logs, args.workspace, *settings, args.skip_training)
+    answered.write.parquet(args.output)
+
+
+def _answer(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Answer every list and movie request from lookup tables that are loaded already."""
+    logs = Tables(spark, args.logs)
+    inputs = logs.read("api_requests"), first_matches(logs.read("title_searches"))
+    ServingTables(spark, args.tables).answers(*inputs).write.parquet(args.output)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -97,7 +137,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show which files of each delivery would be read, and how many ratings load."""
-    _print(check_deliveries(spark, list_deliveries(spark, args.deliveries)).orderBy("folder"))
+    deliveries = Deliveries.below(spark, args.deliveries, _text_format(args))
+    _print(check_deliveries(deliveries).orderBy("folder"))
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -110,10 +151,11 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 def _lookup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show a user's list, a movie, or else the counts of the lookup tables."""
     tables = ServingTables(spark, args.tables)
+    matches = first_matches(Tables(spark, args.logs).read("title_searches")) if args.logs else None
     if args.user is not None:
-        found = tables.list_of(args.user, args.limit)
+        found = tables.list_of(args.user, args.limit, matches)
     elif args.movie is not None:
-        found = tables.movies.read().where(F.col("movie_id") == args.movie)
+        found = tables.movie(args.movie, matches)
     else:
         found = tables.counts()
     if found.isEmpty():
@@ -123,8 +165,7 @@ def _lookup(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _update_model(spark: SparkSession, args: argparse.Namespace) -> None:
     """Save an updated copy of a model: the feed's users, new movies, or all vectors."""
-    tables = Tables(spark, args.data)
-    model = load_model(spark, args.model) if args.model else tables.model()
+    tables, model = Tables(spark, args.data), _model(spark, args)
     solved = MODEL_UPDATES[args.vectors](model, tables.ratings(), tables.events(), args.output)
     log.info("Solved %d vectors and saved the model to %s", solved.count(), args.output)
 
@@ -138,10 +179,8 @@ def _merge_ratings(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _merge_catalog(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge delivered catalog files into a catalog table."""
-    deliveries = list_deliveries(spark, args.deliveries)
-    paths = [each.chosen_path("movies") for each in deliveries if each.chosen("movies")]
-    movies = Tables(spark, args.data).movies()
-    catalog = upkeep.upsert_catalog(movies, read_movies(spark, paths), args.table)
+    delivered = Deliveries.below(spark, args.deliveries, _text_format(args)).movies()
+    catalog = upkeep.upsert_catalog(Tables(spark, args.data).movies(), delivered, args.table)
     _print(catalog.groupBy("change_kind").count())
 
 
@@ -177,6 +216,11 @@ def _add_list_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--overfetch", type=int, help="candidates per list entry")
 
 
+def _add_text_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--separator", help="of text files; by default ',' in .csv, '::' in .dat")
+    parser.add_argument("--encoding", help="by default UTF-8 for .csv, ISO-8859-1 for .dat")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("marquee", description="Film recommendations on Spark")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -198,25 +242,47 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command("train", _train, data=dataset, output=published)
     options.add_argument("--portable-split", action="store_true", help="split without the seed")
+    _add_text_options(options)
     _add_als_options(options)
     _add_list_options(options)
 
     options = command("republish", _republish, data=dataset, output=published)
     options.add_argument("--model", metavar="FOLDER", help=saved_model)
+    _add_text_options(options)
+    _add_list_options(options)
+
+    options = command("update", _update, data=tables, model="a saved model", output=published)
+    _add_list_options(options)
+
+    options = command("start-trial", _start_trial, data=tables, output="the table of arms and lists")
+    options.add_argument("--model", metavar="FOLDER", help=saved_model)
+    options.add_argument("--seed", type=int, default=42, help="take a new one for each trial")
+    options.add_argument("--share", type=int, default=50, help="percent who get the model's lists")
+
+    logs, answered = "api_requests and title_searches", "a new folder for the answers"
+    folders = {"data": dataset, "workspace": "where the stages write", "output": answered}
+    options = command("train-and-answer", _train_and_answer, **folders)
+    options.add_argument("--logs", metavar="FOLDER", help=f"{logs}; by default in --data")
+    options.add_argument("--skip-training", action="store_true")
+    _add_text_options(options)
+    _add_als_options(options)
     _add_list_options(options)
 
+    command("answer", _answer, tables="the lookup tables", logs=logs, output=answered)
+
     options = command("run", _run, data=tables, workspace="where the stages write")
     options.add_argument("--skip-staging", action="store_true")
     options.add_argument("--skip-training", action="store_true")
     _add_als_options(options)
     _add_list_options(options)
 
-    command("check", _check, deliveries=deliveries)
+    _add_text_options(command("check", _check, deliveries=deliveries))
 
     options = command("load", _load, published=published, tables="the lookup tables")
     options.add_argument("--once", action="store_true", help="leave filled tables alone")
 
     options = command("lookup", _lookup, tables="the lookup tables")
+    options.add_argument("--logs", metavar="FOLDER", help="title_searches, to show details too")
     key = options.add_mutually_exclusive_group()
     key.add_argument("--user", type=int)
     key.add_argument("--movie", type=int)
@@ -230,7 +296,8 @@ def _parser() -> argparse.ArgumentParser:
 
     target = "the table to merge into"
     command("merge-ratings", _merge_ratings, data=tables, table=target)
-    command("merge-catalog", _merge_catalog, data=tables, deliveries=deliveries, table=target)
+    folders = {"data": tables, "deliveries": deliveries, "table": target}
+    _add_text_options(command("merge-catalog", _merge_catalog, **folders))
 
     options = command("stream", _stream, data=tables, folder="the job's checkpoint and tables")
     options.add_argument("job", choices=LIVE_JOBS)

@@ -20,7 +20,7 @@ ACTIVITY_TIERS = (
     ("very hot (50+)", 50),
 )
 
-# The pair hash behind the train/test split: one step of the MINSTD generator on a combined id.
+# The hash behind splits and trial arms: one step of the MINSTD generator on a combined id.
 _USER_STRIDE = 1000003
 _MULTIPLIER = 48271
 _MODULUS = 2147483647
@@ -47,14 +47,25 @@ def verdict() -> Column:
     )
 
 
+def _user_hash(other: Column) -> Column:
+    """Each term is reduced before it is multiplied, so no 64-bit id can overflow."""
+    modulus = F.lit(_MODULUS).cast("bigint")
+    pair = F.pmod("user_id", modulus) * _USER_STRIDE + F.pmod(other, modulus)
+    return pair % modulus * _MULTIPLIER % modulus
+
+
 def pair_percentile() -> Column:
-    """A number from 0 to 99 that depends only on the user and the movie of a row.
+    """A number from 0 to 99 that depends only on the user and the movie of a row."""
+    return _user_hash(F.col("movie_id")) % 100
 
-    Each term is reduced before it is multiplied, so no 64-bit id can overflow.
+
+def user_percentile(seed: int) -> Column:
+    """A number from 0 to 99 that depends only on the user and the seed.
+
+    The hash is squared, or else another seed would only shift every user by the same amount.
     """
-    modulus = F.lit(_MODULUS).cast("bigint")
-    pair = F.pmod("user_id", modulus) * _USER_STRIDE + F.pmod("movie_id", modulus)
-    return pair % modulus * _MULTIPLIER % modulus % 100
+    hashed = _user_hash(F.lit(seed))
+    return hashed * hashed % _MODULUS % 100
 
 
 def activity_tier(n_ratings: Column) -> Column:

@@ -8,7 +8,7 @@ from marquee.functions.sets import or_empty
 from marquee.functions.text import parse_clamped_int
 from marquee.operators.enrichment import details, with_matches
 from marquee.operators.joins import lookup
-from marquee.operators.lists import best_entries, entry_order, ordered_movie_ids
+from marquee.operators.lists import best_entries, entry_order
 from marquee.operators.ranking import top_n
 from marquee.settings import LIST_LENGTH
 from marquee.sources.storage import materialize
@@ -38,24 +38,29 @@ def with_titles(entries: DataFrame, movies: DataFrame) -> DataFrame:
     return joined.withColumns(texts).drop("catalogued")
 
 
-def list_answers(requests: DataFrame, entries: DataFrame) -> DataFrame:
-    """One row per list request, with the user's first movies as an array.
-
-    The typed limit falls back to 10 unless it is an integer, and is clamped to 1..50. Lists are cut
-    to 50 before they meet the requests, and a user without entries is not found.
-    """
+def _with_first_entries(requests: DataFrame, entries: DataFrame) -> DataFrame:
     limit = parse_clamped_int(F.col("limit_arg"), LIST_LENGTH, 1, MAX_LIMIT)
     asked = requests.select("request_id", "user_id", limit.alias("rec_limit"))
     wanted = lookup(entries, asked.select("user_id").distinct(), "user_id", "left_semi")
-    first = best_entries(wanted, MAX_LIMIT)
-    heads = first.groupBy("user_id").agg(ordered_movie_ids().alias("head"))
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "movie_id", "score")))
+    heads = best_entries(wanted, MAX_LIMIT).groupBy("user_id").agg(in_order.alias("head"))
     return lookup(asked, heads, "user_id", "left").select(
         *asked.columns,
         _status(F.isnotnull("head")),
-        or_empty(F.slice("head", 1, F.col("rec_limit"))).alias("movie_ids"),
+        F.slice("head", 1, F.col("rec_limit")).alias("entries"),
     )
 
 
+def list_answers(requests: DataFrame, entries: DataFrame) -> DataFrame:
+    """One row per list request, with the user's first movies as an array.
+
+    The typed limit falls back to 10 unless it is an integer, and is clamped to 1..50. Lists are cut
+    to 50 before they meet the requests, and a user without entries is not found.
+    """
+    answered = _with_first_entries(requests, entries)
+    return answered.withColumn("movie_ids", or_empty("entries.movie_id")).drop("entries")
+
+
 def catalog_only_answers(requests: DataFrame, entries: DataFrame, movies: DataFrame) -> DataFrame:
     """`list_answers` that skip uncatalogued movies before the limit is applied."""
     catalogued = lookup(entries, movies.select("movie_id"), "movie_id", "left_semi")
@@ -74,16 +79,17 @@ def detailed_list_answers(
     matches: DataFrame,
     **poster_urls: str,
 ) -> DataFrame:
-    """`list_answers` as one row per entry, with details. Not found is one empty row of rank 0."""
-    rows = list_answers(requests, entries).select(
-        "request_id", "user_id", "status", F.posexplode_outer("movie_ids").alias("at", "movie_id")
+    """`list_answers` as one row per entry, with score and details. Not found is a row of rank 0."""
+    rows = _with_first_entries(requests, entries).select(
+        "request_id", "user_id", "status", F.inline_outer("entries")
     )
     return with_titles(rows, materialize(with_matches(movies, matches))).select(
         "request_id",
         "user_id",
         "status",
-        F.coalesce(F.col("at") + 1, F.lit(0)).alias("rank"),
+        F.zeroifnull("rank").alias("rank"),
         "movie_id",
+        "score",
         *_cards(F.col("status") == FOUND, **poster_urls),
     )
 
@@ -98,6 +104,17 @@ def movie_answers(
     return answered.select("request_id", "movie_id", _status(found), *_cards(found, **poster_urls))
 
 
+def all_answers(
+    requests: DataFrame, entries: DataFrame, movies: DataFrame, matches: DataFrame
+) -> DataFrame:
+    """The detailed answers to list and movie requests, with their route. A movie's has rank 0."""
+    lists = detailed_list_answers(on_route(requests, "recommend"), entries, movies, matches)
+    cards = movie_answers(on_route(requests, "movie"), movies, matches)
+    routed = lists.select("request_id", F.lit("recommend").alias("route"), *lists.columns[1:])
+    cards = cards.withColumns({"route": F.lit("movie"), "rank": F.lit(0)})
+    return routed.unionByName(cards, allowMissingColumns=True)
+
+
 def serving_counts(entries: DataFrame, movies: DataFrame) -> DataFrame:
     """One row: how many users have lists and how many movies are loaded."""
     users = entries.agg(F.count_distinct("user_id").alias("n_users"))

@@ -61,6 +61,11 @@ def details(
     }
 
 
+def with_details(movies: DataFrame, matches: DataFrame, **poster_urls: str) -> DataFrame:
+    """Rows that have a title, with the `details` of its match."""
+    return with_matches(movies, matches).withColumns(details(**poster_urls)).drop("match")
+
+
 def enrich(movies: DataFrame, matches: DataFrame, **poster_urls: str) -> DataFrame:
     """Each movie's id at the outside service, and its `details`."""
     shown = [value.alias(name) for name, value in details(**poster_urls).items()]

@@ -6,11 +6,10 @@ Lists are built from `history` alone, so that they are free to hit the `test` ra
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.numbers import total
-from marquee.functions.ratings import LIKED_RATING
 from marquee.model import FactorModel
 from marquee.operators.accuracy import (
     count_relevant,
@@ -19,7 +18,7 @@ from marquee.operators.accuracy import (
     relevant_pairs,
 )
 from marquee.operators.blending import blend, hybrid_pools, model_lists
-from marquee.operators.collaborative import candidates, recommend_als, unseen_candidates
+from marquee.operators.collaborative import recommend_als, unseen_candidates
 from marquee.operators.content import cold_user_lists, recommend_content
 from marquee.operators.joins import lookup
 from marquee.operators.list_quality import coverage, diversity
@@ -30,9 +29,6 @@ from marquee.operators.tastes import genre_catalog, user_tastes
 from marquee.settings import LIST_LENGTH, ListSettings
 from marquee.sources.storage import materialize
 
-# The z score beyond which a difference is significant at the two-sided 5% level.
-_SIGNIFICANT_Z = 1.96
-
 
 def _labels(like: DataFrame, name: str, values: Sequence[str]) -> DataFrame:
     """One row per label, so that a method without any list still shows up in a comparison."""
@@ -203,70 +199,3 @@ def compare_with_served(
     challenger = recommend_als(_limited_to(model, relevant), history, settings)
     incumbent = best_entries(served, settings.length)
     return compare_lists(incumbent, challenger, relevant, settings.length)
-
-
-def ab_test_readout(
-    list_requests: DataFrame,
-    events: DataFrame,
-    served: DataFrame,
-    model: FactorModel,
-    experiment: str = "served-or-saved",
-    length: int = LIST_LENGTH,
-) -> DataFrame:
-    """Split live users between the served lists and a model's, and say which arm does better.
-
-    A user enters with their first list request, provided that both arms have a list for them, and
-    is assigned by a hash of their id and the experiment's name. They convert if they afterwards
-    like a movie on their arm's list. Users are the unit of the test, so a busy shared account
-    weighs no more than anyone else. Each arm's row has its `lift` in conversion rate over the
-    other, a pooled two-proportion `z_score`, and the verdict 'better', 'worse' or 'undecided'.
-    """
-    in_control = F.pmod(F.xxhash64(F.lit(experiment), "user_id"), F.lit(2)) == 0
-    entrants = materialize(
-        list_requests.groupBy("user_id")
-        .agg(F.count("*").alias("n_requests"), F.min("requested_at").alias("entered_at"))
-        .join(model.users, "user_id", "left_semi")
-        .join(served.select("user_id").distinct(), "user_id", "left_semi")
-    )
-    lists = from_sources(
-        served=best_entries(served.where(in_control), length),
-        model=candidates(model, length, entrants.where(~in_control)),
-    )
-    # A user's clock may be missing or ahead, but no rating was made after it arrived.
-    likes = (
-        events.where(F.col("rating") >= LIKED_RATING)
-        .groupBy("user_id", "movie_id")
-        .agg(F.max(F.least("rated_at", "received_at")).alias("liked_at"))
-    )
-    arms = (
-        lists.join(likes, ["user_id", "movie_id"], "left")
-        .join(entrants, "user_id")
-        .groupBy("user_id", F.col("source").alias("arm"), "n_requests")
-        .agg(F.count_if(F.col("liked_at") >= F.col("entered_at")).alias("n_hits"))
-        .groupBy("arm")
-        .agg(
-            F.count("*").alias("n_users"),
-            F.sum("n_requests").alias("n_requests"),
-            F.sum("n_hits").alias("n_hits"),
-            F.count_if(F.col("n_hits") > 0).alias("n_converted"),
-        )
-    )
-    both = _labels(arms, "arm", ["served", "model"]).join(arms, "arm", "left").fillna(0)
-    return _with_verdict(both)
-
-
-def _with_verdict(arms: DataFrame) -> DataFrame:
-    """Add a two-proportion z test to the two rows of an experiment."""
-    users, converted = F.col("n_users"), F.col("n_converted")
-    all_users, all_converted = (F.sum(c).over(Window.partitionBy()) for c in (users, converted))
-    rate, pooled = F.try_divide(converted, users), F.try_divide(all_converted, all_users)
-    lift = rate - F.try_divide(all_converted - converted, all_users - users)
-    spread = F.try_divide(all_users, users.cast("double") * (all_users - users))
-    std_error = F.sqrt(pooled * (1 - pooled) * spread)
-    z_score = F.col("z_score")
-    verdict = F.when(z_score > _SIGNIFICANT_Z, "better").when(z_score < -_SIGNIFICANT_Z, "worse")
-    return (
-        arms.withColumns({"conversion_rate": rate, "lift": lift, "std_error": std_error})
-        .withColumn("z_score", F.try_divide("lift", "std_error"))
-        .withColumn("verdict", verdict.otherwise("undecided"))
-    )

@@ -1,12 +1,17 @@
-"""Bringing a saved model up to date without training from scratch."""
+"""Bringing a saved model up to date without training from scratch.
+
+Vectors are solved with the rank and regularization that the model was fitted with.
+"""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.model import FactorModel
 from marquee.operators.alternation import SideSolver, alternate, last_of, rated_pairs
-from marquee.operators.joins import lookup
-from marquee.settings import AlsSettings
+from marquee.operators.joins import lookup, replace_keys
+from marquee.sources.storage import materialize
 
 
 def all_ratings(history: DataFrame, events: DataFrame) -> DataFrame:
@@ -15,9 +20,7 @@ def all_ratings(history: DataFrame, events: DataFrame) -> DataFrame:
     return history.select(columns).unionByName(events.select(columns))
 
 
-def fold_in_users(
-    model: FactorModel, history: DataFrame, events: DataFrame, reg: float = AlsSettings.reg_param
-) -> DataFrame:
+def fold_in_users(model: FactorModel, history: DataFrame, events: DataFrame) -> DataFrame:
     """Fresh vectors for the users who rated a modelled movie in the feed.
 
     Each is solved from all of the user's ratings against the fixed movie vectors.
@@ -27,23 +30,32 @@ def fold_in_users(
     pairs = rated_pairs(lookup(all_ratings(history, events), active, "user_id", "left_semi"))
     known = model.users.select("user_id", F.lit(True).alias("is_known"))
     return (
-        SideSolver(pairs, "user", AlsSettings(model.rank, reg))
+        SideSolver(pairs, "user", model.update_settings())
         .solve(model.movies)
         .join(known, "user_id", "left")
         .select("user_id", F.isnull("is_known").alias("is_new"), "n_ratings", "loss", "features")
     )
 
 
-def fold_in_movies(
-    model: FactorModel, ratings: DataFrame, reg: float = AlsSettings.reg_param
-) -> DataFrame:
+def fold_in_movies(model: FactorModel, ratings: DataFrame) -> DataFrame:
     """Vectors for the rated movies that the model lacks, solved against the fixed user vectors."""
     unknown = rated_pairs(lookup(ratings, model.movies.select("movie_id"), "movie_id", "left_anti"))
-    return SideSolver(unknown, "movie", AlsSettings(model.rank, reg)).solve(model.users)
+    return SideSolver(unknown, "movie", model.update_settings()).solve(model.users)
+
+
+def catch_up(model: FactorModel, history: DataFrame, events: DataFrame) -> FactorModel:
+    """Solve every user who has an event or no vector, and then every movie without a vector."""
+    model, ratings = model.bare(), all_ratings(history, events)
+    active = events.select("user_id").distinct()
+    unchanged = model.users.select("user_id").join(active, "user_id", "left_anti")
+    pairs = rated_pairs(lookup(ratings, unchanged, "user_id", "left_anti"))
+    users = materialize(SideSolver(pairs, "user", model.update_settings()).solve(model.movies))
+    model = replace(model, users=materialize(replace_keys(model.users, users, "user_id")))
+    movies = fold_in_movies(model, ratings).select(model.movies.columns)
+    return replace(model, movies=materialize(model.movies.union(movies)))
 
 
-def warm_start(
-    model: FactorModel, ratings: DataFrame, iterations: int = 3, reg: float = AlsSettings.reg_param
-) -> FactorModel:
+def warm_start(model: FactorModel, ratings: DataFrame, iterations: int = 3) -> FactorModel:
     """Continue a model's fit on new ratings. New ids join as soon as a partner has a vector."""
-    return last_of(alternate(ratings, AlsSettings(model.rank, reg, iterations), start=model))
+    settings = replace(model.update_settings(), max_iter=iterations)
+    return replace(last_of(alternate(ratings, settings, start=model)), settings=model.settings)

@@ -1,16 +1,20 @@
-"""The one-command run, from delivered lines to loaded lookup tables."""
+"""One-command runs, from raw input to loaded lookup tables and their answers."""
 
 import logging
 from collections.abc import Sequence
 
-from marquee.plans.loading import load_deliveries, ready_deliveries
+from pyspark.sql import DataFrame, SparkSession
+
+from marquee.operators.enrichment import first_matches
+from marquee.plans.loading import load_dataset, load_deliveries
 from marquee.plans.serving import ServingTables
 from marquee.plans.training import train_and_publish
 from marquee.settings import AlsSettings, ListSettings
-from marquee.sources.deliveries import list_deliveries
+from marquee.sources.deliveries import Deliveries
 from marquee.sources.published import Publication
 from marquee.sources.staging import stage_deliveries
 from marquee.sources.tables import Tables
+from marquee.sources.text_files import TextFormat
 
 log = logging.getLogger(__name__)
 
@@ -30,18 +34,47 @@ def files_to_serving_tables(
     what the one before it wrote. A failure stops the run, and a restart can skip what is done.
     """
     spark, deliveries = source.spark, f"{workspace}/deliveries"
-    publication = Publication(spark, f"{workspace}/published")
-    if skip_training and not publication.has_lists():
-        raise FileNotFoundError(f"Cannot skip training: no lists in {publication.lists_path}")
-
+    publication = _publication(spark, workspace, skip_training)
     if not skip_staging:
         log.info("Staging deliveries in %s", deliveries)
         stage_deliveries(deliveries, source.read("rating_lines"), source.read("movie_lines"))
     if not skip_training:
-        ready = ready_deliveries(list_deliveries(spark, deliveries))
-        log.info("Training on %d deliveries", len(ready))
-        ratings, movies = load_deliveries(spark, ready)
+        ratings, movies = load_deliveries(Deliveries.below(spark, deliveries))
         train_and_publish(ratings, movies, publication.folder, als, lists, grid)
-    tables = ServingTables(spark, f"{workspace}/serving")
+    return _load(publication, workspace)
+
+
+def train_and_answer(
+    dataset: str,
+    logs: Tables,
+    workspace: str,
+    als: AlsSettings = AlsSettings(),
+    lists: ListSettings = ListSettings(),
+    grid: Sequence[AlsSettings] = (),
+    text: TextFormat = TextFormat(),
+    skip_training: bool = False,
+) -> DataFrame:
+    """Train on a dataset folder, load what was published, and answer all requests from that.
+
+    `logs` holds the requests, and the title searches that details come from. The stages write
+    `published` and `serving` in the workspace, and a failure stops the run.
+    """
+    publication = _publication(logs.spark, workspace, skip_training)
+    requests, matches = logs.read("api_requests"), first_matches(logs.read("title_searches"))
+    if not skip_training:
+        ratings, movies = load_dataset(logs.spark, dataset, text)
+        train_and_publish(ratings, movies, publication.folder, als, lists, grid)
+    return _load(publication, workspace).answers(requests, matches)
+
+
+def _publication(spark: SparkSession, workspace: str, skip_training: bool) -> Publication:
+    publication = Publication(spark, f"{workspace}/published")
+    if skip_training and not publication.has_lists():
+        raise FileNotFoundError(f"Cannot skip training: no lists in {publication.lists_path}")
+    return publication
+
+
+def _load(publication: Publication, workspace: str) -> ServingTables:
+    tables = ServingTables(publication.spark, f"{workspace}/serving")
     tables.load(publication)
     return tables

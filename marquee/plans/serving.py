@@ -7,7 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.answers import MAX_LIMIT, serving_counts, with_titles
+from marquee.operators.answers import MAX_LIMIT, all_answers, serving_counts, with_titles
+from marquee.operators.enrichment import details, with_details, with_matches
 from marquee.operators.joins import lookup
 from marquee.operators.lists import ENTRY_COLUMNS, best_entries, ordered_movie_ids, rank_entries
 from marquee.session import concurrently
@@ -23,7 +24,7 @@ _ENTRY_SCHEMA = "user_id bigint, movie_id bigint, score double"
 class ServingTables:
     """The `recommendations` and `movies` tables in a folder.
 
-    Each is sorted by its key across files, so Parquet statistics narrow a lookup to one row group.
+    Each is laid out by its key, so a lookup reads little more than the rows that it returns.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -39,17 +40,16 @@ class ServingTables:
         Readers see a table's old rows until its new ones are complete.
         """
 
-        def fill(table: KeyedTable, read: Callable[[], DataFrame], *order: str) -> None:
+        def fill(table: KeyedTable, read: Callable[[], DataFrame]) -> None:
             if refresh or table.read().isEmpty():
-                table.replace(read().orderBy(*order))
+                table.replace(read())
                 log.info("Loaded %s", table.path)
             else:
                 log.info("Left %s as it is", table.path)
 
-        # Sorting by movie as well lets a very long list span several tasks.
         loads = [
-            partial(fill, self.recommendations, publication.read_lists, "user_id", "movie_id"),
-            partial(fill, self.movies, publication.read_catalog, "movie_id"),
+            partial(fill, self.recommendations, publication.read_lists),
+            partial(fill, self.movies, publication.read_catalog),
         ]
         concurrently(self._spark, loads)
 
@@ -57,11 +57,29 @@ class ServingTables:
         """One row: how many users have lists and how many movies are loaded."""
         return serving_counts(self.recommendations.read(), self.movies.read())
 
-    def list_of(self, user_id: int, limit: int) -> DataFrame:
-        """One user's first entries in order, with title and genres. The limit is held to 1..50."""
-        entries = self.recommendations.read().where(F.col("user_id") == user_id)
+    def list_of(self, user_id: int, limit: int, matches: DataFrame | None = None) -> DataFrame:
+        """One user's first entries in order, with title and genres. The limit is held to 1..50.
+
+        Given the `matches` of title searches, the entries have poster and details as well.
+        """
+        entries = self.recommendations.read(keys=self._key("user_id", user_id))
         first = best_entries(entries, max(1, min(limit, MAX_LIMIT)))
-        return with_titles(first, self.movies.read()).orderBy("rank")
+        if matches is None:
+            return with_titles(first, self.movies.read()).orderBy("rank")
+        matched = with_titles(first, with_matches(self.movies.read(), matches))
+        return matched.withColumns(details()).drop("match").orderBy("rank")
+
+    def movie(self, movie_id: int, matches: DataFrame | None = None) -> DataFrame:
+        """One movie, or no row. Given `matches`, it has poster and details as well."""
+        found = self.movies.read(keys=self._key("movie_id", movie_id))
+        return found if matches is None else with_details(found, matches)
+
+    def answers(self, requests: DataFrame, matches: DataFrame) -> DataFrame:
+        """Every list and movie request answered, with poster and details."""
+        return all_answers(requests, self.recommendations.read(), self.movies.read(), matches)
+
+    def _key(self, name: str, value: int) -> DataFrame:
+        return self._spark.range(1).select(F.lit(value).alias(name))
 
     def lists(self) -> DataFrame:
         """One row per user: all their movies in order, their top score, and how many are known."""

@@ -4,11 +4,14 @@ Each table job creates its table on the first run and only merges on later ones.
 repeated without changing the result.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.model import FactorModel
 from marquee.operators import refit
+from marquee.operators.blending import build_lists
 from marquee.operators.content import recommend_content
 from marquee.operators.enrichment import first_matches
 from marquee.operators.joins import replace_keys
@@ -19,9 +22,11 @@ from marquee.operators.merging import (
     catalog_changes,
     current_ratings,
 )
+from marquee.plans.publishing import MeasuredLists, measure_lists, write_publication
 from marquee.settings import ListSettings
-from marquee.sources.models import save_model
-from marquee.sources.storage import materialize
+from marquee.sources.models import load_model, require_replaceable, save_model
+from marquee.sources.published import Publication
+from marquee.sources.storage import Scratch, materialize, url_of
 from marquee.sources.tables import SCHEMAS
 from marquee.sources.versioned import KeyedTable
 
@@ -29,8 +34,7 @@ from marquee.sources.versioned import KeyedTable
 def upsert_ratings(history: DataFrame, events: DataFrame, path: str) -> DataFrame:
     """Merge the feed into a table of current ratings, and return its rows with their `origin`."""
     table = KeyedTable(history.sparkSession, path, CURRENT_RATINGS_SCHEMA, ["user_id", "movie_id"])
-    if not table.exists():
-        table.replace(current_ratings(history))
+    table.start_with(lambda: current_ratings(history))
     table.merge(events, current_ratings)
     origin = F.when(F.isnull("event_id"), "history").otherwise("feed")
     return table.read().select("user_id", "movie_id", "rating", "rated_at", origin.alias("origin"))
@@ -39,8 +43,7 @@ def upsert_ratings(history: DataFrame, events: DataFrame, path: str) -> DataFram
 def upsert_catalog(movies: DataFrame, delivered: DataFrame, path: str) -> DataFrame:
     """Merge delivered movies into a catalog table, and return its rows with what this run did."""
     table = KeyedTable(movies.sparkSession, path, SCHEMAS["movies"], ["movie_id"])
-    if not table.exists():
-        table.replace(blank_texts_as_null(movies))
+    table.start_with(lambda: blank_texts_as_null(movies))
     changes = materialize(catalog_changes(table.read(), delivered))
     table.upsert(changes)
     merged = table.read().join(changes.select("movie_id", "change_kind"), "movie_id", "left")
@@ -56,8 +59,7 @@ def override_cold_users(
 ) -> DataFrame:
     """In a stored copy of the served lists, give every cold user with a profile a genre list."""
     table = KeyedTable(served.sparkSession, path, LIST_SCHEMA, ["user_id"])
-    if not table.exists():
-        table.replace(from_sources(served=rank_entries(served)))
+    table.start_with(lambda: from_sources(served=rank_entries(served)))
     table.upsert(from_sources(content=recommend_content(ratings, movies, settings)))
     return table.read()
 
@@ -75,7 +77,7 @@ def fold_in_users(
 ) -> DataFrame:
     """Save a copy of the model with fresh vectors for the feed's users, and return those."""
     fresh = materialize(refit.fold_in_users(model, history, events))
-    save_model(FactorModel(replace_keys(model.bare().users, fresh, "user_id"), model.movies), path)
+    save_model(replace(model, users=replace_keys(model.bare().users, fresh, "user_id")), path)
     return fresh
 
 
@@ -84,7 +86,7 @@ def fold_in_movies(
 ) -> DataFrame:
     """Save a copy of the model with vectors for the movies it lacked, and return those."""
     fresh = materialize(refit.fold_in_movies(model, refit.all_ratings(history, events)))
-    save_model(FactorModel(model.users, replace_keys(model.bare().movies, fresh, "movie_id")), path)
+    save_model(replace(model, movies=replace_keys(model.bare().movies, fresh, "movie_id")), path)
     return fresh
 
 
@@ -93,3 +95,29 @@ def warm_start(model: FactorModel, history: DataFrame, events: DataFrame, path:
     refitted = refit.warm_start(model, refit.all_ratings(history, events))
     save_model(refitted, path)
     return refitted.rows()
+
+
+def update_and_publish(
+    model_path: str,
+    history: DataFrame,
+    events: DataFrame,
+    movies: DataFrame,
+    output: str,
+    settings: ListSettings = ListSettings(),
+) -> MeasuredLists:
+    """Bring new ratings, users and movies into a saved model, and publish it with fresh lists.
+
+    The model at `model_path` stays as it is, so `output` must not be the folder that holds it.
+    """
+    spark = history.sparkSession
+    publication, results = Publication(spark, output), Scratch(spark)
+    if url_of(spark, model_path) == url_of(spark, publication.model_path):
+        raise ValueError(f"The model is read from {model_path}, so it must be saved elsewhere")
+    require_replaceable(spark, publication.model_path)
+    with Scratch(spark):
+        model = refit.catch_up(load_model(spark, model_path), history, events)
+        entries = build_lists(model, refit.all_ratings(history, events), movies, settings)
+        lists = measure_lists(results.store(entries), movies)
+        save_model(model, publication.model_path)
+    write_publication(publication, lists.entries, movies)
+    return lists

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators import accuracy, experiments, list_quality
+from marquee.operators import accuracy, experiments, list_quality, trials
 from marquee.operators.answers import history_beside_lists, on_route
 from marquee.operators.collaborative import candidates
 from marquee.operators.lists import best_entries
@@ -111,10 +111,16 @@ def compare_list_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_ab_test_readout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live users split between the served lists and the saved model, and which does better."""
+    """A replay of live users split between the served lists and the saved model's."""
     tables = Tables(spark, data_dir)
     requests = on_route(tables.read("api_requests"), "recommend")
-    return experiments.ab_test_readout(requests, tables.events(), tables.served(), tables.model())
+    return trials.ab_test_readout(requests, tables.events(), tables.served(), tables.model())
+
+
+def trial_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each trial that was run live, which arm's lists led more users to like a movie."""
+    tables = Tables(spark, data_dir)
+    return trials.trial_readout(tables.read("trial_answers"), tables.read("trial_ratings"))
 
 
 def history_vs_recs(spark: SparkSession, data_dir: str) -> DataFrame:

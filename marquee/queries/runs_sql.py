@@ -4,9 +4,11 @@ from marquee.queries.shared_sql import (
     ALS_LISTS,
     CONTENT_LISTS,
     HYBRID_POOLS,
+    SERVED,
     TASTES,
     WHOLE_HISTORY,
     hybrid_lists,
+    ranked,
     statement,
 )
 
@@ -27,3 +29,22 @@ REPUBLISH_HYBRID_FROM_SAVED_MODEL = statement(
 SELECT *, 'hybrid' AS source FROM ({hybrid_lists(0.7)})
 UNION ALL SELECT *, 'content' FROM content_lists""",
 )
+
+PUBLISH_AB_TEST_LISTS = statement(
+    WHOLE_HISTORY,
+    TASTES,
+    CONTENT_LISTS,
+    ALS_LISTS,
+    f"""
+both_lists AS (
+  SELECT *, 'control' AS arm FROM ({ranked(SERVED, 10)})
+  UNION ALL SELECT *, 'candidate' FROM als_lists
+  UNION ALL SELECT *, 'candidate' FROM content_lists),
+entrants AS (
+  SELECT user_id,
+         ((user_id::HUGEINT * 1000003 + 42) * 48271 % 2147483647 + 2147483647) % 2147483647 AS h
+  FROM both_lists GROUP BY user_id HAVING count(DISTINCT arm) = 2)""",
+    """
+SELECT user_id, arm, rank, movie_id, score FROM both_lists JOIN entrants USING (user_id)
+WHERE (arm = 'candidate') = (h * h % 2147483647 % 100 < 50)""",
+)

@@ -35,7 +35,8 @@ def answer_recommend_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     requests = answers.on_route(tables.read("api_requests"), "recommend")
     matches = enrichment.first_matches(tables.read("title_searches"))
-    return answers.detailed_list_answers(requests, tables.served(), tables.movies(), matches)
+    answered = answers.detailed_list_answers(requests, tables.served(), tables.movies(), matches)
+    return answered.drop("score")
 
 
 def lookup_recs_catalog_only(spark: SparkSession, data_dir: str) -> DataFrame:

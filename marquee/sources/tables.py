@@ -36,6 +36,13 @@ SCHEMAS = {
         "hits array<struct<external_id: bigint, poster_path: string, overview: string, "
         "release_date: string, vote_average: double>>"
     ),
+    "trial_answers": (
+        "request_id bigint, requested_at timestamp, trial string, arm string, user_id bigint, "
+        "rank int, movie_id bigint"
+    ),
+    "trial_ratings": (
+        "event_id bigint, user_id bigint, movie_id bigint, rating double, rated_at timestamp"
+    ),
 }
 
 

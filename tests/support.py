@@ -23,7 +23,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+            if path.exists():
+                connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
         return pa.table(connection.sql(sql).arrow())
 
 

@@ -1,5 +1,6 @@
 """Fitting and updating models, against brute force and by held-out accuracy."""
 
+from dataclasses import replace
 from itertools import pairwise
 
 import numpy as np
@@ -10,12 +11,14 @@ from marquee.model import FactorModel
 from marquee.operators import alternation
 from marquee.operators.als import fit_als
 from marquee.operators.alternation import alternate, last_of
+from marquee.operators.blending import build_lists
+from marquee.operators.refit import all_ratings
 from marquee.operators.splitting import split_at_random, split_by_time, split_into_folds
 from marquee.operators.tuning import GridResult, convergence_curve, cross_validate
 from marquee.plans import upkeep
 from marquee.queries import modelling
 from marquee.settings import AlsSettings
-from marquee.sources.models import load_model
+from marquee.sources.models import load_model, save_model
 from marquee.sources.tables import Tables
 from tests.brute_force import (
     assert_close_vectors,
@@ -192,6 +195,38 @@ def test_folding_in_movies_solves_only_those_the_model_lacks(tables, tmp_path):
     assert_same_rows(stored.users, saved.users)
 
 
+def test_users_are_folded_in_with_the_regularization_of_the_saved_model(spark, awkward_dir, tmp_path):
+    tables = Tables(spark, awkward_dir)
+    settings = AlsSettings(tables.model().rank, reg_param=0.5)
+    save_model(replace(tables.model(), settings=settings), f"{tmp_path}/old")
+    saved = load_model(spark, f"{tmp_path}/old")
+    fresh = upkeep.fold_in_users(saved, tables.ratings(), tables.events(), f"{tmp_path}/new")
+    rated = triples_of(all_ratings(tables.ratings(), tables.events()).join(fresh, "user_id"))
+    _assert_solutions(fresh, solve_all(rated, vectors_of(saved.movies), reg=0.5))
+    assert load_model(spark, f"{tmp_path}/new").settings == settings
+
+
+def test_an_update_solves_changed_users_then_new_movies_and_publishes(tables, tmp_path):
+    settings, old = AlsSettings(tables.model().rank, reg_param=0.5), f"{tmp_path}/old/als_model"
+    saved = save_model(replace(tables.model(), settings=settings), old)
+    users, movies = vectors_of(saved.users), vectors_of(saved.movies)
+    ratings = all_ratings(tables.ratings(), tables.events())
+    rated, unchanged = triples_of(ratings), users.keys() - {e[0] for e in triples_of(tables.events())}
+    users |= only_vectors(solve_all([row for row in rated if row[0] not in unchanged], movies, 0.5))
+    movies |= only_vectors(solve_all([r for r in swapped(rated) if r[0] not in movies], users, 0.5))
+
+    inputs = old, tables.ratings(), tables.events(), tables.movies()
+    lists = upkeep.update_and_publish(*inputs, f"{tmp_path}/new")
+    updated = load_model(tables.spark, f"{tmp_path}/new/als_model")
+    assert updated.settings == settings
+    assert_close_vectors(vectors_of(updated.users), users)
+    assert_close_vectors(vectors_of(updated.movies), movies)
+    assert_same_rows(lists.entries, build_lists(updated, ratings, tables.movies()))
+    with pytest.raises(ValueError, match="saved elsewhere"):
+        upkeep.update_and_publish(*inputs, f"{tmp_path}/old/")
+    assert_same_rows(load_model(tables.spark, old).rows(), tables.model().rows())
+
+
 def test_a_warm_start_equals_three_iterations_by_hand(tables):
     users, movies = vectors_of(tables.model().users), vectors_of(tables.model().movies)
     rated = triples_of(tables.ratings()) + triples_of(tables.events())

@@ -18,7 +18,7 @@ from marquee.operators.profiling import user_segments
 from marquee.operators.splitting import split_at_random
 from marquee.plans import training
 from marquee.plans.training import Evaluation, train_and_publish
-from marquee.queries import loading, recommending_sql, runs, runs_sql
+from marquee.queries import loading, recommending_sql, runs, runs_sql, serving_sql
 from marquee.settings import AlsSettings, ListSettings
 from marquee.sources import storage
 from marquee.sources.models import load_model
@@ -208,10 +208,43 @@ def test_train_republish_load_and_look_up(spark, awkward_dir, tmp_path, capsys):
     assert _command("lookup", "--tables", lookup_tables, "--user", 99999) == 1
 
 
+def test_requests_are_answered_in_detail_from_freshly_trained_lists(
+    spark, awkward_dir, tmp_path, capsys
+):
+    run = ["train-and-answer", "--data", awkward_dir, "--workspace", tmp_path, *QUICK_FIT]
+    assert _command(*run, "--output", tmp_path / "first", "--skip-training") == 1
+    assert _command(*run, "--output", tmp_path / "first") == 0
+    later = ["--tables", tmp_path / "serving", "--logs", awkward_dir]
+    assert _command("answer", *later, "--output", tmp_path / "second") == 0
+    answers, again = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("first", "second"))
+    assert_same_rows(again, answers)
+
+    published = Publication(spark, f"{tmp_path}/published").read_lists()
+    published.withColumnRenamed("score", "pred_rating").write.parquet(f"{tmp_path}/served_recs.parquet")
+    for name in ("api_requests", "movies", "title_searches"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{awkward_dir}/{name}.parquet")
+    statements = serving_sql.ANSWER_RECOMMEND_REQUESTS, serving_sql.ANSWER_MOVIE_REQUESTS
+    for route, statement in zip(("recommend", "movie"), statements):
+        expected = run_sql(statement, str(tmp_path))
+        assert_same_rows(answers.where(answers.route == route)[expected.column_names], expected)
+    assert answers.where("rank > 0").join(published, published.columns, "left_anti").isEmpty()
+
+    entry = answers.where("rank = 1").orderBy(F.desc("overview")).first().asDict()
+    shown = ("movie_id", "title", "genres", "poster_url", "overview", "release_date", "vote_average")
+    for key in (["--user", entry["user_id"]], ["--movie", entry["movie_id"]]):
+        assert _command("lookup", *later, *key) == 0
+        assert _printed(capsys)[0].items() >= {name: entry[name] for name in shown}.items()
+
+
 def test_upkeep_streams_and_queries_from_the_command_line(spark, awkward_dir, tmp_path):
     data = ["--data", awkward_dir]
     assert _command("update-model", "movies", *data, "--output", tmp_path / "model") == 0
     assert load_model(spark, f"{tmp_path}/model").movies.count() == 90
+    update = ["update", *data, "--model", tmp_path / "model", "--output", tmp_path / "updated"]
+    assert _command(*update, "--top-n", 2) == 0
+    assert Publication(spark, f"{tmp_path}/updated").has_lists()
+    assert _command("start-trial", *data, "--output", tmp_path / "trial", "--share", 101) == 1
+    assert _command("start-trial", *data, "--output", tmp_path / "trial", "--seed", 1) == 0
     assert _command("merge-ratings", *data, "--table", tmp_path / "ratings") == 0
     assert _command("stream", "trending", *data, "--folder", tmp_path / "trending") == 0
     assert list(tmp_path.glob("trending/chart/*/part-*"))
