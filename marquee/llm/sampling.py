@@ -9,8 +9,8 @@ from marquee.operators.ranking import top_n
 
 # One example in this many is reserved for calibration.
 FOLDS = 5
-# The largest top-n that Spark cuts before a shuffle.
-_ROWS_PER_SHARD = 1000
+# A class is sampled in shards that each give this many rows, so that no class meets in one task.
+_ROWS_PER_SHARD = 32
 
 
 def split_examples(
@@ -28,11 +28,9 @@ def split_examples(
     shard = F.pmod(F.xxhash64("key"), F.lit(-(-max_examples // _ROWS_PER_SHARD)))
     keys = keyed.select(*identity, shard.alias("shard")).distinct()
     shortlist = top_n(keys, [*classes, "shard"], [reserved, "key"], _ROWS_PER_SHARD)
-    chosen = (
-        top_n(shortlist, classes, [reserved, "key"], max_examples)
-        .where(~reserved | (F.col("rank") == 1))
-        .orderBy("rank", *identity)
-        .limit(max_examples)
-    )
+    first = F.min_by("key", F.struct(reserved, "key")).alias("key")
+    lent = shortlist.groupBy(*classes).agg(first, F.lit(0).alias("rank")).where(reserved)
+    ranked = shortlist.where(~reserved).select(lent.columns).union(lent)
+    chosen = ranked.orderBy("rank", *identity).limit(max_examples)
     sample = keyed.join(F.broadcast(chosen), identity, "left_semi").dropDuplicates(identity)
     return sample, keyed.where(reserved)
