@@ -62,9 +62,9 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 def hash_seeds(data: np.ndarray, anchors: np.ndarray, length: int, salts: np.ndarray) -> np.ndarray:
     """The salted FNV-1a hash of the seed at each anchor."""
-    hashes = salts.astype(np.int64) << 8
+    hashes = salts.astype(np.int32) << 8
     for offset in range(seed_length(length)):
-        hashes = (hashes ^ data[anchors + offset]) * 0x100000001B3
+        hashes = (hashes ^ data[anchors + offset]) * 0x01000193
     return hashes
 
 

@@ -32,6 +32,7 @@ from marquee.llm.kernels.repeats import (
     substrings,
 )
 from marquee.session import task_count
+from marquee.sources.storage import Scratch
 
 # An anchor with more occurrences than this is spread over buckets of about this size.
 BUCKET_ROWS = 2048
@@ -41,7 +42,7 @@ _PASSAGES_PER_BATCH = 10_000
 # A row with text is a passage still to be judged. One without is a span to remove.
 _FINDINGS = pa.schema(
     {
-        "bucket": pa.int64(),
+        "bucket": pa.int32(),
         "is_split": pa.bool_(),
         "doc": pa.int64(),
         "text_hash": pa.int32(),
@@ -77,13 +78,18 @@ def remove_repeats(
     texts = given.rows.withColumns({"doc": id_of(given[id_col], text), "text_hash": F.hash(text)})
     raw = F.coalesce(F.col(text).cast("binary"), F.lit(b""))
 
+    kept = Scratch(docs.sparkSession)
+    with Scratch(docs.sparkSession):
+        marks = _shared_anchors(texts.select("doc", raw.alias("text")), length)
+        with kept.collecting():
+            marks = store(marks)
+
     # Both joins take all of `texts`, so that Spark shuffles it once and reads that twice.
-    marked = texts.join(_shared_anchors(texts.select("doc", raw.alias("text")), length), "doc")
-    findings = marked.mapInArrow(
+    findings = texts.join(marks, "doc").mapInArrow(
         partial(_cut_passages, length, text), from_arrow_schema(_FINDINGS)
     )
     findings = _sort_buckets(findings, length)
-    bucket = F.when(F.col("text").isNull(), F.col("doc")).otherwise(F.xxhash64("text"))
+    bucket = F.when(F.isnull("text"), F.col("doc") % 2**31).otherwise(F.hash("text")).cast("int")
     findings = _sort_buckets(findings.withColumn("bucket", bucket), length)
 
     spans = F.collect_list(F.struct("text_hash", "start", "end")).alias("spans")
@@ -99,9 +105,9 @@ def remove_repeats(
 
 
 def _shared_anchors(texts: DataFrame, length: int) -> DataFrame:
-    """For each document, as `marks`, its passages whose anchor occurs more than once anywhere.
+    """For each document, the `places` of its passages whose anchor occurs more than once anywhere.
 
-    A mark's `piece` is 0, or else says in which of its anchor's several buckets it belongs.
+    Their `pieces` are 0, or else say in which of an anchor's several buckets they belong.
     """
     anchors = texts.sortWithinPartitions("doc", "text").mapInArrow(
         partial(_list_anchors, length), "anchor bigint, copy int, doc bigint, place bigint"
@@ -116,9 +122,9 @@ def _shared_anchors(texts: DataFrame, length: int) -> DataFrame:
     # Neighbours stay together, so that a long periodic stretch yields few spans.
     region = F.xxhash64("doc", F.floor(F.shiftright("place", 32) / BUCKET_ROWS))
     piece = F.when(F.col("blocks") > 1, F.pmod(region, "blocks") + 1).otherwise(0)
-    mark = F.struct("place", piece.alias("piece"))
-    spread = with_block_count(shared, ["anchor"], BUCKET_ROWS)
-    return spread.repartition("doc").groupBy("doc").agg(F.collect_set(mark).alias("marks"))
+    marks = F.sort_array(F.collect_set(F.struct("place", piece.cast("int").alias("piece"))))
+    by_doc = with_block_count(shared, ["anchor"], BUCKET_ROWS).repartition("doc").groupBy("doc")
+    return by_doc.agg(marks["place"].alias("places"), marks["piece"].alias("pieces"))
 
 
 def _list_anchors(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,27 +148,24 @@ def _list_anchors(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 def _cut_passages(
     length: int, text_col: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The marked passages, each batch's in the order of their buckets so that copies compress."""
     for batch in batches:
         data, bounds = text_bytes(batch[text_col].fill_null(""))
-        owners = np.asarray(pc.list_parent_indices(batch["marks"]))
-        places, pieces = map(np.asarray, batch["marks"].flatten().flatten())
-        places = places.view(PLACE)
+        owners = np.asarray(pc.list_parent_indices(batch["places"]))
+        places = np.asarray(batch["places"].flatten()).view(PLACE)
+        pieces = np.asarray(batch["pieces"].flatten())
         firsts, sizes = bounds[owners] + places["start"], places["count"] + np.int64(length - 1)
         # A mark can overrun a text only if it was made for another text with the same id.
         fitting = np.flatnonzero(firsts + sizes <= bounds[owners + 1])
-        buckets = hash_seeds(data, (firsts + places["lead"])[fitting], length, pieces[fitting])
-        order = np.argsort(buckets, kind="stable")
-        for first in range(0, len(order), _PASSAGES_PER_BATCH):
-            part = order[first : first + _PASSAGES_PER_BATCH]
-            marks = fitting[part]
+        for first in range(0, len(fitting), _PASSAGES_PER_BATCH):
+            marks = fitting[first : first + _PASSAGES_PER_BATCH]
+            leads = places["lead"][marks]
             yield _findings(
                 batch,
                 owners[marks],
-                bucket=buckets[part],
+                bucket=hash_seeds(data, firsts[marks] + leads, length, pieces[marks]),
                 is_split=pieces[marks] > 0,
                 start=places["start"][marks],
-                lead=places["lead"][marks],
+                lead=leads,
                 text=substrings(data, firsts[marks], sizes[marks]),
             )
 
