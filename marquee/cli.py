@@ -254,7 +254,7 @@ def _parser() -> argparse.ArgumentParser:
     options = command("update", _update, data=tables, model="a saved model", output=published)
     _add_list_options(options)
 
-    options = command("start-trial", _start_trial, data=tables, output="the table of arms and lists")
+    options = command("start-trial", _start_trial, data=tables, output="the arms and their lists")
     options.add_argument("--model", metavar="FOLDER", help=saved_model)
     options.add_argument("--seed", type=int, default=42, help="take a new one for each trial")
     options.add_argument("--share", type=int, default=50, help="percent who get the model's lists")

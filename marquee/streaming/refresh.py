@@ -46,12 +46,12 @@ class ListRefresher(LiveJob):
         return user_tastes(ratings, self._catalog, self._model.movies)
 
     def prepare(self) -> None:
-        starts = {
-            self.tastes: lambda: self._summarize(self._history),
-            self.vectors: lambda: self._model.users,
-            self.lists: lambda: from_sources(served=rank_entries(self._served)),
-        }
-        concurrently(self.spark, [partial(table.start_with, rows) for table, rows in starts.items()])
+        starts = [
+            partial(self.tastes.start_with, lambda: self._summarize(self._history)),
+            partial(self.vectors.start_with, lambda: self._model.users),
+            partial(self.lists.start_with, lambda: from_sources(served=rank_entries(self._served))),
+        ]
+        concurrently(self.spark, starts)
 
     def transform(self, events: DataFrame) -> DataFrame:
         return usable_events(events)

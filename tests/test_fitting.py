@@ -195,7 +195,7 @@ def test_folding_in_movies_solves_only_those_the_model_lacks(tables, tmp_path):
     assert_same_rows(stored.users, saved.users)
 
 
-def test_users_are_folded_in_with_the_regularization_of_the_saved_model(spark, awkward_dir, tmp_path):
+def test_users_are_folded_in_with_the_saved_regularization(spark, awkward_dir, tmp_path):
     tables = Tables(spark, awkward_dir)
     settings = AlsSettings(tables.model().rank, reg_param=0.5)
     save_model(replace(tables.model(), settings=settings), f"{tmp_path}/old")
@@ -211,7 +211,8 @@ def test_an_update_solves_changed_users_then_new_movies_and_publishes(tables, tm
     saved = save_model(replace(tables.model(), settings=settings), old)
     users, movies = vectors_of(saved.users), vectors_of(saved.movies)
     ratings = all_ratings(tables.ratings(), tables.events())
-    rated, unchanged = triples_of(ratings), users.keys() - {e[0] for e in triples_of(tables.events())}
+    rated = triples_of(ratings)
+    unchanged = users.keys() - {user for user, *_ in triples_of(tables.events())}
     users |= only_vectors(solve_all([row for row in rated if row[0] not in unchanged], movies, 0.5))
     movies |= only_vectors(solve_all([r for r in swapped(rated) if r[0] not in movies], users, 0.5))
 

@@ -220,7 +220,8 @@ def test_requests_are_answered_in_detail_from_freshly_trained_lists(
     assert_same_rows(again, answers)
 
     published = Publication(spark, f"{tmp_path}/published").read_lists()
-    published.withColumnRenamed("score", "pred_rating").write.parquet(f"{tmp_path}/served_recs.parquet")
+    served = published.withColumnRenamed("score", "pred_rating")
+    served.write.parquet(f"{tmp_path}/served_recs.parquet")
     for name in ("api_requests", "movies", "title_searches"):
         (tmp_path / f"{name}.parquet").symlink_to(f"{awkward_dir}/{name}.parquet")
     statements = serving_sql.ANSWER_RECOMMEND_REQUESTS, serving_sql.ANSWER_MOVIE_REQUESTS
@@ -230,7 +231,7 @@ def test_requests_are_answered_in_detail_from_freshly_trained_lists(
     assert answers.where("rank > 0").join(published, published.columns, "left_anti").isEmpty()
 
     entry = answers.where("rank = 1").orderBy(F.desc("overview")).first().asDict()
-    shown = ("movie_id", "title", "genres", "poster_url", "overview", "release_date", "vote_average")
+    shown = "movie_id title genres poster_url overview release_date vote_average".split()
     for key in (["--user", entry["user_id"]], ["--movie", entry["movie_id"]]):
         assert _command("lookup", *later, *key) == 0
         assert _printed(capsys)[0].items() >= {name: entry[name] for name in shown}.items()

@@ -70,7 +70,10 @@ def test_missing_input_is_named_in_the_error(spark, tmp_path):
 
 @pytest.mark.parametrize("text", [TextFormat("|.", "UTF-8"), TextFormat("\t", "ISO-8859-1")])
 def test_separator_and_encoding_can_be_chosen(spark, tmp_path, text):
-    files = {"ratings.csv": "rating;movieId;userId\n4,5;1;1\n4.5;2;1\n", "movies.dat": "2;é, ü::;A\n"}
+    files = {
+        "ratings.csv": "rating;movieId;userId\n4,5;1;1\n4.5;2;1\n",
+        "movies.dat": "2;é, ü::;A\n",
+    }
     for name, lines in files.items():
         (tmp_path / name).write_text(lines.replace(";", text.separator), text.encoding)
     ratings, movies = load_dataset(spark, str(tmp_path), text)

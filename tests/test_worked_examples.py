@@ -134,7 +134,8 @@ EXPECTED = {
     # User 1's hybrid scores are (1 + alpha) / 2 for movie 2, alpha / 2 for 3 and 1 - alpha for 4.
     "sweep_alpha": [
         _sweep("default", 3, 120.0, 6 / 9),
-        *[_sweep(f"hybrid_0.{tenths}", 2 if tenths < 7 else 3, 100.0, 6 / 9) for tenths in range(4, 10)],
+        *[_sweep(f"hybrid_{alpha}", 2, 100.0, 6 / 9) for alpha in (0.4, 0.5, 0.6)],
+        *[_sweep(f"hybrid_{alpha}", 3, 100.0, 6 / 9) for alpha in (0.7, 0.8, 0.9)],
     ],
     # Two of five users convert, so the pooled standard error is sqrt(0.4 * 0.6 * (1/2 + 1/3)).
     "trial_readout": [
