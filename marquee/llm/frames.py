@@ -40,8 +40,7 @@ class Renamed:
 
     def restore(self, rows: DataFrame, **results: Column) -> DataFrame:
         """The caller's columns, followed by results that replace any of the same names."""
-        names = self._names.items()
-        kept = [F.col(neutral).alias(name) for neutral, name in names if name.lower() not in results]
+        kept = [F.col(a).alias(b) for a, b in self._names.items() if b.lower() not in results]
         return rows.select(*kept, *[value.alias(name) for name, value in results.items()])
 
 

@@ -97,7 +97,8 @@ class _Forger(Random):
     def _secret(self) -> tuple[str, str, str]:
         alphabet = self.choice([_BASE62, _BASE62 + "+/", _BASE62 + "_-"])
         key, hex_key = self._text(alphabet, 20, 64), self._text(_HEX, 16, 64)
-        token = self.choice([self.choice(_PREFIXES) + self._text(_BASE62, 20, 48), self._jwt(), key])
+        marked = self.choice(_PREFIXES) + self._text(_BASE62, 20, 48)
+        token = self.choice([marked, self._jwt(), key])
         chosen = self._words("", 1).title() + self._text(string.digits, 1, 4) + self.choice("!#$%*")
         password = self.choice([self._text(_BASE62 + "!#$%&*", 8, 20), chosen])
         pem = self.choice(["", "RSA ", "EC ", "OPENSSH "]) + "PRIVATE KEY"
@@ -124,6 +125,7 @@ class _Forger(Random):
         path = f"/{self._words('/', 3)}{number}{self.choice(['', '.html', '.py', '.tar.gz'])}"
         stamp = "-".join(self._text(string.digits, size, size) for size in (4, 2, 2, 6))
         blob = self._text(_BASE62 + "+/", 40, 120)
+        blob_name = self.choice(["data:image/png;base64,", 'integrity="sha384-', "ssh-rsa "])
         digest_name = self.choice(["commit ", "sha256:", "md5 ", "checksum = ", "id=", ""])
         return self.choice(
             [
@@ -131,13 +133,13 @@ class _Forger(Random):
                 self._assigned(self.choice([name, self._words("", 1), f"self.{camel}"])),
                 self._login(self.choice([stand_in, "password", "pass"])),
                 self._block(self.choice(["PUBLIC KEY", "CERTIFICATE", "PGP SIGNATURE"])),
-                ("", self.choice([name + number, camel + number, camel[0].lower() + camel[1:]]), ""),
+                ("", self.choice([name, camel, camel[0].lower() + camel[1:]]) + number, ""),
                 (self.choice(["", mailbox]), host, ""),
                 self.choice([("https:", f"//{host}{path}", ""), ("", path, "")]),
                 ("", self.choice([stamp, f"{name}-{stamp}", f"{name}-1.{number}.0"]), ""),
                 (digest_name, self._text(_HEX, 16, 23), ""),
                 (digest_name, str(uuid.UUID(int=self.getrandbits(128), version=4)), ""),
-                (self.choice(["data:image/png;base64,", 'integrity="sha384-', "ssh-rsa "]), blob, ""),
+                (blob_name, blob, ""),
             ]
         )
 

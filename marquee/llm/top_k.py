@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from marquee.llm.frames import is_finite_vector
@@ -42,7 +42,8 @@ def nearest_by_inner_product(
         .where(F.col("id").isNotNull() & is_finite_vector("vector"))
         for side in (queries, candidates)
     ]
-    counts, widths = zip(*[side.agg(F.count("*"), F.max(F.size("vector"))).first() for side in sides])
+    shapes = [side.agg(F.count("*"), F.max(F.size("vector"))).first() for side in sides]
+    counts, widths = zip(*shapes)
     width = max(size or 1 for size in widths)
     tasks = task_count(queries.sparkSession)
     blocks, shards = (max(-(-count * width // BLOCK_CELLS), 1) for count in counts)
@@ -55,10 +56,11 @@ def nearest_by_inner_product(
         found = np.array([len(found_ids) for found_ids, _ in best], np.int64)
         return pa.table({"query_id": np.repeat(query_ids, found), "vec_id": ids, "score": scores})
 
-    def by_meeting(rows: DataFrame, block: Column, shard: Column):
+    def by_meeting(rows: DataFrame, block: Column, shard: Column) -> GroupedData:
         placed = rows.withColumn("block", block).withColumn("shard", shard)
         meeting = (F.col("block").cast("bigint") * shards + F.col("shard")).alias("meeting")
-        return placed.select("id", "vector", meeting).repartition(tasks, "meeting").groupBy("meeting")
+        placed = placed.select("id", "vector", meeting)
+        return placed.repartition(tasks, "meeting").groupBy("meeting")
 
     asked = by_meeting(sides[0], _one_of(blocks), _each_of(shards))
     offered = by_meeting(sides[1], _each_of(blocks), _one_of(shards))

@@ -96,10 +96,13 @@ def seed_hosts(rulings: DataFrame, blocked_words: Sequence[str] = ()) -> DataFra
     A host is a blocked seed if a blocked word stands between its dots and hyphens, or if rules
     block most of its pages. Otherwise it is a trusted seed if rules allow most of them.
     """
+
+    def mostly(verdict: str) -> Column:
+        return 2 * F.count_if(F.col("verdict") == verdict) > F.count("*")
+
     words = F.lit(list(blocked_words)).cast("array<string>")
-    mostly = {name: 2 * F.count_if(F.col("verdict") == name) > F.count("*") for name in (ALLOW, BLOCK)}
-    is_blocked = F.arrays_overlap(F.split("host", "[.-]"), words) | mostly[BLOCK]
-    verdict = F.when(is_blocked, BLOCK).when(mostly[ALLOW], ALLOW)
+    is_blocked = F.arrays_overlap(F.split("host", "[.-]"), words) | mostly(BLOCK)
+    verdict = F.when(is_blocked, BLOCK).when(mostly(ALLOW), ALLOW)
     return rulings.groupBy("host").agg(verdict.alias("verdict")).dropna()
 
 

@@ -60,7 +60,8 @@ def test_a_script_that_was_never_seen_is_rejected(spark, model):
 
 
 def test_the_whole_text_counts_and_not_its_beginning(spark, corpus, model):
-    de, fr = (corpus.where(f"lang = '{lang}' AND n_chars > 999").first().text for lang in ("de", "fr"))
+    long = corpus.where("n_chars > 999")
+    de, fr = (long.where(long.lang == lang).first().text for lang in ("de", "fr"))
     assert identify_language(docs_of(spark, [de * 30 + fr * 900]), model).first().lang_pred == "fr"
 
 

@@ -49,7 +49,8 @@ def _texts(rows: list) -> dict[int, str]:
 def test_all_but_the_last_stage_keep_their_columns(stages):
     for name, _ in corpus_pipeline.STAGES[:-1]:
         assert stages[name][0].__fields__ == stages["input"][0].__fields__
-        assert all(row.n_chars == len(row.text) and set(row[5:]) == {"mine"} for row in stages[name])
+        assert all(row.n_chars == len(row.text) for row in stages[name])
+        assert all(set(row[5:]) == {"mine"} for row in stages[name])
 
 
 def test_language_id_drops_what_it_rejects_and_keeps_prose(stages):

@@ -11,6 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from marquee.llm import bpe, embedding_dedup, secret_scan, suffix_dedup
+from marquee.llm.__main__ import main
 from marquee.llm.components import connected_components
 from marquee.llm.groups import tiles, with_summary
 from marquee.llm.kernels.batches import regroup, whole_groups
@@ -71,3 +72,8 @@ def test_task_code_loads_on_a_worker_that_lacks_the_package(tmp_path):
     shipped = cloudpickle.dumps([*parts, secret_scan.SecretModel])
     worker = "import pickle, sys; sys.modules['marquee'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", worker], input=shipped, cwd=tmp_path, check=True)
+
+
+def test_a_query_runs_from_the_command_line(spark, sample_dir, tmp_path):
+    main(["nearest_embeddings", "--data", sample_dir, "--output", f"{tmp_path}/found"])
+    assert spark.read.parquet(f"{tmp_path}/found").where("query_id = 0").count() == 10

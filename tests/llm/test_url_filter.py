@@ -6,7 +6,15 @@ import numpy as np
 import pytest
 
 from marquee.llm import queries
-from marquee.llm.url_filter import ALLOW, BLOCK, Propagation, Rule, host_edges, judge_urls, propagate
+from marquee.llm.url_filter import (
+    ALLOW,
+    BLOCK,
+    Propagation,
+    Rule,
+    host_edges,
+    judge_urls,
+    propagate,
+)
 from tests.llm.support import with_clashes
 from tests.support import frame, physical_plan, rows_of
 

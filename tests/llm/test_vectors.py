@@ -27,7 +27,7 @@ def _at_cosine(units: np.ndarray, cosine: float, random: np.random.Generator) ->
 
 @pytest.fixture(scope="module")
 def planted_dir(spark, tmp_path_factory) -> str:
-    """Chains just above and below the threshold, a crowd of copies and near copies, and odd rows."""
+    """Chains just above and below the threshold, many copies and near copies, and odd rows."""
     random, folder = np.random.default_rng(0), tmp_path_factory.mktemp("vectors")
     base = unit_rows(random.normal(size=(40, DIMENSION)))
     near, crowd = _at_cosine(base, 0.9301, random), np.repeat(base[:1], 40, axis=0)
@@ -37,7 +37,8 @@ def planted_dir(spark, tmp_path_factory) -> str:
     rows += [(vector, label) for vector in vectors[::20] for label in (2, None)]
     ids = (20 * random.permutation(len(rows)) - 200).tolist()
     table = frame(spark, EMBEDDINGS, [(vec_id, *row) for vec_id, row in zip(ids, rows)])
-    with_clashes(table, "vector", "node", "id", "score").write.parquet(f"{folder}/embeddings.parquet")
+    table = with_clashes(table, "vector", "node", "id", "score")
+    table.write.parquet(f"{folder}/embeddings.parquet")
     return str(folder)
 
 
