@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.functions.sets import genre_list
 from marquee.operators import answers, enrichment
+from marquee.operators.merging import blank_texts_as_null
 from marquee.plans.serving import ServingTables
 from marquee.plans.upkeep import cache_details
 from marquee.sources.published import Publication
@@ -16,7 +17,7 @@ def export_catalog_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     publication = Publication(spark, fresh_folder(spark))
     publication.write_catalog(Tables(spark, data_dir).movies())
     genres = genre_list("genres").alias("genre_list")
-    return publication.read_catalog().select("movie_id", "title", genres)
+    return blank_texts_as_null(publication.read_catalog()).select("movie_id", "title", genres)
 
 
 def publish_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,14 +132,14 @@ def test_calls_from_the_session_do_not_grow_with_the_folders(spark, tmp_path, mo
 
 def test_the_catalog_is_published_as_one_pipe_separated_file(spark, tmp_path):
     publication = Publication(spark, str(tmp_path))
-    titles = [" Plain, too\\ ", 'Say "hi"', "Two\nlines", "Two\r\nlines", "Lone\rreturn", None]
+    titles = [" Plain, too\\ ", 'Say "hi"', "Two\nlines", "Two\r\nlines", "Lone\rreturn", None, ""]
     movies = frame(spark, SCHEMAS["movies"], [(n, title, "A|B") for n, title in enumerate(titles)])
     for _ in range(2):
         publication.write_catalog(movies.coalesce(1))
     (part,) = (tmp_path / "movies").glob("part-*.csv")
     assert part.read_bytes().decode() == (
         'movieId|title|genres\n0| Plain, too\\ |"A|B"\n1|"Say ""hi"""|"A|B"\n2|"Two\nlines"|"A|B"\n'
-        '3|"Two\r\nlines"|"A|B"\n4|"Lone\rreturn"|"A|B"\n5||"A|B"\n'
+        '3|"Two\r\nlines"|"A|B"\n4|"Lone\rreturn"|"A|B"\n5||"A|B"\n6|""|"A|B"\n'
     )
     assert_same_rows(publication.read_catalog(), movies)
 
