@@ -1,10 +1,16 @@
 """Exact top-k inner products by branch-and-bound over columns (de Vries et al., 2002)."""
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 
-# The candidates of one slab are laid out together, and stay in cache while the queries pass.
-SLAB_ROWS = 8192
-_DIMENSION_BLOCKS = 8
+# The candidates of one slab are laid out together, and a batch's scores for them stay in cache.
+SLAB_ROWS = 2048
+_QUERIES_PER_BATCH = 32
+_DIMENSION_BLOCKS = 4
+# Gathering a survivor's components costs about this many times as much as reading straight on.
+_GATHER_COST = 16
 # Bounds are widened by this share of the product of the norms, which outweighs any rounding.
 _SLACK = 1e-9
 _LONG = np.iinfo(np.int64)
@@ -12,21 +18,30 @@ _LONG = np.iinfo(np.int64)
 
 def best_matches(
     query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
-) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The ids and scores of each query's k best candidates, other than the one with its own id.
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(query id, id, score) columns of each query's k best candidates, other than its own id.
 
-    Both matrices hold whole numbers, as doubles. A tie goes to the lower id.
+    Both matrices hold whole numbers, as doubles. Candidates come in the order of their ids, so one
+    that only ties with a query's k-th best so far has lost.
     """
     edges = np.unique(np.linspace(0, vectors.shape[1], _DIMENSION_BLOCKS + 1).astype(int))
     query_mass, mass = _remaining_mass(queries, edges), _remaining_mass(vectors, edges)
     if query_mass.max(initial=0) * mass.max(initial=0) >= 2**53:
         queries, vectors = map(np.frompyfunc(int, 1, 1), (queries, vectors))
-    best = [(ids[:0], ids[:0])] * len(queries)
-    for start in range(0, len(ids), SLAB_ROWS):
-        rows = slice(start, start + SLAB_ROWS)
-        slab = Slab(ids[rows], vectors[rows], mass[rows], edges)
-        best = [slab.search(*query, k) for query in zip(query_ids, queries, query_mass, best)]
-    return best
+    # The first slab is small, since nothing can be pruned until k scores are known.
+    cuts = np.unique(np.minimum([0, *range(4 * k, len(ids), SLAB_ROWS), len(ids)], len(ids)))
+    slabs = [Slab(ids[a:b], vectors[a:b], mass[a:b], edges) for a, b in pairwise(cuts)]
+    for start in range(0, len(queries), _QUERIES_PER_BATCH):
+        batch = slice(start, start + _QUERIES_PER_BATCH)
+        own_ids, best = query_ids[batch], np.empty((3, 0), np.int64)
+        bars = np.full(len(own_ids), -np.inf)
+        for slab in slabs:
+            found = slab.survivors(queries[batch], query_mass[batch], bars)
+            best = np.hstack([best, found[:, found[1] != own_ids[found[0]]]])
+            rows, _, scores = best = best[:, np.lexsort((best[1], ~best[2], best[0]))]
+            ranks = np.arange(1, len(rows) + 1) - np.searchsorted(rows, rows)
+            best, bars[rows[ranks == k]] = best[:, ranks <= k], scores[ranks == k] + 1.0
+        yield own_ids[best[0]], best[1], best[2]
 
 
 def _remaining_mass(vectors: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -35,41 +50,33 @@ def _remaining_mass(vectors: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return np.sqrt(np.pad(squares[:, ::-1].cumsum(axis=1)[:, ::-1], ((0, 0), (0, 1))))
 
 
-def _as_longs(scores: np.ndarray) -> np.ndarray:
-    return scores.clip(_LONG.min, _LONG.max).astype(np.int64)
-
-
 class Slab:
     """Candidates in vertical layout: one contiguous row per dimension."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, mass: np.ndarray, edges: np.ndarray):
         self._ids, self._columns, self._mass = ids, vectors.T.copy(), mass.T.copy()
-        self._blocks = [slice(start, end) for start, end in zip(edges, edges[1:])]
-        self._largest_norm = mass.max()
+        self._blocks = [slice(start, end) for start, end in pairwise(edges)]
 
-    def search(
-        self, own_id: int, query: np.ndarray, query_mass: np.ndarray, best: tuple, k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Improve a query's best (ids, scores) so far with this slab's candidates.
+    def survivors(self, queries: np.ndarray, mass: np.ndarray, bars: np.ndarray) -> np.ndarray:
+        """Rows of (query number, id, score) that include every score that reaches its query's bar.
 
-        Scores are added up block by block. After each block, a candidate stays only if its partial
-        score plus the most that its remaining mass could add reaches the k-th best known score.
+        Scores are added up block by block. After each block, a pair is given up if its partial
+        score plus the most that the remaining masses could add is below the bar. Once few pairs are
+        left they are compacted, and only their components are read from then on.
         """
-        alive = np.flatnonzero(self._ids != own_id)
-        partial = np.zeros(len(alive), query.dtype)
-        bar = float(best[1][-1]) if len(best[1]) == k else -np.inf
-        slack = _SLACK * query_mass[0] * self._largest_norm
-        for done, block in enumerate(self._blocks, 1):
-            partial = partial + query[block] @ self._columns[block].take(alive, axis=1)
-            if len(alive) <= k:
-                continue
-            if len(best[1]) < k:
-                # With no earlier result, the leaders so far are completed to give a bar.
-                leaders = alive[np.argpartition(partial, -k)[-k:]]
-                bar = max(bar, float(_as_longs(query @ self._columns[:, leaders]).min()))
-            if bar > _LONG.min:
-                hopeful = partial + query_mass[done] * self._mass[done].take(alive) >= bar - slack
-                alive, partial = alive[hopeful], partial[hopeful]
-        ids, scores = np.append(best[0], self._ids[alive]), np.append(best[1], _as_longs(partial))
-        top = np.lexsort((ids, ~scores))[:k]
-        return ids[top], scores[top]
+        bars = bars - _SLACK * mass[:, 0] * self._mass[0].max()
+        blocks, partial = enumerate(self._blocks, 1), 0
+        for done, block in blocks:
+            partial += queries[:, block] @ self._columns[block]
+            hopeful = partial + np.outer(mass[:, done], self._mass[done]) >= bars[:, None]
+            if _GATHER_COST * np.count_nonzero(hopeful) < hopeful.size:
+                break
+        rows, alive = np.divmod(np.flatnonzero(hopeful), len(self._ids))
+        partial = partial[rows, alive]
+        for done, block in blocks:
+            terms = queries.T[block].take(rows, axis=1) * self._columns[block].take(alive, axis=1)
+            partial += terms.sum(axis=0)
+            hopeful = partial + mass[rows, done] * self._mass[done, alive] >= bars[rows]
+            rows, alive, partial = rows[hopeful], alive[hopeful], partial[hopeful]
+        scores = partial.clip(_LONG.min, _LONG.max).astype(np.int64)
+        return np.stack([rows, self._ids[alive], scores])

@@ -50,17 +50,15 @@ def nearest_by_inner_product(
     shards = max(shards, min(tasks // blocks, counts[1] // SLAB_ROWS))
 
     def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        query_ids, query_vectors = _quantize(asked, width, scale)
-        best = best_matches(query_ids, query_vectors, *_quantize(offered, width, scale), k)
-        ids, scores = np.hstack([np.empty((2, 0), np.int64), *best])
-        found = np.array([len(found_ids) for found_ids, _ in best], np.int64)
-        return pa.table({"query_id": np.repeat(query_ids, found), "vec_id": ids, "score": scores})
+        best = best_matches(*_quantize(asked, width, scale), *_quantize(offered, width, scale), k)
+        columns = np.hstack([np.empty((3, 0), np.int64), *best])
+        return pa.table(list(columns), names=["query_id", "vec_id", "score"])
 
     def by_meeting(rows: DataFrame, block: Column, shard: Column) -> GroupedData:
         placed = rows.withColumn("block", block).withColumn("shard", shard)
-        meeting = (F.col("block").cast("bigint") * shards + F.col("shard")).alias("meeting")
+        meeting = (F.col("block") * shards + F.col("shard")).cast("int").alias("meeting")
         placed = placed.select("id", "vector", meeting)
-        return placed.repartition(tasks, "meeting").groupBy("meeting")
+        return placed.repartitionById(tasks, "meeting").groupBy("meeting")
 
     asked = by_meeting(sides[0], _one_of(blocks), _each_of(shards))
     offered = by_meeting(sides[1], _each_of(blocks), _one_of(shards))
@@ -79,9 +77,9 @@ def _each_of(count: int) -> Column:
 
 
 def _quantize(rows: pa.Table, width: int, scale: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids in order, each with the least of its vectors in whole numbers."""
     ids, vectors = np.asarray(rows["id"]), np.floor(scale * padded_matrix(rows["vector"], width))
-    if len(np.unique(ids)) == len(ids):
-        return ids, vectors
-    order = np.lexsort((*vectors.T[::-1], ids))
+    tie_breaks = vectors.T[::-1] if len(np.unique(ids)) < len(ids) else ()
+    order = np.lexsort((*tie_breaks, ids))
     least = order[run_starts(ids[order])]
     return ids[least], vectors[least]

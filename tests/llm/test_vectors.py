@@ -6,10 +6,13 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from marquee.llm import queries, queries_sql
 from marquee.llm.embedding_dedup import _Screen, embedding_groups
 from marquee.llm.kernels.binary_codes import Quantizer, unit_rows
+from marquee.llm.kernels.branch_and_bound import best_matches
 from marquee.llm.top_k import nearest_by_inner_product
 from tests.llm.support import with_clashes
 from tests.support import assert_same_rows, frame, rows_of
@@ -97,6 +100,19 @@ def test_repeated_rows_are_copies_and_lengths_do_not_mix(spark):
     ]
 
 
+@settings(deadline=None, max_examples=30)
+@given(st.integers(1, 30), st.sampled_from([2, 1000]), st.integers(1, 5000), st.integers(1, 12))
+def test_branch_and_bound_equals_sorting_every_score(dimension, largest, count, k):
+    whole = np.random.default_rng(count).integers(-largest, largest, (count, dimension))
+    ids, vectors, expected = np.arange(count), whole.astype(float), []
+    for query in range(0, count, 100):
+        scores = whole @ whole[query]
+        order = np.argsort(-scores, kind="stable")
+        expected += [[query, other, scores[other]] for other in order[order != query][:k]]
+    found = np.hstack(list(best_matches(ids[::100], vectors[::100], ids, vectors, k)))
+    assert found.T.tolist() == expected
+
+
 def test_scores_stay_exact_for_huge_short_and_repeated_vectors(spark):
     big = 2.0**20
     asked = frame(spark, EMBEDDINGS, [(0, [big, 1 / 1024], 0)] * 2)
