@@ -193,21 +193,31 @@ def _write_ssn(_: Column, digits: Column) -> Column:
     return F.format_string("%03d-%02d-%04d", area, digits[1] + 1, digits[2] + 1)
 
 
-def _lowest_dialled(place: Column) -> Column:
-    """North American area codes and exchanges start with 2 or more."""
-    return F.when(place.isin(0, 3), 2).otherwise(0)
+def _dialled(value: Column) -> Column:
+    """The last ten digits, each with the lowest of its class and the size of that class.
+
+    North American area codes and exchanges start with 2 or more, so 0 and 1 are a class apart.
+    """
+
+    def classify(digit: Column, place: Column) -> Column:
+        is_first = place.isin(0, 3)
+        lowest = F.when(is_first & (digit >= 2), 2).otherwise(0)
+        radix = F.when(is_first & (digit < 2), 2).otherwise(10 - lowest)
+        return F.struct(digit.alias("digit"), lowest.alias("lowest"), radix.alias("radix"))
+
+    return F.transform(F.slice(_numbers(value), -10, 10), classify)
 
 
 def _read_phone(value: Column) -> Column:
-    return F.transform(
-        F.slice(_numbers(value), -10, 10),
-        lambda digit, place: _digit(digit - _lowest_dialled(place), 10 - _lowest_dialled(place)),
-    )
+    """A number that could not be assigned counts only if '+' or brackets mark it as a phone's."""
+    dialled = _dialled(value)
+    digits = F.transform(dialled, lambda d: _digit(d["digit"] - d["lowest"], d["radix"]))
+    return F.when(value.rlike("[+(]") | ~F.array_contains(dialled["radix"], 2), digits)
 
 
 def _write_phone(value: Column, digits: Column) -> Column:
-    dialled = F.transform(digits, lambda digit, place: digit + _lowest_dialled(place))
-    return _with_last_digits(value, dialled)
+    moved = F.zip_with(_dialled(value), digits, lambda old, digit: old["lowest"] + digit)
+    return _with_last_digits(value, moved)
 
 
 def _by_length(octet: Column, choices: Sequence[int]) -> Column:

@@ -29,7 +29,7 @@ VALUES = {
 }
 LOOK_ALIKES = (
     "4111111111111112 DE88370400440532013000 666-12-3456 000-12-3456 900-12-3456 123-00-4567 "
-    "(123) 456-7890 300.1.2.3 01.2.3.4 1.2.3.4.5 2023-02-29 1899-12-31 2100-01-01 13/01/2020 "
+    "123-456-7890 300.1.2.3 01.2.3.4 1.2.3.4.5 2023-02-29 1899-12-31 2100-01-01 13/01/2020 "
     "x4111111111111111 version 2.0 user@host 12345 0000-00-00"
 )
 
@@ -89,6 +89,11 @@ def test_equal_values_stay_linked_however_they_are_written(pseudonyms):
     assert len({_day(pseudonyms[value][0]) for value in VALUES["date"][:3]}) == 1
 
 
+def test_a_marked_phone_number_is_replaced_even_if_it_could_not_be_assigned(spark):
+    (pseudonym,) = _texts(pseudonymize(docs_of(spark, ["+1 (136) 555-7479"]), KEY))
+    assert re.fullmatch(r"\+1 \([01]\d\d\) [2-9]\d\d-\d{4}", pseudonym) and "555" not in pseudonym
+
+
 def test_only_the_values_change_within_a_text(spark, pseudonyms):
     filler = prose(0, 50_000)
 
@@ -129,7 +134,9 @@ def test_the_query_changes_exactly_the_documents_with_personal_data(spark, sampl
     result = queries.pseudonymized_documents(spark, sample_dir)
     personal = re.compile(r"\S+@\S+|\b\d{16}\b|\(\d{3}\) \d{3}-\d{4}|\d+\.\d+\.\d+\.\d+")
     for before, (_, after, count, _) in zip(_texts(documents), rows_of(result), strict=True):
-        assert count == len(personal.findall(before))
         assert personal.split(after) == personal.split(before)
-        assert not set(personal.findall(after)) & set(personal.findall(before))
+        values = personal.findall(before)
+        changed = [old != new for old, new in zip(values, personal.findall(after))]
+        assert changed == [not value.isdigit() or _is_valid("card", value) for value in values]
+        assert count == sum(changed)
     assert not any(word in physical_plan(result) for word in ("Python", "Arrow", "Exchange"))
