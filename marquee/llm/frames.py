@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marquee.sources.storage import materialize
+from marquee.sources.storage import Scratch, materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -60,12 +60,12 @@ def with_results(rows: DataFrame, kernel: Callable, schema: str, *inputs: Column
     return with_fields(rows, F.arrow_udf(kernel, StructType.fromDDL(schema))(*inputs))
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, into: Scratch | None = None) -> DataFrame:
     """Write rows to the shared folder, and free the shuffle files that it took to make them."""
     settings = rows.sparkSession.conf
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, True)
     try:
-        return materialize(rows)
+        return into.store(rows) if into else materialize(rows)
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)

@@ -80,9 +80,7 @@ def remove_repeats(
 
     kept = Scratch(docs.sparkSession)
     with Scratch(docs.sparkSession):
-        marks = _shared_anchors(texts.select("doc", raw.alias("text")), length)
-        with kept.collecting():
-            marks = store(marks)
+        marks = store(_shared_anchors(texts.select("doc", raw.alias("text")), length), into=kept)
 
     # Both joins take all of `texts`, so that Spark shuffles it once and reads that twice.
     findings = texts.join(marks, "doc").mapInArrow(
