@@ -15,6 +15,7 @@ from marquee.llm.secret_labels import bootstrap_findings
 from marquee.llm.secret_scan import fit_secret_model, scan_secrets
 from marquee.llm.simhash import drop_near_duplicates
 from marquee.llm.suffix_dedup import remove_repeats
+from marquee.sources.storage import Scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,10 +66,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents. Each reads the Parquet that the one before it wrote."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to the documents. Each reads the Parquet that the one before it wrote.
+
+    A stage's working tables and its input are removed as soon as its output is complete.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        output = Scratch(spark)
+        with Scratch(spark):
+            docs = store(stage(spark, docs, sf_dir), into=output)
+        if previous:
+            previous.discard()
+        previous = output
     return docs
 
 
