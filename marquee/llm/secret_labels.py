@@ -57,7 +57,7 @@ def bootstrap_findings(
     key = F.xxhash64("text")
     start = F.pmod(key, F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(1))).cast("int") + 1
     chosen = texts.select(key, F.substring("text", start, _EXCERPT_CHARS)).toDF("key", "excerpt")
-    excerpts = [row.excerpt for row in chosen.distinct().orderBy("key").take(_EXCERPTS)] or [""]
+    excerpts = sorted({row.excerpt for row in chosen.orderBy("key").take(_EXCERPTS)}) or [""]
 
     def by_rule(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
