@@ -2,7 +2,7 @@
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, count
@@ -65,9 +65,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> D
     """
 
     def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words = WordCache(partial(_encode_words, vocabulary, MergeRules(vocabulary.merges)))
-        for texts in batches:
-            yield pa.StructArray.from_arrays([words.encode(texts)], ["ids"])
+        for ids in map(_encoder(vocabulary), batches):
+            yield pa.StructArray.from_arrays([ids], ["ids"])
 
     return with_results(docs, encode_batches, "ids array<int>", text_of(text_col))
 
@@ -78,17 +77,40 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids") -> Dat
     Special tokens are spelled out. A null list is empty, null and unknown ids are skipped, and
     bytes that form no character become U+FFFD.
     """
-    tokens = pa.array([*vocabulary.tokens, b""], pa.binary())
-    unknown = len(vocabulary.tokens)
 
-    def decode_batch(lists: pa.Array) -> pa.Array:
+    def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in map(_decoder(vocabulary), batches):
+            yield pa.StructArray.from_arrays([texts], ["decoded"])
+
+    return with_results(rows, decode_batches, "decoded string", F.col(ids_col))
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
+    """The result of `encode` and then `decode`, with one Python worker per task instead of two."""
+
+    def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        spell = _decoder(vocabulary)
+        for ids in map(_encoder(vocabulary), batches):
+            yield pa.StructArray.from_arrays([ids, spell(ids)], ["ids", "decoded"])
+
+    return with_results(docs, round_trip, "ids array<int>, decoded string", text_of(text_col))
+
+
+def _encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.ListArray]:
+    return WordCache(partial(_encode_words, vocabulary, MergeRules(vocabulary.merges))).encode
+
+
+def _decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.StringArray]:
+    tokens, unknown = pa.array([*vocabulary.tokens, b""], pa.binary()), len(vocabulary.tokens)
+
+    def spell(lists: pa.Array) -> pa.StringArray:
         ids = np.asarray(pc.list_flatten(lists).fill_null(unknown))
         data, bounds = text_bytes(tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
         rows = bounds_of(np.asarray(pc.list_value_length(lists).fill_null(0)))
-        return pa.StructArray.from_arrays([cut_bytes(data, bounds[rows])], ["decoded"])
+        spelled = cut_bytes(data, bounds[rows]).to_pylist()
+        return pa.array([text.decode(errors="replace") for text in spelled], pa.string())
 
-    spelled = with_results(rows, decode_batch, "decoded binary", F.col(ids_col))
-    return spelled.withColumn("decoded", F.make_valid_utf8(F.col("decoded").cast("string")))
+    return spell
 
 
 def _encode_words(vocabulary: Vocabulary, rules: MergeRules, words: pa.Array) -> pa.ListArray:

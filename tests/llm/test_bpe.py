@@ -86,4 +86,5 @@ def test_the_query_reports_digests_and_shuffles_nothing(spark, sample_dir, docum
         expected.append((doc_id, len(ids), *digests))
     result = queries.token_round_trip(spark, sample_dir)
     assert rows_of(result) == expected
-    assert "Exchange" not in physical_plan(result)
+    plan = physical_plan(result)
+    assert "Exchange" not in plan and plan.count(") ArrowEvalPython") == 1
