@@ -8,8 +8,8 @@ import pytest
 from marquee.model import FactorModel
 from marquee.operators.accuracy import metrics_per_user, relevant_pairs
 from marquee.operators.collaborative import candidates
-from marquee.operators.experiments import ab_test_readout
 from marquee.operators.splitting import mark_sampled_users, split_by_time
+from marquee.operators.trials import ab_test_readout
 from marquee.queries import evaluating, profiling
 from marquee.sources.tables import SCHEMAS, Tables
 from tests.support import assert_same_rows, frame, rows_of

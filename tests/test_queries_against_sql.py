@@ -1,6 +1,7 @@
 """Every query that SQL can state gives the same rows as its naive DuckDB statement."""
 
 import importlib
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -21,17 +22,38 @@ def _compare(spark, name: str, data_dir: str) -> int:
     return len(expected)
 
 
-def test_on_sample_tables(spark, sample_dir, name):
-    assert _compare(spark, name, sample_dir) > 0
+@pytest.fixture(scope="module")
+def outcomes() -> dict[str, Future]:
+    return {}
 
 
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert _compare(spark, name, awkward_dir) > 0
+@pytest.fixture
+def compare(request, spark, outcomes):
+    """Tiny jobs leave most cores idle, so a test's first case runs all its cases side by side."""
 
+    def outcome(data_dir: str) -> int:
+        if request.node.nodeid not in outcomes:
+            cases = [case for case in request.session.items if case.function is request.function]
+            with ThreadPoolExecutor(4) as pool:
+                for case in cases:
+                    name = case.callspec.params["name"]
+                    outcomes[case.nodeid] = pool.submit(_compare, spark, name, data_dir)
+        return outcomes[request.node.nodeid].result()
 
-def test_on_the_paths_for_huge_tables(spark, awkward_dir, as_if_huge, name):
-    _compare(spark, name, awkward_dir)
+    return outcome
 
 
-def test_on_empty_tables(spark, empty_dir, name):
-    _compare(spark, name, empty_dir)
+def test_on_sample_tables(compare, sample_dir, name):
+    assert compare(sample_dir) > 0
+
+
+def test_on_awkward_tables(compare, awkward_dir, name):
+    assert compare(awkward_dir) > 0
+
+
+def test_on_the_paths_for_huge_tables(compare, awkward_dir, as_if_huge, name):
+    compare(awkward_dir)
+
+
+def test_on_empty_tables(compare, empty_dir, name):
+    compare(empty_dir)
