@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.corpus import bound_batches, read_table, tokenizer_file
-from marquee.llm.frames import store
+from marquee.llm.frames import Renamed, store
 from marquee.llm.language_id import fit_language_model, identify_language
 from marquee.llm.packing import pack_documents
 from marquee.llm.queries import PACKING_TOKENIZER
@@ -82,13 +82,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:
-    """Id and text, with all other columns in a struct where no result can replace them."""
-    return docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
+    """Id and text, with all other columns under neutral names that no result can replace."""
+    given = Renamed(docs)
+    return given.rows.withColumnsRenamed({given[name]: name for name in ("doc_id", "text")})
 
 
 def _put_back(rows: DataFrame, docs: DataFrame, new_text: str = "text") -> DataFrame:
     """The columns of `docs` again. Where the text has changed, so does its `n_chars`."""
-    columns = {name: F.col("others").getField(name) for name in docs.columns}
+    columns = dict(zip(docs.columns, map(F.col, _set_aside(docs).columns)))
     columns["text"] = F.col(new_text)
     if "n_chars" in columns and new_text != "text":
         recounted = F.when(F.col(new_text) != F.col("text"), F.length(new_text))
