@@ -11,12 +11,15 @@ from marquee.llm.frames import store
 from marquee.llm.groups import with_summary
 from marquee.llm.kernels.forest import unite
 
+# A task contracts about this many edges at a time.
+EDGES_PER_TASK = 1_000_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, root) for every node that can reach a lower one; the root is the lowest it can reach.
 
     `edges` has two bigint columns, in either order and with any repeats. Between the star steps
-    each task also contracts the edges of each of its batches, which saves most of the iterations.
+    tasks also contract bounded sets of edges on their own, which saves most of the iterations.
     """
     edges = _contract(edges.toDF("node", "root"))
     while not _is_settled(edges):
@@ -35,15 +38,29 @@ def label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _contract(edges: DataFrame) -> DataFrame:
-    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nodes, ends = np.unique(np.concatenate(batch.columns), return_inverse=True)
-            roots = np.arange(len(nodes))
-            unite(roots, *ends.reshape(2, -1))
-            leaves = nodes[roots] != nodes
-            yield pa.record_batch({"node": nodes[leaves], "root": nodes[roots[leaves]]})
+    limit = EDGES_PER_TASK
 
-    return store(edges.distinct().mapInArrow(to_stars, "node bigint, root bigint"))
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= limit:
+                yield _to_stars(pa.concat_batches(held))
+                held = []
+        if held:
+            yield _to_stars(pa.concat_batches(held))
+
+    edges = store(edges.distinct())
+    tasks = edges.coalesce(edges.count() // limit + 1)
+    return store(tasks.mapInArrow(contract, "node bigint, root bigint"))
+
+
+def _to_stars(edges: pa.RecordBatch) -> pa.RecordBatch:
+    nodes, ends = np.unique(np.concatenate(edges.columns), return_inverse=True)
+    roots = np.arange(len(nodes))
+    unite(roots, *ends.reshape(2, -1))
+    leaves = nodes[roots] != nodes
+    return pa.record_batch({"node": nodes[leaves], "root": nodes[roots[leaves]]})
 
 
 def _is_settled(edges: DataFrame) -> bool:

@@ -1,6 +1,15 @@
 import pytest
 
-from marquee.llm import embedding_dedup, groups, packing, simhash, suffix_dedup, top_k, url_filter
+from marquee.llm import (
+    components,
+    embedding_dedup,
+    groups,
+    packing,
+    simhash,
+    suffix_dedup,
+    top_k,
+    url_filter,
+)
 from marquee.llm.corpus import read_table
 from marquee.llm.kernels import branch_and_bound, words
 
@@ -10,6 +19,7 @@ def any_size(request, monkeypatch):
     """Runs a test as it is, and again with limits so low that every group counts as a hot one."""
     if request.param == "huge":
         request.getfixturevalue("as_if_huge")
+        monkeypatch.setattr(components, "EDGES_PER_TASK", 20)
         monkeypatch.setattr(groups, "SALTS", 3)
         monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", 8)
         monkeypatch.setattr(simhash, "BLOCK_ROWS", 4)
