@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.numbers import total
@@ -64,17 +64,19 @@ def hot_keys(ratings: DataFrame, share: float = 0.0035) -> DataFrame:
     """The users and movies that hold at least `share` of the ratings: (side, id, n_ratings).
 
     A Misra-Gries pass names a few hundred suspects without missing a hot key, and a second pass
-    counts only those. Nothing is shuffled by user.
+    counts those one by one and all others together. Nothing is shuffled by user.
     """
     suspects = ratings.freqItems(["user_id", "movie_id"], support=0.9 * share).first()
-    bar = share * ratings.count()
 
-    def counts(side: str) -> DataFrame:
-        suspected = ratings.where(F.col(f"{side}_id").isin(suspects[f"{side}_id_freqItems"]))
-        hot = activity(suspected, side).where(F.col("n_ratings") >= bar).toDF("id", "n_ratings")
-        return hot.select(F.lit(side).alias("side"), "id", "n_ratings")
+    def key(side: str) -> Column:
+        value = F.col(f"{side}_id")
+        suspect = F.when(value.isin(suspects[f"{side}_id_freqItems"]), value)
+        return F.struct(F.lit(side).alias("side"), suspect.alias("id"))
 
-    return counts("user").unionByName(counts("movie"))
+    keys = ratings.select(F.inline(F.array(key("user"), key("movie"))))
+    bar = share * F.sum("n_ratings").over(Window.partitionBy("side"))
+    counts = keys.groupBy("side", "id").agg(F.count("*").alias("n_ratings")).withColumn("bar", bar)
+    return counts.where(F.isnotnull("id") & (F.col("n_ratings") >= F.col("bar"))).drop("bar")
 
 
 def latency_percentiles(
