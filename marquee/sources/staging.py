@@ -1,7 +1,7 @@
 """Laying tables of raw lines out as the files of deliveries.
 
 Lines are sorted and written in parts of bounded size, by as many tasks as that takes. A second job
-then joins each file's parts by a plain copy of their bytes. The driver touches no single file.
+then joins each file's parts by a plain copy of their bytes. All work on files is done in tasks.
 """
 
 from collections.abc import Iterator
