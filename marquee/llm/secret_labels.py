@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.frames import store, text_of
 from marquee.llm.kernels.candidates import HINTS, RULES, Candidate, find_candidates
+from marquee.operators.ranking import top_n
 
 _FINDINGS = "kind string, before string, value string, after string, is_secret boolean"
 _EXCERPT_CHARS = 80
@@ -56,8 +57,9 @@ def bootstrap_findings(
     texts = docs.select(text_of(text_col).alias("text"))
     key = F.xxhash64("text")
     start = F.pmod(key, F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(1))).cast("int") + 1
-    chosen = texts.select(key, F.substring("text", start, _EXCERPT_CHARS)).toDF("key", "excerpt")
-    excerpts = sorted({row.excerpt for row in chosen.orderBy("key").take(_EXCERPTS)}) or [""]
+    offered = texts.select(F.pmod(key, _EXCERPTS), key, F.substring("text", start, _EXCERPT_CHARS))
+    chosen = top_n(offered.toDF("slot", "key", "excerpt"), ["slot"], ["key"], 1)
+    excerpts = sorted(row.excerpt for row in chosen.collect()) or [""]
 
     def by_rule(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
