@@ -24,7 +24,7 @@ from marquee.operators.merging import (
 )
 from marquee.plans.publishing import MeasuredLists, measure_lists, write_publication
 from marquee.settings import ListSettings
-from marquee.sources.models import load_model, require_replaceable, save_model
+from marquee.sources.models import load_model, save_model
 from marquee.sources.published import Publication
 from marquee.sources.storage import Scratch, materialize, url_of
 from marquee.sources.tables import SCHEMAS
@@ -113,7 +113,7 @@ def update_and_publish(
     publication, results = Publication(spark, output), Scratch(spark)
     if url_of(spark, model_path) == url_of(spark, publication.model_path):
         raise ValueError(f"The model is read from {model_path}, so it must be saved elsewhere")
-    require_replaceable(spark, publication.model_path)
+    publication.require_replaceable()
     with Scratch(spark):
         model = refit.catch_up(load_model(spark, model_path), history, events)
         entries = build_lists(model, refit.all_ratings(history, events), movies, settings)

@@ -23,8 +23,7 @@ _MODEL_PARTS = "{side=user,side=movie,userFactors,itemFactors,metadata}"
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Fail if a path holds anything but a saved model."""
-    if storage.find(spark, path, "[^_.]*") != storage.find(spark, path, _MODEL_PARTS):
-        raise FileExistsError(f"{path} holds something other than a saved model")
+    storage.require_only(spark, path, _MODEL_PARTS, "a saved model")
 
 
 def save_model(model: FactorModel, path: str) -> FactorModel:
@@ -35,7 +34,7 @@ def save_model(model: FactorModel, path: str) -> FactorModel:
     spark, rows = model.users.sparkSession, model.bare().rows()
     if storage.exists(spark, path):
         require_replaceable(spark, path)
-        if set(rows.inputFiles()) & set(load_model(spark, path).rows().inputFiles()):
+        if storage.is_read_from(rows, path):
             raise ValueError(f"The model is read from {path}, so it must be saved elsewhere")
     settings = F.lit(None)
     if model.settings:

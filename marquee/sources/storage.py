@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,10 +40,37 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def _matches(spark: SparkSession, folder: str, pattern: str):
+    """The statuses of what matches a pattern. Each stays in the JVM until it is looked at."""
+    file_system, location = _locate(spark, f"{escape_glob(folder)}/{pattern}")
+    return file_system.globStatus(location) or []
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below a folder that match a glob pattern."""
-    file_system, location = _locate(spark, f"{escape_glob(folder)}/{pattern}")
-    return sorted(match.getPath().toString() for match in file_system.globStatus(location) or [])
+    return sorted(match.getPath().toString() for match in _matches(spark, folder, pattern))
+
+
+def find_any(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """One path below a folder that matches a glob pattern, without fetching the others."""
+    matches = _matches(spark, folder, pattern)
+    return matches[0].getPath().toString() if matches else None
+
+
+def require_only(spark: SparkSession, folder: str, pattern: str, what: str) -> None:
+    """Fail if a path is a file, or a folder with a visible entry that does not match a pattern."""
+    file_system, location = _locate(spark, folder)
+    visible, own = (len(_matches(spark, folder, each)) for each in ("[^_.]*", pattern))
+    if visible != own or file_system.isFile(location):
+        raise FileExistsError(f"{folder} holds something other than {what}")
+
+
+def is_read_from(rows: DataFrame, folder: str) -> bool:
+    """Whether computing some rows would read a file in a folder."""
+    url = urlsplit(url_of(rows.sparkSession, folder))
+    prefix = unquote(url.netloc + url.path) + "/"
+    files = map(urlsplit, rows.inputFiles())
+    return any(unquote(file.netloc + file.path).startswith(prefix) for file in files)
 
 
 def first_line(spark: SparkSession, path: str) -> str:

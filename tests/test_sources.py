@@ -144,6 +144,26 @@ def test_the_catalog_is_published_as_one_pipe_separated_file(spark, tmp_path):
     assert_same_rows(publication.read_catalog(), movies)
 
 
+@pytest.mark.parametrize("name", ["movies", "movies/movies.csv", "movies/part-0.parquet"])
+def test_publishing_never_replaces_what_was_not_published(spark, tmp_path, name):
+    (tmp_path / name).parent.mkdir(exist_ok=True)
+    (tmp_path / name).write_text("mine")
+    publication = Publication(spark, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        publication.require_replaceable()
+    with pytest.raises(FileExistsError):
+        publication.write_catalog(frame(spark, SCHEMAS["movies"], [(1, "One", "A")]))
+    assert (tmp_path / name).read_text() == "mine"
+
+
+def test_a_catalog_is_not_published_over_the_files_that_it_is_read_from(spark, tmp_path):
+    publication = Publication(spark, f"{tmp_path}/my [own] data+100%")
+    publication.write_catalog(frame(spark, SCHEMAS["movies"], [(1, "One", "A")]))
+    with pytest.raises(ValueError, match="written elsewhere"):
+        publication.write_catalog(publication.read_catalog())
+    assert rows_of(publication.read_catalog()) == [(1, "One", "A")]
+
+
 @pytest.mark.parametrize("separator", [",", "|"])
 def test_only_part_files_are_read_with_the_separator_of_their_header(spark, tmp_path, separator):
     folder = tmp_path / "user_recs"
