@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 # Long sums are bracketed in groups of this many terms, to keep the expression tree shallow.
 _GROUP_TERMS = 32
+# A sum of up to this many terms is compiled together with the rest of its stage.
+_FUSED_TERMS = 16
 
 
 def percent(part: Column, whole: Column) -> Column:
@@ -21,10 +23,10 @@ def dot(left: str, right: str, length: int, start: int = 0) -> Column:
     """The dot product of two vector columns over `length` factors; null if either is null.
 
     The terms are written out because Spark interprets higher-order functions, at a third of the
-    speed. One such function still leads the sum: it keeps the expression out of whole-stage code
-    generation, where a long sum becomes a single method too large for the JVM to compile.
+    speed. One such function still leads a long sum: it keeps the expression out of whole-stage code
+    generation, where it would become a single method too large for the JVM to compile.
     """
-    zero = "aggregate(array(0d), 0d, (a, b) -> a)"
+    zero = "0d" if length <= _FUSED_TERMS else "aggregate(array(0d), 0d, (a, b) -> a)"
     terms = [f"double(`{left}`[{at}]) * `{right}`[{at}]" for at in range(start, start + length)]
     groups = [" + ".join(terms[at : at + _GROUP_TERMS]) for at in range(0, length, _GROUP_TERMS)]
     return F.expr(" + ".join(f"({group})" for group in [zero, *groups]))
