@@ -129,19 +129,17 @@ class SetIndex:
         self.vocabulary = pc.unique(pc.list_flatten(catalog["tokens"]))
         movies, tokens = locate(catalog["tokens"], self.vocabulary)
         self.sizes = np.bincount(movies, minlength=len(catalog)).astype(np.float64)
-        ends = np.cumsum(np.bincount(tokens))
-        self.postings = np.split(movies[np.argsort(tokens, kind="stable")], ends[:-1])
+        offsets = np.append(0, np.cumsum(np.bincount(tokens)))
+        self.postings = pa.ListArray.from_arrays(offsets, movies[np.argsort(tokens, kind="stable")])
 
     def similarities(self, queries: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray]]:
         """Successive slices of the queries, each with its scores against every movie."""
         rows, tokens = locate(queries["tokens"], self.vocabulary)
         own_sizes = np.maximum(np.asarray(queries["n_tokens"]), 1.0)
         for tile in _slices(len(queries), len(self.sizes)):
-            shared = np.zeros((len(own_sizes[tile]), len(self.sizes)), dtype=np.int32)
-            first, last = np.searchsorted(rows, [tile.start, tile.stop])
-            for row, token in zip(rows[first:last] - tile.start, tokens[first:last]):
-                shared[row][self.postings[token]] += 1
             either = own_sizes[tile, None] + self.sizes
+            cells = self._matches(rows, tokens, tile)
+            shared = np.bincount(cells, minlength=either.size).reshape(either.shape)
             either -= shared
             yield tile, np.divide(shared, either, out=either)
 
@@ -155,6 +153,13 @@ class SetIndex:
             best_scores[tile] = np.take_along_axis(scores, positions[tile], 1)
         return positions[copies], best_scores[copies]
 
+    def _matches(self, rows: np.ndarray, tokens: np.ndarray, tile: slice) -> np.ndarray:
+        """The cells of a tile's query-by-movie matrix, each once per token that the two share."""
+        own = slice(*np.searchsorted(rows, [tile.start, tile.stop]))
+        movies = self.postings.take(tokens[own])
+        row_starts = (rows[own] - tile.start) * len(self.sizes)
+        return np.repeat(row_starts, np.diff(movies.offsets)) + np.asarray(movies.values)
+
 
 def _slices(n_rows: int, width: int) -> list[slice]:
     """Cut rows of the given width into tiles."""
