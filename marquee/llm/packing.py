@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marquee.llm.frames import text_of
-from marquee.llm.kernels.batches import bounds_of, cut_bytes, enumerate_runs, regroup
+from marquee.llm.kernels.batches import bounds_of, cut_bytes, enumerate_runs, regroup, text_bytes
 from marquee.llm.kernels.differencing import fill_windows
 from marquee.llm.kernels.words import WordCache
 
@@ -84,6 +84,37 @@ def pack_documents(
     return ordered.withColumn("part", F.spark_partition_id()).mapInArrow(pack, _PIECES)
 
 
+def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
+    """Join the pieces of `pack_documents` into the rows that a trainer reads.
+
+    Returns sequence_id; input_ids; length, their number before padding; and each piece's offset
+    and document in `offsets` and `doc_ids`, so that attention can be kept within pieces. A sequence
+    is padded to the capacity, unless its length is a power of two and can be batched as it is.
+    Other columns are ignored, and no pieces give no sequences.
+    """
+
+    @F.arrow_udf("array<int>")
+    def padded(sequences: pa.Array) -> pa.Array:
+        data, bounds = text_bytes(sequences)
+        lengths = np.diff(bounds) // 4
+        sizes = np.where(np.bitwise_count(lengths) == 1, lengths, np.maximum(lengths, capacity))
+        rows, places = enumerate_runs(sizes)
+        ids = np.full(len(rows), pad_id, np.int32)
+        ids[places < lengths[rows]] = data.view("<u4")
+        return pa.ListArray.from_arrays(bounds_of(sizes), ids)
+
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
+    sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("length"), in_order)
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda head, ids: F.concat(head, ids))
+    return sequences.select(
+        "sequence_id",
+        padded(joined).alias("input_ids"),
+        "length",
+        F.col("pieces.offset").alias("offsets"),
+        F.col("pieces.doc_id").alias("doc_ids"),
+    )
+
+
 def _cut(doc_tokens: np.ndarray, capacity: int, max_piece: int) -> tuple[np.ndarray, ...]:
     """The document, start and length of every piece, in the order of the ids."""
     whole, rest = np.divmod(doc_tokens, capacity)

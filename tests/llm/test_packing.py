@@ -12,8 +12,9 @@ from tokenizers import Tokenizer
 
 from marquee.llm import queries
 from marquee.llm.corpus import tokenizer_file
+from marquee.llm.frames import store
 from marquee.llm.kernels.differencing import fill_windows, partition
-from marquee.llm.packing import pack_documents
+from marquee.llm.packing import assemble_sequences, pack_documents
 from tests.llm.support import DOCS, ODD_TEXTS, docs_of, prose, with_clashes
 from tests.support import frame, physical_plan, rows_of
 
@@ -96,3 +97,22 @@ def test_the_query_pads_little_and_shuffles_nothing(spark, sample_dir, documents
     assert max(lengths) <= 2048
     assert sum(map(len, ids.values())) == sum(lengths) > 0.98 * 2048 * len(lengths)
     assert "Exchange" not in physical_plan(result)
+
+
+def test_assembled_sequences_hold_every_piece_at_its_offset(spark, path, any_size):
+    docs = docs_of(spark, [*ODD_TEXTS, prose(0, 900), *[prose(1, 40)] * 5])
+    pieces = store(pack_documents(docs, path, capacity=64, max_piece=24))
+    sequences = {row.sequence_id: row for row in assemble_sequences(pieces, 64).collect()}
+    for piece in pieces.collect():
+        row, ids = sequences[piece.sequence_id], np.frombuffer(piece.ids, "<u4").tolist()
+        assert row.input_ids[piece.offset :][: piece.length] == ids
+        assert row.doc_ids[row.offsets.index(piece.offset)] == piece.doc_id
+    assert not any(any(row.input_ids[row.length :]) for row in sequences.values())
+    assert assemble_sequences(pieces.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize(("text", "padding"), [(None, 0), ("a a", 5), ("a a a", 0), ("a " * 6, 1)])
+def test_a_sequence_is_padded_unless_it_is_a_power_of_two(spark, path, ids_of, text, padding):
+    pieces = pack_documents(frame(spark, DOCS, [(None, text)]), path, capacity=8, max_piece=8)
+    (row,) = assemble_sequences(pieces, capacity=8, pad_id=9).collect()
+    assert (row.input_ids, row.offsets, row.doc_ids) == (ids_of(text) + [9] * padding, [0], [None])
