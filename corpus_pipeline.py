@@ -3,6 +3,8 @@
 Each stage takes (spark, docs, sf_dir). All but the last return the columns that they were given.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from marquee.llm.secret_labels import bootstrap_findings
 from marquee.llm.secret_scan import fit_secret_model, scan_secrets
 from marquee.llm.simhash import drop_near_duplicates
 from marquee.llm.suffix_dedup import remove_repeats
-from marquee.sources.storage import Scratch
+from marquee.sources.storage import Scratch, escape_glob, find, touch
+
+_COMPLETE = "_COMPLETE"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,6 +85,34 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Like `run`, but keep each stage's output in `folder`, and go on where an earlier run stopped.
+
+    An output lies in STAGE/INPUT-ID, where INPUT is the ID of what it was made from, and counts once
+    it is marked complete. So a write that stopped half way is never read, and when the documents'
+    files change, every stage runs anew. Nothing in `folder` is ever removed.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    input_id = _id_of_files(docs)
+    for name, stage in STAGES:
+        if markers := find(spark, folder, f"{name}/{input_id}-*/{_COMPLETE}"):
+            output = markers[0].removesuffix(f"/{_COMPLETE}")
+        else:
+            output = f"{folder}/{name}/{input_id}-{uuid.uuid4().hex}"
+            with Scratch(spark):
+                stage(spark, docs, sf_dir).write.parquet(output)
+            touch(spark, f"{output}/{_COMPLETE}")
+        docs, input_id = spark.read.parquet(escape_glob(output)), output.rpartition("-")[2]
+    return docs
+
+
+def _id_of_files(table: DataFrame) -> str:
+    """A hash of the names, sizes and times of the files that a table's rows come from."""
+    traits = [f"_metadata.file_{trait}" for trait in ("path", "size", "modification_time")]
+    files = table.select(F.xxhash64(*traits).alias("file")).distinct()
+    return files.agg(F.hex(F.zeroifnull(F.bit_xor("file")))).first()[0]
+
+
 def _set_aside(docs: DataFrame) -> DataFrame:
     """Id and text, with all other columns under neutral names that no result can replace."""
     given = Renamed(docs)
