@@ -2,14 +2,16 @@
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from marquee.llm.corpus import tokenizer_file
 from marquee.llm.frames import store
 from marquee.llm.queries import PACKING_TOKENIZER
-from tests.llm.support import with_clashes
-from tests.support import frame
+from tests.llm.support import docs_of, with_clashes
+from tests.support import frame, rows_of
 
 NULL, EMPTY, DIGITS, COPY, QUOTING, EXCERPT, LEAKING, REPEATED = range(1000, 1008)
 # The password is made up for the test.
@@ -90,3 +92,36 @@ def test_the_sequences_hold_the_cleaned_texts(stages):
 def test_an_empty_corpus_gives_no_sequences(spark, documents, tmp_path):
     documents.limit(0).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_resumable_run_packs_the_same_tokens(spark, sample_dir, tmp_path):
+    pieces = ["doc_id", "start", "ids_crc32"]
+    kept = corpus_pipeline.run_resumably(spark, sample_dir, f"{tmp_path}/my [own] stages")
+    expected = rows_of(corpus_pipeline.run(spark, sample_dir).select(pieces))
+    assert expected and rows_of(kept.select(pieces)) == expected
+
+
+def test_a_resumed_run_repeats_only_what_is_unfinished_or_stale(spark, tmp_path, monkeypatch):
+    started, broken = [], {"b"}
+
+    def appending(letter: str):
+        def stage(spark, docs, sf_dir):
+            started.append(letter)
+            added = F.raise_error(F.lit("stopped")).cast("string") if letter in broken else letter
+            return docs.withColumn("text", F.concat("text", F.lit(added)))
+
+        return letter, stage
+
+    def run() -> list:
+        started.clear()
+        return rows_of(corpus_pipeline.run_resumably(spark, str(tmp_path), f"{tmp_path}/stages"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(appending, "abc")))
+    docs_of(spark, ["x"]).write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(PySparkException, match="stopped"):
+        run()
+    broken.clear()
+    assert (run(), started) == ([(0, "xabc")], ["b", "c"])
+    assert (run(), started) == ([(0, "xabc")], [])
+    docs_of(spark, ["y"]).write.parquet(f"{tmp_path}/documents.parquet", mode="append")
+    assert (run(), started) == ([(0, "xabc"), (0, "yabc")], ["a", "b", "c"])
