@@ -1,7 +1,7 @@
 """Views of Arrow columns as NumPy arrays, and ways to cut batches to a useful size."""
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -75,3 +75,16 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
             yield batch[:last]
         held = [batch[last:]]
     yield from held
+
+
+def runs_of(
+    batches: Iterable[pa.RecordBatch], key: str
+) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each value of a key that the batches are sorted by, with its rows as they stream past."""
+
+    def parts() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cuts = np.flatnonzero(run_starts(np.asarray(batch[key]))).tolist()
+            yield from (batch[start:end] for start, end in pairwise([*cuts, len(batch)]))
+
+    return groupby(parts(), lambda part: part[key][0].as_py())

@@ -1,6 +1,6 @@
 """Exact top-k inner products by branch-and-bound over columns (de Vries et al., 2002)."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable
 from itertools import pairwise
 
 import numpy as np
@@ -17,31 +17,56 @@ _LONG = np.iinfo(np.int64)
 
 
 def best_matches(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    query_ids: np.ndarray,
+    queries: np.ndarray,
+    candidates: Iterable[tuple[np.ndarray, np.ndarray]],
+    k: int,
+) -> np.ndarray:
     """(query id, id, score) columns of each query's k best candidates, other than its own id.
 
-    Both matrices hold whole numbers, as doubles. Candidates come in the order of their ids, so one
-    that only ties with a query's k-th best so far has lost.
+    All matrices hold whole numbers, as doubles. Candidates come as (ids, vectors) in the order of
+    their ids, so one that only ties with a query's k-th best so far has lost. Only the leaders are
+    kept from one lot to the next, and the bar that they set prunes ever more of the later ones.
     """
-    edges = np.unique(np.linspace(0, vectors.shape[1], _DIMENSION_BLOCKS + 1).astype(int))
-    query_mass, mass = _remaining_mass(queries, edges), _remaining_mass(vectors, edges)
-    if query_mass.max(initial=0) * mass.max(initial=0) >= 2**53:
-        queries, vectors = map(np.frompyfunc(int, 1, 1), (queries, vectors))
-    # The first slab is small, since nothing can be pruned until k scores are known.
-    cuts = np.unique(np.minimum([0, *range(4 * k, len(ids), SLAB_ROWS), len(ids)], len(ids)))
-    slabs = [Slab(ids[a:b], vectors[a:b], mass[a:b], edges) for a, b in pairwise(cuts)]
-    for start in range(0, len(queries), _QUERIES_PER_BATCH):
-        batch = slice(start, start + _QUERIES_PER_BATCH)
-        own_ids, best = query_ids[batch], np.empty((3, 0), np.int64)
-        bars = np.full(len(own_ids), -np.inf)
-        for slab in slabs:
-            found = slab.survivors(queries[batch], query_mass[batch], bars)
-            best = np.hstack([best, found[:, found[1] != own_ids[found[0]]]])
+    edges = np.unique(np.linspace(0, queries.shape[1], _DIMENSION_BLOCKS + 1).astype(int))
+    # With the heaviest dimensions first, the least mass remains after each block.
+    dimensions = np.argsort(-np.abs(queries).sum(axis=0), kind="stable")
+    queries = queries.take(dimensions, axis=1)
+    query_mass = _remaining_mass(queries, edges)
+    starts = range(0, len(queries), _QUERIES_PER_BATCH)
+    batches = [slice(start, start + _QUERIES_PER_BATCH) for start in starts]
+    leaders = [_Leaders(query_ids[batch], k) for batch in batches]
+    for number, (ids, vectors) in enumerate(lot for lot in candidates if len(lot[0])):
+        asked, vectors = queries, vectors.take(dimensions, axis=1)
+        mass = _remaining_mass(vectors, edges)
+        if query_mass.max() * mass.max() >= 2**53:
+            asked, vectors = map(np.frompyfunc(int, 1, 1), (queries, vectors))
+        # The very first slab is small, since nothing can be pruned until k scores are known.
+        cuts = [0, *range(SLAB_ROWS if number else 4 * k, len(ids), SLAB_ROWS), len(ids)]
+        for start, end in pairwise(cuts):
+            slab = Slab(ids[start:end], vectors[start:end], mass[start:end], edges)
+            for batch, own in zip(batches, leaders):
+                own.admit(slab.survivors(asked[batch], query_mass[batch], own.bars))
+    return np.hstack([own.columns() for own in leaders])
+
+
+class _Leaders:
+    """The k best candidates so far of a batch of queries, and the scores that would beat them."""
+
+    def __init__(self, query_ids: np.ndarray, k: int):
+        self._query_ids, self._k, self._best = query_ids, k, np.empty((3, 0), np.int64)
+        self.bars = np.full(len(query_ids), -np.inf)
+
+    def admit(self, found: np.ndarray) -> None:
+        if found.size:
+            best = np.hstack([self._best, found[:, found[1] != self._query_ids[found[0]]]])
             rows, _, scores = best = best[:, np.lexsort((best[1], ~best[2], best[0]))]
             ranks = np.arange(1, len(rows) + 1) - np.searchsorted(rows, rows)
-            best, bars[rows[ranks == k]] = best[:, ranks <= k], scores[ranks == k] + 1.0
-        yield own_ids[best[0]], best[1], best[2]
+            self._best = best[:, ranks <= self._k]
+            self.bars[rows[ranks == self._k]] = scores[ranks == self._k] + 1.0
+
+    def columns(self) -> np.ndarray:
+        return np.vstack([self._query_ids[self._best[0]], self._best[1:]])
 
 
 def _remaining_mass(vectors: np.ndarray, edges: np.ndarray) -> np.ndarray:

@@ -1,18 +1,22 @@
 """Exact top-k inner product search by columnar branch-and-bound."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.frames import is_finite_vector
-from marquee.llm.kernels.batches import padded_matrix, run_starts
+from marquee.llm.kernels.batches import padded_matrix, run_starts, runs_of, whole_groups
 from marquee.llm.kernels.branch_and_bound import SLAB_ROWS, best_matches
 from marquee.operators.ranking import top_n
 from marquee.session import task_count
 
-# A task holds about this many vector components of queries, and as many of candidates.
+# A task holds a block of queries with about this many vector components.
 BLOCK_CELLS = 1 << 22
+# The shard of candidates that streams past a block has up to about this many.
+SHARD_CELLS = 1 << 26
 
 
 def nearest_by_inner_product(
@@ -27,8 +31,8 @@ def nearest_by_inner_product(
 
     A component x counts as floor(scale * x), so scores are exact integers; one beyond the range of
     a bigint counts as that range's end. Ties go to the lower vec_id, and a query never finds its
-    own id. Blocks of queries meet shards of the candidates, so neither side has to be small, and
-    only each meeting's winners leave it.
+    own id. Shards of the candidates stream past blocks of queries, so neither side has to be small,
+    and only each meeting's winners leave it.
 
     Rows take no part if their id or vector is null, or the vector has a null or non-finite
     component. Shorter vectors are filled up with zeros. Rows that share an id count once, with the
@@ -46,24 +50,34 @@ def nearest_by_inner_product(
     counts, widths = zip(*shapes)
     width = max(size or 1 for size in widths)
     tasks = task_count(queries.sparkSession)
-    blocks, shards = (max(-(-count * width // BLOCK_CELLS), 1) for count in counts)
+    blocks = max(-(-counts[0] * width // BLOCK_CELLS), 1)
+    shards = max(-(-counts[1] * width // SHARD_CELLS), 1)
     shards = max(shards, min(tasks // blocks, counts[1] // SLAB_ROWS))
 
-    def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        best = best_matches(*_quantize(asked, width, scale), *_quantize(offered, width, scale), k)
-        columns = np.hstack([np.empty((3, 0), np.int64), *best])
-        return pa.table(list(columns), names=["query_id", "vec_id", "score"])
-
-    def by_meeting(rows: DataFrame, block: Column, shard: Column) -> GroupedData:
-        placed = rows.withColumn("block", block).withColumn("shard", shard)
-        meeting = (F.col("block") * shards + F.col("shard")).cast("int").alias("meeting")
-        placed = placed.select("id", "vector", meeting)
-        return placed.repartitionById(tasks, "meeting").groupBy("meeting")
-
-    asked = by_meeting(sides[0], _one_of(blocks), _each_of(shards))
-    offered = by_meeting(sides[1], _each_of(blocks), _one_of(shards))
-    schema = "query_id bigint, vec_id bigint, score bigint"
-    winners = asked.cogroup(offered).applyInArrow(search, schema)
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked, awaited = None, None
+        for turn, rows in runs_of(batches, "turn"):
+            if turn % 2 == 0:
+                asked, awaited = _quantize(pa.concat_batches(rows), width, scale), turn + 1
+            elif turn == awaited:
+                offered = (_quantize(lot, width, scale) for lot in whole_groups(rows, "id"))
+                columns = list(best_matches(*asked, offered, k))
+                yield pa.record_batch(columns, names=["query_id", "vec_id", "score"])
+
+    def sent_to(side: int, block: Column, shard: Column) -> DataFrame:
+        """A meeting has two turns: first its queries, then its candidates."""
+        placed = sides[side].withColumn("block", block).withColumn("shard", shard)
+        meeting = F.col("block").cast("bigint") * shards + F.col("shard")
+        return placed.select("id", "vector", (2 * meeting + side).alias("turn"))
+
+    asked = sent_to(0, _one_of(blocks), _each_of(shards))
+    offered = sent_to(1, _each_of(blocks), _one_of(shards))
+    winners = (
+        asked.union(offered)
+        .repartitionById(tasks, (F.shiftright("turn", 1) % tasks).cast("int"))
+        .sortWithinPartitions("turn", "id")
+        .mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+    )
     ranked = top_n(winners, ["query_id"], [F.desc("score"), "vec_id"], k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
@@ -76,7 +90,7 @@ def _each_of(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
-def _quantize(rows: pa.Table, width: int, scale: int) -> tuple[np.ndarray, np.ndarray]:
+def _quantize(rows: pa.RecordBatch, width: int, scale: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ids in order, each with the least of its vectors in whole numbers."""
     ids, vectors = np.asarray(rows["id"]), np.floor(scale * padded_matrix(rows["vector"], width))
     tie_breaks = vectors.T[::-1] if len(np.unique(ids)) < len(ids) else ()

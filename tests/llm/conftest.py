@@ -27,6 +27,7 @@ def any_size(request, monkeypatch):
         monkeypatch.setattr(packing, "POOL_BYTES", 2000)
         monkeypatch.setattr(words, "REMEMBERED_WORDS", 20)
         monkeypatch.setattr(top_k, "BLOCK_CELLS", 600)
+        monkeypatch.setattr(top_k, "SHARD_CELLS", 600)
         monkeypatch.setattr(branch_and_bound, "SLAB_ROWS", 16)
         monkeypatch.setattr(url_filter, "NEIGHBOURS_PER_ROW", 3)
 

@@ -109,7 +109,8 @@ def test_branch_and_bound_equals_sorting_every_score(dimension, largest, count,
         scores = whole @ whole[query]
         order = np.argsort(-scores, kind="stable")
         expected += [[query, other, scores[other]] for other in order[order != query][:k]]
-    found = np.hstack(list(best_matches(ids[::100], vectors[::100], ids, vectors, k)))
+    lots = [(ids[rows], vectors[rows]) for rows in np.split(np.arange(len(ids)), [1, 3, 200])]
+    found = best_matches(ids[::100], vectors[::100], lots, k)
     assert found.T.tolist() == expected
 
 
