@@ -37,7 +37,11 @@ _WORD_OR_NUMBER = re.compile(r"[A-Z]?[a-z]+|[0-9]+")
 
 
 class Candidate(NamedTuple):
-    """A value in one of a batch's texts, with offsets in code points."""
+    """A value in one of a batch's texts, with offsets in code points.
+
+    A rule's match begins at `match_start`, which takes in the name that the value is assigned to.
+    For the other kinds that is `start`.
+    """
 
     row: int
     kind: str
@@ -46,6 +50,7 @@ class Candidate(NamedTuple):
     before: str
     value: str
     after: str
+    match_start: int
 
 
 def find_candidates(texts: pa.Array, kinds: list[str] = KINDS) -> Iterator[Candidate]:
@@ -61,4 +66,5 @@ def find_candidates(texts: pa.Array, kinds: list[str] = KINDS) -> Iterator[Candi
             is_plain = kind == "token" and _WORD_OR_NUMBER.fullmatch(match[1])
             if end - start >= shortest and not is_plain:
                 before, after = text[max(start - BEFORE, 0) : start], text[end : end + AFTER]
-                yield Candidate(row, kind, start, end, before, match[1], after)
+                match_start = match.start() if kind in RULES else start
+                yield Candidate(row, kind, start, end, before, match[1], after, match_start)

@@ -17,10 +17,10 @@ from marquee.llm.sampling import split_examples
 PLACEHOLDER = "[SECRET]"
 
 _CONTEXT = ["before", "value", "after"]
-_SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": "f8"})
+_SPAN = pa.struct({"kind": "str", "start": "i8", "end": "i8", "score": "f8", "match_start": "i8"})
 _RESULTS = (
-    "secrets array<struct<kind: string, start: bigint, end: bigint, score: double>>, "
-    "n_candidates bigint, redacted string"
+    "secrets array<struct<kind: string, start: bigint, end: bigint, score: double, "
+    "match_start: bigint>>, n_candidates bigint, redacted string"
 )
 # Calibration counts logits in steps of this size, up to this far from zero.
 _LOGIT_STEP, _LOGIT_LIMIT = 0.1, 30.0
@@ -86,8 +86,9 @@ def scan_secrets(docs: DataFrame, model: SecretModel, text_col: str = "text") ->
 
     The network scores every candidate of each whole text in its context. `secrets` lists, by start
     and kind, all that a rule matched, and each other candidate that reaches its kind's threshold
-    and is not inside a listed one. Offsets count code points, and ends are exclusive. `redacted` is
-    the text with one placeholder for each stretch of secrets.
+    and is not inside a listed one. Offsets count code points, and ends are exclusive. `start` is
+    where the value begins, and `match_start` where a rule's whole match does, with the name that it
+    is assigned to. `redacted` is the text with one placeholder for each stretch of secret values.
 
     A null or empty text has no secrets and stays as it is. Rows are independent, so repeats stay
     and nothing is shuffled.
@@ -126,12 +127,12 @@ def _choose(scored: list[tuple[Candidate, float]], thresholds: dict[str, float])
     for found, chance in sorted(scored, key=lambda s: (s[0].start, KINDS.index(s[0].kind))):
         if found.kind in RULES or (chance >= thresholds[found.kind] and found.end > covered):
             covered = max(covered, found.end)
-            yield found.kind, found.start, found.end, chance
+            yield found.kind, found.start, found.end, chance, found.match_start
 
 
 def _redact(text: str, secrets: list[tuple]) -> str:
     kept, covered = [], 0
-    for _, start, end, _ in secrets:
+    for _, start, end, *_ in secrets:
         if start > covered or not kept:
             kept.append(text[covered:start])
         covered = max(covered, end)
