@@ -68,3 +68,10 @@ def test_overlapping_fits_leave_the_shuffle_cleanup_setting_as_it_was(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get(setting) == "true"
     assert spark.conf.get(setting) == before
+
+
+def test_cross_validation_stores_no_user_vectors(spark, stored):
+    grid = [AlsSettings(2, 0.1, 1), AlsSettings(3, 0.5, 2)]
+    result = tuning.cross_validate(_ratings(spark, 50), grid, folds=2)
+    assert np.isfinite(list(result.mean_rmse.values())).all()
+    assert stored and not any({"user_id", "features"} <= columns for columns in stored)
