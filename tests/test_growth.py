@@ -75,3 +75,10 @@ def test_cross_validation_stores_no_user_vectors(spark, stored):
     result = tuning.cross_validate(_ratings(spark, 50), grid, folds=2)
     assert np.isfinite(list(result.mean_rmse.values())).all()
     assert stored and not any({"user_id", "features"} <= columns for columns in stored)
+
+
+def test_the_convergence_curve_stores_no_user_vectors(spark, stored):
+    ratings, is_test = _ratings(spark, 50), (F.col("user_id") + F.col("movie_id")) % 4 == 0
+    splits = ratings.where(~is_test), ratings.where(is_test)
+    assert tuning.convergence_curve(*splits, AlsSettings(2, max_iter=2)).dropna().count() == 2
+    assert stored and not any({"user_id", "features"} <= columns for columns in stored)
