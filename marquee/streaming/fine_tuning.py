@@ -16,16 +16,16 @@ from marquee.operators.alternation import (
     rated_pairs,
     solve_moments,
 )
-from marquee.operators.joins import lookup, replace_keys
+from marquee.operators.joins import in_bounded_tasks, lookup, replace_keys
 from marquee.sources.storage import materialize
 from marquee.streaming.job import LiveJob, usable_events
 
 _VECTORS_SCHEMA = "side string, id bigint, n_ratings bigint, features array<float>"
 
 
-def _contributions(pairs: DataFrame, users: DataFrame, sign: int = 1) -> DataFrame:
+def _contributions(pairs: DataFrame, users: DataFrame, most_pairs: int, sign: int = 1) -> DataFrame:
     """What pairs add to their movies' moments under the given user vectors, or take away."""
-    rated = lookup(pairs, users.select("user_id", "features"), "user_id")
+    rated = lookup(pairs, users.select("user_id", "features"), "user_id", most_facts=most_pairs)
     return rated.withColumns({"id": F.col("movie_id"), "weight": sign * F.col("weight")})
 
 
@@ -47,7 +47,8 @@ class ModelFineTuner(LiveJob):
 
     def prepare(self) -> None:
         def saved_moments() -> DataFrame:
-            rated = _contributions(self.pairs.read(), self._saved.users)
+            pairs = self.pairs.read()
+            rated = _contributions(pairs, self._saved.users, pairs.count())
             return add_moments(partial_moments(rated, self._settings))
 
         self.vectors.start_with(lambda: self._saved.rows().withColumn("n_ratings", F.lit(0)))
@@ -59,14 +60,17 @@ class ModelFineTuner(LiveJob):
 
     def absorb(self, batch: DataFrame, version: int) -> None:
         old_pairs = materialize(self.pairs.read(version - 1, keys=batch))
-        self.pairs.upsert(pool_pairs(old_pairs.unionByName(rated_pairs(batch))), version)
+        parts = old_pairs.unionByName(rated_pairs(batch))
+        most_pairs = parts.count()
+        gathered = in_bounded_tasks(parts, ["user_id", "movie_id"], most_pairs)
+        self.pairs.upsert(pool_pairs(gathered), version)
         new_pairs = self.pairs.changed_in(version)
         ids = FactorModel(new_pairs.select("user_id"), new_pairs.select("movie_id")).rows()
         before = FactorModel.from_rows(materialize(self.vectors.read(version - 1, keys=ids))).bare()
 
         users = materialize(SideSolver(new_pairs, "user", self._settings).solve(before.movies))
-        added = _contributions(new_pairs, replace_keys(before.users, users, "user_id"))
-        removed = _contributions(old_pairs, before.users, -1)
+        added = _contributions(new_pairs, replace_keys(before.users, users, "user_id"), most_pairs)
+        removed = _contributions(old_pairs, before.users, most_pairs, -1)
         change = partial_moments(added.union(removed), self._settings)
         self.moments.merge(change, add_moments, version)
 

@@ -82,3 +82,26 @@ def test_the_convergence_curve_stores_no_user_vectors(spark, stored):
     splits = ratings.where(~is_test), ratings.where(is_test)
     assert tuning.convergence_curve(*splits, AlsSettings(2, max_iter=2)).dropna().count() == 2
     assert stored and not any({"user_id", "features"} <= columns for columns in stored)
+
+
+def _task_counts(plan: str) -> list[int]:
+    """The number of tasks of each shuffle that was sized by its rows."""
+    return [int(n) for n in re.findall(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", plan)]
+
+
+def _shrink_tasks(request, rows_per_task: int) -> None:
+    request.getfixturevalue("as_if_huge")
+    request.getfixturevalue("monkeypatch").setattr(joins, "ROWS_PER_TASK", rows_per_task)
+
+
+def test_pairs_are_gathered_and_joined_in_tasks_of_bounded_size(spark, request, monkeypatch):
+    _shrink_tasks(request, 25)
+    monkeypatch.setattr(alternation, "materialize", lambda rows: rows)
+    pairs = alternation.rated_pairs(_ratings(spark, 100).union(_ratings(spark, 1)))
+    assert min(_task_counts(physical_plan(pairs))) >= 509 / 25
+    assert rows_of(pairs.where("movie_id = 9")) == [(0, 9, 4, 3.5, 2.25)]
+
+    for key, n_rows in (("user_id", 7), ("movie_id", 100)):
+        joined = joins.lookup(_ratings(spark, 100), spark.range(1).toDF(key), key, most_facts=502)
+        assert min(_task_counts(physical_plan(joined))) >= 502 / 25
+        assert joined.count() == n_rows
