@@ -3,6 +3,8 @@
 Except for `audit`, the operators expect usable ratings and count repeated rows each time.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from marquee.functions.ratings import (
     is_usable,
 )
 from marquee.functions.times import utc_date
+from marquee.operators.grouping import gather_counted
 from marquee.operators.joins import lookup
 from marquee.operators.ranking import running_totals
 
@@ -131,31 +134,31 @@ def audit(raw_ratings: DataFrame, movies: DataFrame, viewers: DataFrame) -> Data
 
     The checks overlap. Those after 'usable' look only at usable rows.
     """
-    registered = viewers.select("user_id", F.lit(True).alias("registered"))
-    catalogued = movies.select("movie_id", F.lit(True).alias("catalogued"))
-    rows = lookup(raw_ratings, registered, "user_id", "left")
-    rows = lookup(rows, catalogued, "movie_id", "left")
-
-    usable, copies = is_usable(), F.col("count")
+    usable = is_usable()
     checks = {
-        "all_rows": copies,
-        "missing_user": F.when(F.isnull("user_id"), copies),
-        "missing_movie": F.when(F.isnull("movie_id"), copies),
-        "bad_rating": F.when(~is_finite("rating"), copies),
-        "usable": F.when(usable, copies),
-        "off_scale": F.when(usable & ~F.col("rating").between(*RATING_SCALE), copies),
-        "missing_time": F.when(usable & F.isnull("rated_at"), copies),
-        "unknown_user": F.when(usable & F.isnull("registered"), copies),
-        "unknown_movie": F.when(usable & F.isnull("catalogued"), copies),
-        "exact_repeat": F.when(usable, copies - 1),
+        "all_rows": F.lit(True),
+        "missing_user": F.isnull("user_id"),
+        "missing_movie": F.isnull("movie_id"),
+        "bad_rating": ~is_finite("rating"),
+        "usable": usable,
+        "off_scale": usable & ~F.col("rating").between(*RATING_SCALE),
+        "missing_time": usable & F.isnull("rated_at"),
     }
-    per_pair = (
-        rows.groupBy(*rows.columns)
-        .count()
-        .groupBy("user_id", "movie_id")
-        .agg(*[F.sum(n_rows).alias(name) for name, n_rows in checks.items()])
-        .withColumn("repeated_pair", F.col("usable") - 1)
-    )
-    names = [*checks, "repeated_pair"]
-    totals = per_pair.agg(*[total(name).alias(name) for name in names])
-    return totals.unpivot([], names, "check_name", "n_rows")
+    totals = raw_ratings.agg(*[F.count_if(holds).alias(name) for name, holds in checks.items()])
+    ratings = raw_ratings.where(usable)
+
+    def unknown(side: str, known: DataFrame) -> DataFrame:
+        return activity(ratings, side).join(known, f"{side}_id", "left_anti").select("n_ratings")
+
+    def repeats(*keys: str) -> DataFrame:
+        groups = gather_counted(ratings.select(*keys), keys).groupBy(*keys)
+        return groups.agg((F.sum("count") - 1).alias("n_ratings"))
+
+    grouped_checks = {
+        "unknown_user": unknown("user", viewers),
+        "unknown_movie": unknown("movie", movies),
+        "exact_repeat": repeats(*ratings.columns),
+        "repeated_pair": repeats("user_id", "movie_id"),
+    }
+    counts = [rows.agg(F.lit(name), total("n_ratings")) for name, rows in grouped_checks.items()]
+    return reduce(DataFrame.union, counts, totals.unpivot([], list(checks), "check_name", "n_rows"))

@@ -105,3 +105,12 @@ def test_pairs_are_gathered_and_joined_in_tasks_of_bounded_size(spark, request,
         joined = joins.lookup(_ratings(spark, 100), spark.range(1).toDF(key), key, most_facts=502)
         assert min(_task_counts(physical_plan(joined))) >= 502 / 25
         assert joined.count() == n_rows
+
+
+def test_the_audit_counts_repeats_in_tasks_of_bounded_size(spark, awkward_dir, request):
+    expected = profiling.audit_ratings(spark, awkward_dir).toArrow()
+    _shrink_tasks(request, Tables(spark, awkward_dir).ratings().count() // 12)
+    audited = profiling.audit_ratings(spark, awkward_dir)
+    tasks = _task_counts(physical_plan(audited))
+    assert len(tasks) == 2 and min(tasks) > 12
+    assert_same_rows(audited, expected)
