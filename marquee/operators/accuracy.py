@@ -101,6 +101,8 @@ def metrics_per_user(
     hits = (
         lists.where(F.col("rank") <= k)
         .join(relevant.withColumn("is_hit", F.lit(True)), ["user_id", "movie_id"], "left")
+        # The first entry stands for a list without hits, so no other miss need be shuffled again.
+        .where(F.col("is_hit") | (F.col("rank") == 1))
         .groupBy(*by, "user_id")
         .agg(
             F.count("is_hit").cast("int").alias("n_hits"),

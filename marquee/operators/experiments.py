@@ -20,7 +20,7 @@ from marquee.operators.accuracy import (
 from marquee.operators.blending import blend, hybrid_pools, model_lists
 from marquee.operators.collaborative import recommend_als, unseen_candidates
 from marquee.operators.content import cold_user_lists, recommend_content
-from marquee.operators.joins import lookup
+from marquee.operators.joins import in_bounded_tasks, lookup
 from marquee.operators.list_quality import coverage, diversity
 from marquee.operators.lists import best_entries, from_sources
 from marquee.operators.popularity import lists_from_chart, mean_ratings
@@ -56,7 +56,9 @@ def sweep_alpha(
     hybrids = [ListSettings(length, hybrid=True, alpha=float(alpha)) for alpha in alphas]
     names = {settings.alpha: f"hybrid_{settings.alpha}" for settings in hybrids}
     variants = ["default", *names.values()]
-    hybrid_name = F.coalesce(*[F.when(F.col("alpha") == key, name) for key, name in names.items()])
+    # Entries carry their variant's place in `variants`, which is smaller to shuffle than its name.
+    hybrid_place = F.array_position(F.lit(list(names)), F.col("alpha")).cast("int")
+    every_place = F.lit(list(range(len(variants))))
 
     catalog = genre_catalog(movies)
     tastes = materialize(user_tastes(history, catalog, model.movies))
@@ -64,17 +66,23 @@ def sweep_alpha(
     content = cold_user_lists(tastes, catalog, default)
     lists = materialize(
         model_lists(model, tastes, default)
-        .withColumn("variant", F.lit("default"))
-        .unionByName(blended.withColumn("variant", hybrid_name).drop("alpha"))
-        .unionByName(content.withColumn("variant", F.explode(F.lit(variants))))
+        .withColumn("variant", F.lit(0))
+        .unionByName(blended.withColumn("variant", hybrid_place).drop("alpha"))
+        .unionByName(content.withColumn("variant", F.explode(every_place)))
         .drop("score")
     )
-    by = ["variant"]
+    by, n_entries = ["variant"], lists.count()
+    # Each measure shuffles the bare entries once, into tasks that can sort them without spilling.
+    by_pair = in_bounded_tasks(lists, ["user_id", "movie_id"], n_entries)
+    relevant = in_bounded_tasks(relevant_pairs(test), ["user_id", "movie_id"], n_entries)
+    by_user = in_bounded_tasks(lists, ["user_id"], n_entries)
     return (
-        _labels(lists, "variant", variants)
-        .join(ranking_metrics(lists, relevant_pairs(test), length, by), by, "left")
+        lists.sparkSession.tvf.explode(every_place)
+        .toDF("variant")
+        .join(ranking_metrics(by_pair, relevant, length, by), by, "left")
         .join(coverage(lists, movies, by).select(*by, "coverage_pct"), by, "left")
-        .join(diversity(lists, movies, by).select(*by, "diversity"), by, "left")
+        .join(diversity(by_user, movies, by).select(*by, "diversity"), by, "left")
+        .withColumn("variant", F.lit(variants)[F.col("variant")])
         .fillna(0, ["n_users", "coverage_pct", "diversity"])
     )
 

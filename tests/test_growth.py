@@ -114,3 +114,9 @@ def test_the_audit_counts_repeats_in_tasks_of_bounded_size(spark, awkward_dir, r
     tasks = _task_counts(physical_plan(audited))
     assert len(tasks) == 2 and min(tasks) > 12
     assert_same_rows(audited, expected)
+
+
+def test_the_sweep_measures_its_lists_in_tasks_of_bounded_size(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 1)
+    tasks = _task_counts(physical_plan(evaluating.sweep_alpha(spark, awkward_dir)))
+    assert len(tasks) == 4 and min(tasks) > 7 * 10
