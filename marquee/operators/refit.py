@@ -58,4 +58,5 @@ def catch_up(model: FactorModel, history: DataFrame, events: DataFrame) -> Facto
 def warm_start(model: FactorModel, ratings: DataFrame, iterations: int = 3) -> FactorModel:
     """Continue a model's fit on new ratings. New ids join as soon as a partner has a vector."""
     settings = replace(model.update_settings(), max_iter=iterations)
-    return replace(last_of(alternate(ratings, settings, start=model)), settings=model.settings)
+    refitted = last_of(alternate(ratings, settings, start=model, stops=[iterations]))
+    return replace(refitted, settings=model.settings)

@@ -120,3 +120,16 @@ def test_the_sweep_measures_its_lists_in_tasks_of_bounded_size(spark, awkward_di
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 1)
     tasks = _task_counts(physical_plan(evaluating.sweep_alpha(spark, awkward_dir)))
     assert len(tasks) == 4 and min(tasks) > 7 * 10
+
+
+def test_a_warm_start_stores_its_users_once_and_starts_new_movies(spark, stored):
+    users = frame(spark, "user_id bigint, features array<float>", [(1, [1.0]), (2, [2.0])])
+    movies = frame(spark, "movie_id bigint, features array<float>", [(5, [1.0]), (6, [3.0])])
+    ratings = frame(spark, "user_id long, movie_id long, rating double", [(1, 5, 4.0), (2, 7, 3.0)])
+    refitted = refit.warm_start(FactorModel(users, movies), ratings, iterations=2)
+    assert sum({"user_id", "features"} <= columns for columns in stored) == 1
+
+    expected = 2.0
+    for _ in range(3):
+        expected = 3 * expected / (expected**2 + 0.1)
+    assert rows_of(refitted.movies)[1:] == [(6, 0, [3.0]), (7, 1, [pytest.approx(expected)])]
