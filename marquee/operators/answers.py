@@ -130,12 +130,19 @@ def history_beside_lists(
 ) -> DataFrame:
     """The given users' best-liked movies and top list entries, as two titled sections each."""
     chosen = users.select("user_id").distinct()
+    # Both sections of a user are ranked in one task, so the tasks are sized for the two together.
+    n_rows = ratings.count() + entries.count()
+
+    def of_chosen(rows: DataFrame) -> DataFrame:
+        # Not a semi join, which Spark would move ahead of the shuffle that sizes the tasks.
+        return lookup(rows, chosen, "user_id", most_facts=n_rows)
+
     liked = (
-        lookup(ratings.where(F.col("rating") >= LIKED_RATING), chosen, "user_id", "left_semi")
+        of_chosen(ratings.where(F.col("rating") >= LIKED_RATING))
         .groupBy("user_id", "movie_id")
         .agg(F.max("rating").alias("score"), F.lit("history").alias("section"))
     )
-    listed = lookup(entries.select("user_id", "movie_id", "score"), chosen, "user_id", "left_semi")
+    listed = of_chosen(entries.select("user_id", "movie_id", "score"))
     sections = liked.unionByName(listed.withColumn("section", F.lit("recommended")))
     best = top_n(sections, ["user_id", "section"], entry_order(), length)
     return with_titles(best, movies).select(

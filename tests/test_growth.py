@@ -133,3 +133,12 @@ def test_a_warm_start_stores_its_users_once_and_starts_new_movies(spark, stored)
     for _ in range(3):
         expected = 3 * expected / (expected**2 + 0.1)
     assert rows_of(refitted.movies)[1:] == [(6, 0, [3.0]), (7, 1, [pytest.approx(expected)])]
+
+
+def test_history_and_lists_are_ranked_in_tasks_of_bounded_size(spark, awkward_dir, request):
+    expected = evaluating.history_vs_recs(spark, awkward_dir).toArrow()
+    _shrink_tasks(request, Tables(spark, awkward_dir).ratings().count() // 12)
+    sections = evaluating.history_vs_recs(spark, awkward_dir)
+    tasks = _task_counts(physical_plan(sections))
+    assert len(tasks) == 4 and min(tasks) > 12
+    assert_same_rows(sections, expected)
