@@ -142,3 +142,22 @@ def test_history_and_lists_are_ranked_in_tasks_of_bounded_size(spark, awkward_di
     tasks = _task_counts(physical_plan(sections))
     assert len(tasks) == 4 and min(tasks) > 12
     assert_same_rows(sections, expected)
+
+
+def test_neighbouring_tasks_send_one_sum_and_reach_the_same_fit(spark, monkeypatch):
+    ratings, settings = _ratings(spark, 200), AlsSettings(rank=3, max_iter=2)
+    expected = fit_als(ratings, settings).rows()
+    sent, solve_movies = [], alternation._Sweeps._solve_movies
+
+    def counting(sweeps, swept):
+        sent.append(swept.where("side = 'movie'").count())
+        return solve_movies(sweeps, swept)
+
+    monkeypatch.setattr(alternation._Sweeps, "_solve_movies", counting)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    monkeypatch.setattr(alternation, "MIN_ROWS_PER_TASK", 1)
+    monkeypatch.setattr(alternation, "MERGE_ABOVE_BYTES", 0)
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    assert_same_rows(fit_als(ratings, settings).rows(), expected, tolerance=1e-6)
+    assert sent == [2 * 5 + 1] * 2
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
