@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marquee.model import FactorModel
 from marquee.operators import alternation, joins, refit, tuning
 from marquee.operators.als import fit_als
-from marquee.queries import evaluating, profiling
+from marquee.queries import evaluating, modelling, profiling
 from marquee.settings import AlsSettings
 from marquee.sources.storage import Scratch, freeing_shuffles
 from marquee.sources.tables import Tables
@@ -161,3 +161,17 @@ def test_neighbouring_tasks_send_one_sum_and_reach_the_same_fit(spark, monkeypat
     assert_same_rows(fit_als(ratings, settings).rows(), expected, tolerance=1e-6)
     assert sent == [2 * 5 + 1] * 2
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+def test_fitted_vectors_are_reloaded_with_their_counts_and_not_joined(spark, tmp_path, monkeypatch):
+    _ratings(spark, 20).write.parquet(f"{tmp_path}/ratings.parquet")
+    fitted = []
+
+    def quick_fit(train):
+        fitted.append(fit_als(train, AlsSettings(rank=2, max_iter=1)))
+        return fitted[0]
+
+    monkeypatch.setattr(modelling, "fit_als", quick_fit)
+    vectors = modelling.fit_als_factors(spark, str(tmp_path))
+    assert not re.search("Join|Exchange", physical_plan(vectors))
+    assert_same_rows(vectors, fitted[0].rows(), tolerance=0)
