@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.model import FactorModel
-from marquee.operators import alternation, joins, refit, tuning
+from marquee.operators import alternation, collaborative, joins, refit, tuning
 from marquee.operators.als import fit_als
 from marquee.queries import evaluating, modelling, profiling
 from marquee.settings import AlsSettings
@@ -175,3 +175,29 @@ def test_fitted_vectors_are_reloaded_with_their_counts_and_not_joined(spark, tmp
     vectors = modelling.fit_als_factors(spark, str(tmp_path))
     assert not re.search("Join|Exchange", physical_plan(vectors))
     assert_same_rows(vectors, fitted[0].rows(), tolerance=0)
+
+
+def _model(spark, n_users: int) -> FactorModel:
+    """Of movies 0 to 9, every user likes the higher ids better."""
+    users = spark.range(n_users).selectExpr("id AS user_id", "array(float(id + 1)) AS features")
+    movies = spark.range(10).selectExpr("id AS movie_id", "array(float(id)) AS features")
+    return FactorModel(users, movies)
+
+
+def _shuffles_of(column: str, rows) -> int:
+    """How many shuffles carry a column."""
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput .*", physical_plan(rows), re.MULTILINE)
+    return sum(f"{column}#" in columns for columns in inputs)
+
+
+def test_testing_a_model_shuffles_its_user_vectors_once(spark, as_if_huge):
+    model, users = _model(spark, 20), frame(spark, "user_id long", [(3,), (3,), (None,), (77,)])
+    best = collaborative.candidates(model, 2, users)
+    assert _shuffles_of("features", best) == 1
+    assert rows_of(best) == [(3, 1, 9, 36.0), (3, 2, 8, 32.0)]
+
+    with collaborative.held_by_user(model) as held:
+        cached = collaborative.candidates(held, 2, users)
+        assert _shuffles_of("features", cached) == _shuffles_of("features", held.users.select("*"))
+        assert_same_rows(cached, best)
+    assert not held.users.is_cached
