@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.model import FactorModel
-from marquee.operators import alternation, collaborative, joins, refit, tuning
+from marquee.operators import alternation, blending, collaborative, joins, refit, tastes, tuning
 from marquee.operators.als import fit_als
+from marquee.plans import publishing
 from marquee.queries import evaluating, modelling, profiling
-from marquee.settings import AlsSettings
+from marquee.settings import AlsSettings, ListSettings
 from marquee.sources.storage import Scratch, freeing_shuffles
 from marquee.sources.tables import Tables
 from tests.support import assert_same_rows, frame, physical_plan, rows_of
@@ -201,3 +202,42 @@ def test_testing_a_model_shuffles_its_user_vectors_once(spark, as_if_huge):
         assert _shuffles_of("features", cached) == _shuffles_of("features", held.users.select("*"))
         assert_same_rows(cached, best)
     assert not held.users.is_cached
+
+
+def _catalog(spark):
+    genres = [(0, "b|a"), (1, "é|Z|a"), (1, "c"), (2, None), (3, ""), (7, "a"), (8, "x"), (9, "y")]
+    return tastes.genre_catalog(frame(spark, "movie_id bigint, genres string", genres))
+
+
+@pytest.mark.parametrize("listed", ["true", "movie_id IN (2, 3)", "false"])
+def test_the_tastes_of_many_ratings_are_gathered_without_their_genres(spark, monkeypatch, listed):
+    odd = spark.sql("VALUES (50L, 2L, 1D), (51L, 77L, 1D), (52L, NULL, 1D), (NULL, 0L, 1D)")
+    inputs = _ratings(spark, 20).union(odd), _catalog(spark).where(listed), _model(spark, 1).movies
+    expected = [tastes.user_tastes(*inputs[:given]).toArrow() for given in (2, 3)]
+    monkeypatch.setattr(tastes, "is_small", lambda rows: "user_id" not in rows.columns)
+    for given, rows in zip((2, 3), expected):
+        gathered = tastes.user_tastes(*inputs[:given])
+        assert "collect_set(tokens" not in physical_plan(gathered)
+        actual, wanted = ([(*r[:3], sorted(r[3])) for r in rows_of(t)] for t in (gathered, rows))
+        assert (gathered.columns, actual) == (rows.column_names, wanted)
+
+
+def test_model_lists_shuffle_user_vectors_once_and_profiles_never(spark, as_if_huge):
+    stored = Scratch(spark).store(tastes.user_tastes(_ratings(spark, 1), _catalog(spark)))
+    lists = blending.model_lists(_model(spark, 2), stored, ListSettings(length=1))
+    assert (_shuffles_of("features", lists), _shuffles_of("profile", lists)) == (1, 0)
+    assert rows_of(lists) == [(0, 1, 8, 8.0), (1, 1, 9, 18.0)]
+
+
+def test_published_lists_are_measured_in_tasks_of_bounded_size(spark, request, monkeypatch):
+    movies = frame(spark, "movie_id bigint, genres string", [(0, "a|b"), (1, "a"), (7, "c")])
+    plans, diversity = [], publishing.diversity
+
+    def noting(*inputs):
+        plans.append(physical_plan(measured := diversity(*inputs)))
+        return measured
+
+    monkeypatch.setattr(publishing, "diversity", noting)
+    _shrink_tasks(request, 25)
+    assert publishing.measure_lists(_ratings(spark, 100), movies).diversity == 0.5
+    assert min(_task_counts(plans[0])) >= 502 / 25
