@@ -241,3 +241,11 @@ def test_published_lists_are_measured_in_tasks_of_bounded_size(spark, request, m
     _shrink_tasks(request, 25)
     assert publishing.measure_lists(_ratings(spark, 100), movies).diversity == 0.5
     assert min(_task_counts(plans[0])) >= 502 / 25
+
+
+def test_hybrid_pools_shuffle_user_vectors_once(spark, as_if_huge):
+    catalog, settings = _catalog(spark), ListSettings(length=1, hybrid=True)
+    stored = Scratch(spark).store(tastes.user_tastes(_ratings(spark, 2), catalog))
+    pools = blending.hybrid_pools(_model(spark, 3), stored, catalog, settings)
+    assert _shuffles_of("features", pools) == 1
+    assert rows_of(pools.select("user_id", "pool.movie_id")) == [(0, [8, 7]), (1, [9, 8, 7])]
