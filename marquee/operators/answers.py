@@ -7,7 +7,7 @@ from marquee.functions.ratings import LIKED_RATING
 from marquee.functions.sets import or_empty
 from marquee.functions.text import parse_clamped_int
 from marquee.operators.enrichment import details, with_matches
-from marquee.operators.joins import lookup
+from marquee.operators.joins import is_small, lookup
 from marquee.operators.lists import best_entries, entry_order
 from marquee.operators.ranking import top_n
 from marquee.settings import LIST_LENGTH
@@ -38,10 +38,18 @@ def with_titles(entries: DataFrame, movies: DataFrame) -> DataFrame:
     return joined.withColumns(texts).drop("catalogued")
 
 
+def _entries_of(users: DataFrame, entries: DataFrame) -> DataFrame:
+    """The entries of distinct users. Large tables meet in tasks that can sort them in memory."""
+    if is_small(users) or is_small(entries):
+        return lookup(entries, users, "user_id", "left_semi")
+    # Not a semi join, which Spark would move ahead of the shuffle that sizes the tasks.
+    return lookup(entries, users, "user_id", most_facts=entries.count())
+
+
 def _with_first_entries(requests: DataFrame, entries: DataFrame) -> DataFrame:
     limit = parse_clamped_int(F.col("limit_arg"), LIST_LENGTH, 1, MAX_LIMIT)
     asked = requests.select("request_id", "user_id", limit.alias("rec_limit"))
-    wanted = lookup(entries, asked.select("user_id").distinct(), "user_id", "left_semi")
+    wanted = _entries_of(asked.select("user_id").distinct(), entries)
     in_order = F.sort_array(F.collect_list(F.struct("rank", "movie_id", "score")))
     heads = best_entries(wanted, MAX_LIMIT).groupBy("user_id").agg(in_order.alias("head"))
     return lookup(asked, heads, "user_id", "left").select(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from marquee.model import FactorModel
 from marquee.operators import alternation, blending, collaborative, joins, refit, tastes, tuning
 from marquee.operators.als import fit_als
+from marquee.operators.answers import list_answers
 from marquee.plans import publishing
 from marquee.queries import evaluating, modelling, profiling
 from marquee.settings import AlsSettings, ListSettings
@@ -249,3 +250,14 @@ def test_hybrid_pools_shuffle_user_vectors_once(spark, as_if_huge):
     pools = blending.hybrid_pools(_model(spark, 3), stored, catalog, settings)
     assert _shuffles_of("features", pools) == 1
     assert rows_of(pools.select("user_id", "pool.movie_id")) == [(0, [8, 7]), (1, [9, 8, 7])]
+
+
+def test_requests_meet_the_lists_in_tasks_of_bounded_size(spark, request):
+    _shrink_tasks(request, 25)
+    entries = _ratings(spark, 100).selectExpr("user_id", "movie_id", "double(movie_id) AS score")
+    asked = [(1, 7, "2"), (2, 7, "1"), (3, None, "1"), (4, 100, "1")]
+    requests = frame(spark, "request_id bigint, user_id bigint, limit_arg string", asked)
+    answered = list_answers(requests, entries).select("request_id", "status", "movie_ids")
+    tasks = _task_counts(physical_plan(answered))
+    assert len(tasks) == 2 and min(tasks) >= 502 / 25
+    assert rows_of(answered) == [(1, 200, [4, 3]), (2, 200, [4]), (3, 404, []), (4, 404, [])]
