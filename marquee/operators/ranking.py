@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.operators.joins import lookup
+from marquee.functions.numbers import total
+from marquee.operators.joins import in_bounded_tasks, is_small, lookup
 from marquee.session import task_count
 from marquee.sources.storage import materialize
 
@@ -25,12 +26,18 @@ def top_n(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], n:
 def rank_all(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Every row with its `rank` in its group. A very large group is ranked in ranges."""
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    large = rows.groupBy(*by).count().where(F.col("count") > ROWS_PER_WINDOW).select(*by)
-    if large.isEmpty():
-        return rows.withColumn("rank", rank)
-    large = materialize(large)
+    sizes, is_large = rows.groupBy(*by).count(), F.col("count") > ROWS_PER_WINDOW
+    n_rows, n_large = sizes.agg(total("count"), F.count_if(is_large)).first()
+
+    def by_window(own: DataFrame) -> DataFrame:
+        sized = own if is_small(own) else in_bounded_tasks(own, by, n_rows)
+        return sized.withColumn("rank", rank)
+
+    if not n_large:
+        return by_window(rows)
+    large = materialize(sizes.where(is_large).select(*by))
     counted = running_totals(lookup(rows, large, by, "left_semi"), order, {"rank": F.lit(1)}, by)
-    windowed = lookup(rows, large, by, "left_anti").withColumn("rank", rank)
+    windowed = by_window(lookup(rows, large, by, "left_anti"))
     return counted.select(*rows.columns, F.col("rank").cast("int")).unionByName(windowed)
 
 

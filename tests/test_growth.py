@@ -10,6 +10,7 @@ from marquee.model import FactorModel
 from marquee.operators import alternation, blending, collaborative, joins, refit, tastes, tuning
 from marquee.operators.als import fit_als
 from marquee.operators.answers import list_answers
+from marquee.operators.lists import rank_entries
 from marquee.plans import publishing
 from marquee.queries import evaluating, modelling, profiling
 from marquee.settings import AlsSettings, ListSettings
@@ -261,3 +262,11 @@ def test_requests_meet_the_lists_in_tasks_of_bounded_size(spark, request):
     tasks = _task_counts(physical_plan(answered))
     assert len(tasks) == 2 and min(tasks) >= 502 / 25
     assert rows_of(answered) == [(1, 200, [4, 3]), (2, 200, [4]), (3, 404, []), (4, 404, [])]
+
+
+def test_whole_lists_are_ranked_in_tasks_of_bounded_size(spark, request):
+    _shrink_tasks(request, 25)
+    entries = spark.range(500).selectExpr("id div 5 user_id", "id % 5 movie_id", "double(id) score")
+    ranked = rank_entries(entries)
+    assert _task_counts(physical_plan(ranked)) == [max(21, spark.sparkContext.defaultParallelism)]
+    assert rows_of(ranked) == sorted((n // 5, 5 - n % 5, n % 5, float(n)) for n in range(500))
